@@ -1,0 +1,2 @@
+-- with: feature_ctes
+SELECT * FROM features ORDER BY user_id
