@@ -88,9 +88,12 @@ def register_views(tables: TravelTables, prefix: str = "") -> list[str]:
 
 
 def list_tables(spark: SparkSession, namespace: str | None = None) -> DataFrame:
-    """Names of the tables (and temporary views) visible in a namespace, in lower case."""
-    query = "SHOW TABLES" if namespace is None else f"SHOW TABLES IN {namespace}"
-    shown = spark.sql(query)
+    """Names of the tables of a catalog namespace in lower case; without one, the session's
+    temporary views (where :func:`register_views` puts the inputs)."""
+    if namespace is None:
+        shown = spark.sql("SHOW TABLES").where(F.col("isTemporary"))
+    else:
+        shown = spark.sql(f"SHOW TABLES IN {namespace}")
     return shown.select(F.lower(F.col("tableName")).alias("table_name")).distinct()
 
 
