@@ -1,7 +1,7 @@
 """DuckDB statements that state what several jobs return, used to check the Spark plans.
 
-A file whose first line is ``-- with: feature_ctes`` is the final ``SELECT`` over the shared
-common table expressions of ``feature_ctes.sql``; :func:`load` joins the two.
+A file whose first line is ``-- with: <prefix>`` is the final ``SELECT`` over the shared
+common table expressions of the underscore-named prefix file; :func:`load` joins them.
 """
 
 from __future__ import annotations
@@ -21,4 +21,4 @@ def load(name: str) -> str:
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "feature_ctes")
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))

@@ -1,0 +1,90 @@
+-- with: _features
+-- Standardised features and the reproducible segmentation: centroids are the scaled vectors of
+-- the five cohort users with the lowest user_id, numbered in that order; each user goes to the
+-- nearest centroid, ties to the lower number.
+,
+features_filled AS (
+  SELECT * REPLACE (COALESCE(total_nights, 0) AS total_nights) FROM features
+),
+scale_stats AS (
+  SELECT AVG(total_cancellation_rate) AS m_total_cancellation_rate, STDDEV_POP(total_cancellation_rate) AS s_total_cancellation_rate,
+         AVG(average_checked_bags) AS m_average_checked_bags, STDDEV_POP(average_checked_bags) AS s_average_checked_bags,
+         AVG(conversion_rate) AS m_conversion_rate, STDDEV_POP(conversion_rate) AS s_conversion_rate,
+         AVG(prefers_flights) AS m_prefers_flights, STDDEV_POP(prefers_flights) AS s_prefers_flights,
+         AVG(prefers_hotels) AS m_prefers_hotels, STDDEV_POP(prefers_hotels) AS s_prefers_hotels,
+         AVG(prefers_both) AS m_prefers_both, STDDEV_POP(prefers_both) AS s_prefers_both,
+         AVG(discount_responsiveness) AS m_discount_responsiveness, STDDEV_POP(discount_responsiveness) AS s_discount_responsiveness,
+         AVG(flight_discount_proportion) AS m_flight_discount_proportion, STDDEV_POP(flight_discount_proportion) AS s_flight_discount_proportion,
+         AVG(average_flight_discount) AS m_average_flight_discount, STDDEV_POP(average_flight_discount) AS s_average_flight_discount,
+         AVG(hotel_discount_proportion) AS m_hotel_discount_proportion, STDDEV_POP(hotel_discount_proportion) AS s_hotel_discount_proportion,
+         AVG(average_hotel_discount) AS m_average_hotel_discount, STDDEV_POP(average_hotel_discount) AS s_average_hotel_discount,
+         AVG(both_discount_proportion) AS m_both_discount_proportion, STDDEV_POP(both_discount_proportion) AS s_both_discount_proportion,
+         AVG(flight_hunter_index) AS m_flight_hunter_index, STDDEV_POP(flight_hunter_index) AS s_flight_hunter_index,
+         AVG(hotel_hunter_index) AS m_hotel_hunter_index, STDDEV_POP(hotel_hunter_index) AS s_hotel_hunter_index,
+         AVG(total_hotel_usd_spent) AS m_total_hotel_usd_spent, STDDEV_POP(total_hotel_usd_spent) AS s_total_hotel_usd_spent,
+         AVG(total_flight_usd_spent) AS m_total_flight_usd_spent, STDDEV_POP(total_flight_usd_spent) AS s_total_flight_usd_spent,
+         AVG(avg_nights) AS m_avg_nights, STDDEV_POP(avg_nights) AS s_avg_nights
+  FROM features_filled
+),
+scaled AS (
+  SELECT f.user_id,
+         COALESCE((f.total_cancellation_rate - st.m_total_cancellation_rate) / NULLIF(st.s_total_cancellation_rate, 0), 0) AS total_cancellation_rate_scaled,
+         COALESCE((f.average_checked_bags - st.m_average_checked_bags) / NULLIF(st.s_average_checked_bags, 0), 0) AS average_checked_bags_scaled,
+         COALESCE((f.conversion_rate - st.m_conversion_rate) / NULLIF(st.s_conversion_rate, 0), 0) AS conversion_rate_scaled,
+         COALESCE((f.prefers_flights - st.m_prefers_flights) / NULLIF(st.s_prefers_flights, 0), 0) AS prefers_flights_scaled,
+         COALESCE((f.prefers_hotels - st.m_prefers_hotels) / NULLIF(st.s_prefers_hotels, 0), 0) AS prefers_hotels_scaled,
+         COALESCE((f.prefers_both - st.m_prefers_both) / NULLIF(st.s_prefers_both, 0), 0) AS prefers_both_scaled,
+         COALESCE((f.discount_responsiveness - st.m_discount_responsiveness) / NULLIF(st.s_discount_responsiveness, 0), 0) AS discount_responsiveness_scaled,
+         COALESCE((f.flight_discount_proportion - st.m_flight_discount_proportion) / NULLIF(st.s_flight_discount_proportion, 0), 0) AS flight_discount_proportion_scaled,
+         COALESCE((f.average_flight_discount - st.m_average_flight_discount) / NULLIF(st.s_average_flight_discount, 0), 0) AS average_flight_discount_scaled,
+         COALESCE((f.hotel_discount_proportion - st.m_hotel_discount_proportion) / NULLIF(st.s_hotel_discount_proportion, 0), 0) AS hotel_discount_proportion_scaled,
+         COALESCE((f.average_hotel_discount - st.m_average_hotel_discount) / NULLIF(st.s_average_hotel_discount, 0), 0) AS average_hotel_discount_scaled,
+         COALESCE((f.both_discount_proportion - st.m_both_discount_proportion) / NULLIF(st.s_both_discount_proportion, 0), 0) AS both_discount_proportion_scaled,
+         COALESCE((f.flight_hunter_index - st.m_flight_hunter_index) / NULLIF(st.s_flight_hunter_index, 0), 0) AS flight_hunter_index_scaled,
+         COALESCE((f.hotel_hunter_index - st.m_hotel_hunter_index) / NULLIF(st.s_hotel_hunter_index, 0), 0) AS hotel_hunter_index_scaled,
+         COALESCE((f.total_hotel_usd_spent - st.m_total_hotel_usd_spent) / NULLIF(st.s_total_hotel_usd_spent, 0), 0) AS total_hotel_usd_spent_scaled,
+         COALESCE((f.total_flight_usd_spent - st.m_total_flight_usd_spent) / NULLIF(st.s_total_flight_usd_spent, 0), 0) AS total_flight_usd_spent_scaled,
+         COALESCE((f.avg_nights - st.m_avg_nights) / NULLIF(st.s_avg_nights, 0), 0) AS avg_nights_scaled
+  FROM features_filled f CROSS JOIN scale_stats st
+),
+centroids AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY user_id) - 1 AS INTEGER) AS cluster
+  FROM (SELECT * FROM scaled ORDER BY user_id LIMIT 5)
+),
+distances AS (
+  SELECT s.user_id, c.cluster,
+         (s.total_cancellation_rate_scaled - c.total_cancellation_rate_scaled) * (s.total_cancellation_rate_scaled - c.total_cancellation_rate_scaled)
+           + (s.average_checked_bags_scaled - c.average_checked_bags_scaled) * (s.average_checked_bags_scaled - c.average_checked_bags_scaled)
+           + (s.conversion_rate_scaled - c.conversion_rate_scaled) * (s.conversion_rate_scaled - c.conversion_rate_scaled)
+           + (s.prefers_flights_scaled - c.prefers_flights_scaled) * (s.prefers_flights_scaled - c.prefers_flights_scaled)
+           + (s.prefers_hotels_scaled - c.prefers_hotels_scaled) * (s.prefers_hotels_scaled - c.prefers_hotels_scaled)
+           + (s.prefers_both_scaled - c.prefers_both_scaled) * (s.prefers_both_scaled - c.prefers_both_scaled)
+           + (s.discount_responsiveness_scaled - c.discount_responsiveness_scaled) * (s.discount_responsiveness_scaled - c.discount_responsiveness_scaled)
+           + (s.flight_discount_proportion_scaled - c.flight_discount_proportion_scaled) * (s.flight_discount_proportion_scaled - c.flight_discount_proportion_scaled)
+           + (s.average_flight_discount_scaled - c.average_flight_discount_scaled) * (s.average_flight_discount_scaled - c.average_flight_discount_scaled)
+           + (s.hotel_discount_proportion_scaled - c.hotel_discount_proportion_scaled) * (s.hotel_discount_proportion_scaled - c.hotel_discount_proportion_scaled)
+           + (s.average_hotel_discount_scaled - c.average_hotel_discount_scaled) * (s.average_hotel_discount_scaled - c.average_hotel_discount_scaled)
+           + (s.both_discount_proportion_scaled - c.both_discount_proportion_scaled) * (s.both_discount_proportion_scaled - c.both_discount_proportion_scaled)
+           + (s.flight_hunter_index_scaled - c.flight_hunter_index_scaled) * (s.flight_hunter_index_scaled - c.flight_hunter_index_scaled)
+           + (s.hotel_hunter_index_scaled - c.hotel_hunter_index_scaled) * (s.hotel_hunter_index_scaled - c.hotel_hunter_index_scaled)
+           + (s.total_hotel_usd_spent_scaled - c.total_hotel_usd_spent_scaled) * (s.total_hotel_usd_spent_scaled - c.total_hotel_usd_spent_scaled)
+           + (s.total_flight_usd_spent_scaled - c.total_flight_usd_spent_scaled) * (s.total_flight_usd_spent_scaled - c.total_flight_usd_spent_scaled)
+           + (s.avg_nights_scaled - c.avg_nights_scaled) * (s.avg_nights_scaled - c.avg_nights_scaled) AS d2
+  FROM scaled s CROSS JOIN centroids c
+),
+assigned AS (
+  SELECT user_id, cluster
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY d2, cluster) AS rn FROM distances)
+  WHERE rn = 1
+),
+segments AS (
+  SELECT f.*, sc.* EXCLUDE (user_id), a.cluster,
+         CASE a.cluster
+           WHEN 0 THEN '1 Night Free Hotel with Flight'
+           WHEN 1 THEN 'Exclusive Discounts'
+           WHEN 2 THEN 'No Cancellation Fee'
+           WHEN 3 THEN 'Free Checked Bag'
+           WHEN 4 THEN 'Free Hotel Meal'
+         END AS cluster_label
+  FROM features_filled f JOIN scaled sc ON sc.user_id = f.user_id JOIN assigned a ON a.user_id = f.user_id
+)

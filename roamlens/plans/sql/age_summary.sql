@@ -1,0 +1,2 @@
+-- with: _features
+SELECT COUNT(age) AS users_with_age, AVG(age) AS mean_age, CAST(MEDIAN(age) AS DOUBLE) AS median_age FROM features

@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, average_checked_bags FROM session_metrics

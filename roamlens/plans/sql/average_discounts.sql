@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, average_flight_discount, average_hotel_discount FROM session_metrics

@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, total_only_flights, total_only_hotels, total_together FROM session_metrics

@@ -1,0 +1,2 @@
+-- with: _features
+SELECT m.user_id, m.total_trips, i.prefers_flights, i.prefers_hotels, i.prefers_both FROM session_metrics m JOIN indices i ON i.user_id = m.user_id

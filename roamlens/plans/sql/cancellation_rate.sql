@@ -1,0 +1,2 @@
+-- with: _features
+SELECT m.user_id, m.total_trips, m.total_cancellations, i.total_cancellation_rate FROM session_metrics m JOIN indices i ON i.user_id = m.user_id

@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, total_cancellations FROM session_metrics

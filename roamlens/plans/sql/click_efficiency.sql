@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, click_efficiency FROM indices

@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, conversion_rate FROM indices

@@ -1,0 +1,24 @@
+-- with: _features
+, long AS (
+  SELECT user_id, feature, value FROM (SELECT user_id, total_cancellation_rate, average_checked_bags, conversion_rate, prefers_flights, prefers_hotels, prefers_both, discount_responsiveness, flight_discount_proportion, average_flight_discount, hotel_discount_proportion, average_hotel_discount, both_discount_proportion, flight_hunter_index, hotel_hunter_index, total_hotel_usd_spent, total_flight_usd_spent, avg_nights FROM features)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (total_cancellation_rate, average_checked_bags, conversion_rate, prefers_flights, prefers_hotels, prefers_both, discount_responsiveness, flight_discount_proportion, average_flight_discount, hotel_discount_proportion, average_hotel_discount, both_discount_proportion, flight_hunter_index, hotel_hunter_index, total_hotel_usd_spent, total_flight_usd_spent, avg_nights))
+),
+pairs AS (
+  SELECT a.feature AS feature_a, b.feature AS feature_b,
+         COUNT(*) FILTER (WHERE a.value IS NOT NULL AND b.value IS NOT NULL) AS n,
+         COVAR_POP(a.value, b.value) AS cov,
+         STDDEV_POP(a.value) FILTER (WHERE b.value IS NOT NULL) AS sa,
+         STDDEV_POP(b.value) FILTER (WHERE a.value IS NOT NULL) AS sb
+  FROM long a JOIN long b ON a.user_id = b.user_id
+  GROUP BY a.feature, b.feature
+)
+, matrix AS (
+SELECT feature_a, feature_b,
+       CASE WHEN n >= 2 AND sa > 0 AND sb > 0 THEN (CASE WHEN feature_a = feature_b THEN 1.0 ELSE cov / (sa * sb) END) END AS correlation
+FROM pairs
+),
+positions(feature, pos) AS (VALUES ('total_cancellation_rate', 0), ('average_checked_bags', 1), ('conversion_rate', 2), ('prefers_flights', 3), ('prefers_hotels', 4), ('prefers_both', 5), ('discount_responsiveness', 6), ('flight_discount_proportion', 7), ('average_flight_discount', 8), ('hotel_discount_proportion', 9), ('average_hotel_discount', 10), ('both_discount_proportion', 11), ('flight_hunter_index', 12), ('hotel_hunter_index', 13), ('total_hotel_usd_spent', 14), ('total_flight_usd_spent', 15), ('avg_nights', 16))
+SELECT m.feature_a, m.feature_b, m.correlation, ABS(m.correlation) AS abs_correlation
+FROM matrix m JOIN positions pa ON pa.feature = m.feature_a JOIN positions pb ON pb.feature = m.feature_b
+WHERE pa.pos < pb.pos AND ABS(m.correlation) > 0.8
+ORDER BY abs_correlation DESC, pa.pos, pb.pos

@@ -1,0 +1,11 @@
+-- with: _features
+SELECT attribute, value, users, 100.0 * users / SUM(users) OVER (PARTITION BY attribute) AS share_pct
+FROM (
+  SELECT 'gender' AS attribute, gender AS value, COUNT(*) AS users FROM features WHERE gender IS NOT NULL GROUP BY gender
+  UNION ALL
+  SELECT 'married', CAST(married AS VARCHAR), COUNT(*) FROM features WHERE married IS NOT NULL GROUP BY married
+  UNION ALL
+  SELECT 'has_children', CAST(has_children AS VARCHAR), COUNT(*) FROM features WHERE has_children IS NOT NULL GROUP BY has_children
+  UNION ALL
+  SELECT 'age_group', age_group, COUNT(*) FROM features WHERE age_group IS NOT NULL GROUP BY age_group
+) counts

@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, total_trips, total_cancellations, total_cancellation_rate, flight_discount_proportion, hotel_discount_proportion, both_discount_proportion, discount_responsiveness FROM features

@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, total_discount_amount, total_distance, ads_per_km FROM per_km

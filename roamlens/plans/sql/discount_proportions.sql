@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, flight_discount_proportion, hotel_discount_proportion, both_discount_proportion FROM session_metrics

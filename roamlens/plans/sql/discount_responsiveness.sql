@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, discount_responsiveness FROM indices

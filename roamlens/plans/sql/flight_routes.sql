@@ -1,0 +1,2 @@
+-- with: _features
+SELECT * FROM routes

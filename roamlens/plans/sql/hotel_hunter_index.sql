@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, hotel_hunter_index FROM features

@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, ads_hotel, total_hotel_usd_spent FROM spend

@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, latest_session FROM session_metrics

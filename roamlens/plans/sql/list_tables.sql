@@ -1,0 +1 @@
+SELECT * FROM (VALUES ('users'), ('sessions'), ('flights'), ('hotels')) AS t(table_name)

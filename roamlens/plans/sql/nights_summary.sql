@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, avg_nights, total_nights FROM nights

@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, total_sessions, total_trips, total_clicks, average_clicks FROM session_metrics

@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, ads_per_km, scaled_ads_per_km FROM scaled_km

@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, scaled_hotel_ads FROM features

@@ -1,0 +1,2 @@
+-- with: _segments
+SELECT cluster, cluster_label, COALESCE(SUM(total_trips), 0) AS total_trips, COALESCE(SUM(total_cancellations), 0) AS total_cancellations, COALESCE(SUM(conversion_rate), 0) AS conversion_rate FROM segments GROUP BY cluster, cluster_label

@@ -1,0 +1,14 @@
+-- with: _segments
+, labels AS (SELECT DISTINCT cluster_label FROM segments WHERE cluster_label IS NOT NULL AND married IS NOT NULL),
+flags AS (SELECT DISTINCT CAST(married AS VARCHAR) AS married FROM segments WHERE cluster_label IS NOT NULL AND married IS NOT NULL),
+counts AS (
+  SELECT cluster_label, CAST(married AS VARCHAR) AS married, COUNT(*) AS users
+  FROM segments WHERE cluster_label IS NOT NULL AND married IS NOT NULL GROUP BY 1, 2
+),
+grid AS (
+  SELECT l.cluster_label, f.married, COALESCE(c.users, 0) AS users
+  FROM labels l CROSS JOIN flags f LEFT JOIN counts c ON c.cluster_label = l.cluster_label AND c.married = f.married
+)
+SELECT cluster_label, married, users,
+       COALESCE(100.0 * users / NULLIF(SUM(users) OVER (PARTITION BY cluster_label), 0), 0) AS pct_in_segment
+FROM grid

@@ -1,0 +1,2 @@
+-- with: _segments
+SELECT cluster, cluster_label, COALESCE(SUM(discount_responsiveness), 0) AS discount_responsiveness, COALESCE(SUM(average_flight_discount), 0) AS average_flight_discount, COALESCE(SUM(average_hotel_discount), 0) AS average_hotel_discount FROM segments GROUP BY cluster, cluster_label

@@ -1,0 +1,2 @@
+-- with: _segments
+SELECT cluster, cluster_label, COALESCE(SUM(total_hotel_usd_spent), 0) AS total_hotel_usd_spent, COALESCE(SUM(total_flight_usd_spent), 0) AS total_flight_usd_spent, COALESCE(SUM(total_usd_spent), 0) AS total_usd_spent FROM segments GROUP BY cluster, cluster_label

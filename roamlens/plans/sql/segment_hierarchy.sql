@@ -1,0 +1,12 @@
+-- with: _segments
+, kept AS (
+  SELECT cluster_label, home_city, users FROM (
+    SELECT cluster_label, home_city, COUNT(*) AS users,
+           ROW_NUMBER() OVER (PARTITION BY cluster_label ORDER BY COUNT(*) DESC, home_city) AS rank
+    FROM segments WHERE cluster_label IS NOT NULL AND home_city IS NOT NULL GROUP BY cluster_label, home_city
+  ) WHERE rank <= 5
+),
+total AS (SELECT SUM(users) AS n FROM kept)
+SELECT 'city' AS level, cluster_label, home_city, users, 100.0 * users / (SELECT n FROM total) AS share_pct FROM kept
+UNION ALL
+SELECT 'segment', cluster_label, NULL, SUM(users), 100.0 * SUM(users) / (SELECT n FROM total) FROM kept GROUP BY cluster_label

@@ -1,0 +1,20 @@
+-- with: _segments
+SELECT cluster, cluster_label, COUNT(*) AS users,
+       AVG(total_cancellation_rate_scaled) AS total_cancellation_rate_scaled,
+       AVG(average_checked_bags_scaled) AS average_checked_bags_scaled,
+       AVG(conversion_rate_scaled) AS conversion_rate_scaled,
+       AVG(prefers_flights_scaled) AS prefers_flights_scaled,
+       AVG(prefers_hotels_scaled) AS prefers_hotels_scaled,
+       AVG(prefers_both_scaled) AS prefers_both_scaled,
+       AVG(discount_responsiveness_scaled) AS discount_responsiveness_scaled,
+       AVG(flight_discount_proportion_scaled) AS flight_discount_proportion_scaled,
+       AVG(average_flight_discount_scaled) AS average_flight_discount_scaled,
+       AVG(hotel_discount_proportion_scaled) AS hotel_discount_proportion_scaled,
+       AVG(average_hotel_discount_scaled) AS average_hotel_discount_scaled,
+       AVG(both_discount_proportion_scaled) AS both_discount_proportion_scaled,
+       AVG(flight_hunter_index_scaled) AS flight_hunter_index_scaled,
+       AVG(hotel_hunter_index_scaled) AS hotel_hunter_index_scaled,
+       AVG(total_hotel_usd_spent_scaled) AS total_hotel_usd_spent_scaled,
+       AVG(total_flight_usd_spent_scaled) AS total_flight_usd_spent_scaled,
+       AVG(avg_nights_scaled) AS avg_nights_scaled
+FROM segments GROUP BY cluster, cluster_label ORDER BY cluster

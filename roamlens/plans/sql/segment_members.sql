@@ -1,0 +1,2 @@
+-- with: _segments
+SELECT user_id, cluster, cluster_label FROM segments WHERE cluster = 0

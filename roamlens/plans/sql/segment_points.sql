@@ -1,0 +1,2 @@
+-- with: _segments
+SELECT user_id, total_usd_spent, conversion_rate, cluster, cluster_label FROM segments

@@ -1,0 +1,2 @@
+-- with: _segments
+SELECT cluster, cluster_label, COALESCE(SUM(prefers_hotels), 0) AS prefers_hotels, COALESCE(SUM(prefers_flights), 0) AS prefers_flights, COALESCE(SUM(prefers_both), 0) AS prefers_both FROM segments GROUP BY cluster, cluster_label

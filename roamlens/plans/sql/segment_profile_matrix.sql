@@ -1,0 +1,7 @@
+-- with: _segments
+, long AS (
+  SELECT cluster_label, feature, value FROM (SELECT cluster_label, total_cancellation_rate_scaled, average_checked_bags_scaled, conversion_rate_scaled, prefers_flights_scaled, prefers_hotels_scaled, prefers_both_scaled, discount_responsiveness_scaled, flight_discount_proportion_scaled, average_flight_discount_scaled, hotel_discount_proportion_scaled, average_hotel_discount_scaled, both_discount_proportion_scaled, flight_hunter_index_scaled, hotel_hunter_index_scaled, total_hotel_usd_spent_scaled, total_flight_usd_spent_scaled, avg_nights_scaled FROM segments WHERE cluster_label IS NOT NULL)
+  UNPIVOT (value FOR feature IN (total_cancellation_rate_scaled, average_checked_bags_scaled, conversion_rate_scaled, prefers_flights_scaled, prefers_hotels_scaled, prefers_both_scaled, discount_responsiveness_scaled, flight_discount_proportion_scaled, average_flight_discount_scaled, hotel_discount_proportion_scaled, average_hotel_discount_scaled, both_discount_proportion_scaled, flight_hunter_index_scaled, hotel_hunter_index_scaled, total_hotel_usd_spent_scaled, total_flight_usd_spent_scaled, avg_nights_scaled))
+)
+SELECT replace(feature, '_scaled', '') AS feature, cluster_label, AVG(value) AS mean_scaled
+FROM long GROUP BY feature, cluster_label ORDER BY feature, cluster_label

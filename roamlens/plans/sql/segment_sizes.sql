@@ -1,0 +1,3 @@
+-- with: _segments
+SELECT cluster_label, COUNT(*) AS users, 100.0 * COUNT(*) / SUM(COUNT(*)) OVER () AS share_pct
+FROM segments WHERE cluster_label IS NOT NULL GROUP BY cluster_label

@@ -1,0 +1,2 @@
+-- with: _segments
+SELECT user_id, total_cancellation_rate_scaled, average_checked_bags_scaled, conversion_rate_scaled, prefers_flights_scaled, prefers_hotels_scaled, prefers_both_scaled, discount_responsiveness_scaled, flight_discount_proportion_scaled, average_flight_discount_scaled, hotel_discount_proportion_scaled, average_hotel_discount_scaled, both_discount_proportion_scaled, flight_hunter_index_scaled, hotel_hunter_index_scaled, total_hotel_usd_spent_scaled, total_flight_usd_spent_scaled, avg_nights_scaled FROM scaled ORDER BY user_id

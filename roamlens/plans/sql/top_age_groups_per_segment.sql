@@ -1,0 +1,6 @@
+-- with: _segments
+SELECT cluster_label, CAST(rank AS INTEGER) AS rank, age_group, users FROM (
+  SELECT cluster_label, age_group, COUNT(*) AS users,
+         ROW_NUMBER() OVER (PARTITION BY cluster_label ORDER BY COUNT(*) DESC, age_group) AS rank
+  FROM segments WHERE cluster_label IS NOT NULL AND age_group IS NOT NULL GROUP BY cluster_label, age_group
+) WHERE rank <= 5

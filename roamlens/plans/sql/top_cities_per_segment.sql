@@ -1,0 +1,6 @@
+-- with: _segments
+SELECT cluster_label, CAST(rank AS INTEGER) AS rank, home_city, users FROM (
+  SELECT cluster_label, home_city, COUNT(*) AS users,
+         ROW_NUMBER() OVER (PARTITION BY cluster_label ORDER BY COUNT(*) DESC, home_city) AS rank
+  FROM segments WHERE cluster_label IS NOT NULL AND home_city IS NOT NULL GROUP BY cluster_label, home_city
+) WHERE rank <= 5

@@ -1,0 +1,9 @@
+-- with: _features
+SELECT attribute, CAST(rank AS INTEGER) AS rank, value, users FROM (
+  SELECT attribute, value, users, ROW_NUMBER() OVER (PARTITION BY attribute ORDER BY users DESC, value) AS rank
+  FROM (
+    SELECT 'home_country' AS attribute, home_country AS value, COUNT(*) AS users FROM features WHERE home_country IS NOT NULL GROUP BY home_country
+    UNION ALL
+    SELECT 'home_city', home_city, COUNT(*) FROM features WHERE home_city IS NOT NULL GROUP BY home_city
+  ) counts
+) ranked WHERE rank <= 10

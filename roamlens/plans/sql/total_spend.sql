@@ -1,0 +1,2 @@
+-- with: _features
+SELECT user_id, total_hotel_usd_spent, total_flight_usd_spent, total_hotel_usd_spent + total_flight_usd_spent AS total_usd_spent FROM spend

@@ -1,2 +1,2 @@
--- with: feature_ctes
+-- with: _features
 SELECT * FROM features ORDER BY user_id
