@@ -110,3 +110,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, empty location under the shared folder, unique to this run."""
     return f"{shared_dir(spark)}/roamlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as parquet under a new folder of the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, survives the loss of executors, and computes the
+    plan a single time (an RDD checkpoint of an uncached plan computes it twice).
+    """
+    spark = df.sparkSession
+    path = fresh_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlens.config import ACTIVITY_CUTOFF, AS_OF, MIN_RECENT_SESSIONS, shared_dir
+from roamlens.config import ACTIVITY_CUTOFF, AS_OF, MIN_RECENT_SESSIONS, materialize
 from roamlens.functions.columns import age_group, age_years
 from roamlens.operators import user_metrics as m
 from roamlens.sources.tables import TravelTables
@@ -166,10 +166,9 @@ def user_features(
     """
     unscaled = unscaled_features(tables, as_of, since, more_than)
     if materialize:
-        # The bounds and the rows both read the per-user table; checkpointing it to the shared
+        # The bounds and the rows both read the per-user table; writing it once to the shared
         # folder computes it once and cuts the lineage back to the session scans.
-        shared_dir(unscaled.sparkSession)
-        unscaled = unscaled.checkpoint(eager=True)
+        unscaled = materialize(unscaled, "unscaled_features")
     return with_scaled_indices(unscaled).select(*FEATURE_COLUMNS)
 
 

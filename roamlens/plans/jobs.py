@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlens.config import AS_OF, CLUSTER_FEATURES, SCALED_FEATURES, TABLES, fresh_output_dir
+from roamlens.config import AS_OF, CLUSTER_FEATURES, SCALED_FEATURES, TABLES, fresh_output_dir, materialize
 from roamlens.functions.columns import age_group, age_years
 from roamlens.operators import clustering, correlation, profiling, reports, scaling
 from roamlens.operators import sessions as ops
@@ -294,7 +294,7 @@ def standardize_features(spark: SparkSession, source: str) -> DataFrame:
 
 def fit_segments(spark: SparkSession, source: str) -> DataFrame:
     """Five k-means segments, the best of ten seeded restarts: centroid and size per segment."""
-    scaled = segmentation.standardized_vectors(load_tables(spark, source)).checkpoint(eager=True)
+    scaled = materialize(segmentation.standardized_vectors(load_tables(spark, source)), "scaled_vectors")
     fit = clustering.fit_segments(scaled, SCALED_FEATURES)
     return clustering.segment_table(scaled, SCALED_FEATURES, fit)
 
@@ -306,7 +306,7 @@ def assign_segments(spark: SparkSession, source: str) -> DataFrame:
 
 def elbow_curve(spark: SparkSession, source: str) -> DataFrame:
     """Inertia for k = 1..14, best of ten seeded restarts each."""
-    scaled = segmentation.standardized_vectors(load_tables(spark, source)).checkpoint(eager=True)
+    scaled = materialize(segmentation.standardized_vectors(load_tables(spark, source)), "scaled_vectors")
     return clustering.elbow_curve(scaled, SCALED_FEATURES)
 
 

@@ -2,7 +2,7 @@
 
 ``total_nights`` is zero-filled, the seventeen clustering features are standardised once (a
 broadcast one-row statistics frame), k-means runs on the scaled vectors, and each segment gets
-its loyalty perk. The scaled table is checkpointed to the shared folder before the iterative
+its loyalty perk. The scaled table is written once to the shared folder before the iterative
 fit, so every k-means iteration reads a short lineage.
 """
 
@@ -24,7 +24,7 @@ from roamlens.config import (
     RESTARTS,
     SCALED_FEATURES,
     SEED,
-    shared_dir,
+    materialize,
 )
 from roamlens.operators import clustering, reports
 from roamlens.operators.scaling import fill_zero, standardize
@@ -72,8 +72,7 @@ def segment_customers(
     """
     features = user_features(tables, as_of, since, more_than)
     scaled = scaled_features(features)
-    shared_dir(scaled.sparkSession)
-    scaled = scaled.checkpoint(eager=True)
+    scaled = materialize(scaled, "scaled_features")
     fit = clustering.fit_segments(scaled, SCALED_FEATURES, k=k, restarts=restarts, seed=seed, max_iter=max_iter)
     segmented = segment_users(scaled, fit.centroids, labels)
     return segmented.select(*FEATURE_COLUMNS, *SCALED_FEATURES, "cluster", "cluster_label"), fit
@@ -87,8 +86,7 @@ def reference_segments(tables: TravelTables, as_of: dt.date | str = AS_OF, label
     """
     features = user_features(tables, as_of)
     scaled = scaled_features(features)
-    shared_dir(scaled.sparkSession)
-    scaled = scaled.checkpoint(eager=True)
+    scaled = materialize(scaled, "scaled_features")
     centroids = clustering.lowest_key_centroids(scaled, SCALED_FEATURES)
     return segment_users(scaled, centroids, labels)
 
