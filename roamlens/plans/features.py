@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlens.config import ACTIVITY_CUTOFF, AS_OF, MIN_RECENT_SESSIONS, materialize
+from roamlens import config
+from roamlens.config import ACTIVITY_CUTOFF, AS_OF, MIN_RECENT_SESSIONS
 from roamlens.functions.columns import age_group, age_years
 from roamlens.operators import user_metrics as m
 from roamlens.sources.tables import TravelTables
@@ -168,7 +169,7 @@ def user_features(
     if materialize:
         # The bounds and the rows both read the per-user table; writing it once to the shared
         # folder computes it once and cuts the lineage back to the session scans.
-        unscaled = materialize(unscaled, "unscaled_features")
+        unscaled = config.materialize(unscaled, "unscaled_features")
     return with_scaled_indices(unscaled).select(*FEATURE_COLUMNS)
 
 
