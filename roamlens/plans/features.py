@@ -67,7 +67,7 @@ def unscaled_features(
     since: str = ACTIVITY_CUTOFF,
     more_than: int = MIN_RECENT_SESSIONS,
 ) -> DataFrame:
-    """Every feature that needs no global statistic, plus ``ads_hotel`` and ``routes``."""
+    """Every feature that needs no global statistic, plus ``ads_hotel``, ``routes`` and ``recent_sessions``."""
     metrics = m.cohort_metrics(tables.users, tables.sessions, tables.flights, tables.hotels, since, more_than)
     age = age_years("birthdate", as_of)
     per_km = m.discount_per_km_columns()
@@ -101,6 +101,7 @@ def unscaled_features(
         *m.nights_columns(),
         per_km[2],
         F.coalesce(F.col("routes"), F.lit(0)).alias("routes"),
+        "recent_sessions",
     ).withColumn("total_usd_spent", F.col("total_hotel_usd_spent") + F.col("total_flight_usd_spent"))
 
 
