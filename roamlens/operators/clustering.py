@@ -1,8 +1,9 @@
-"""k-means segmentation with MLlib: seeded restarts, deterministic numbering, assignment, elbow.
+"""k-means segmentation: seeded restarts, deterministic numbering, assignment, elbow.
 
-Each MLlib iteration is a distributed job over cached feature vectors; only centroids and costs
-reach the driver. Restarts are independent fits, submitted from a small thread pool so that
-several run at once on a shared cluster.
+By default all restarts (and all k of an elbow sweep) run together in shared distributed Lloyd
+passes (:mod:`roamlens.operators.kmeans`). The MLlib engine fits each restart with MLlib's
+``KMeans`` instead, submitted from a small thread pool so that several run at once. Either way
+only centroids and costs reach the driver.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roamlens.config import MAX_ITER, N_SEGMENTS, RESTARTS, SEED
+from roamlens.operators import kmeans
 from roamlens.operators.scaling import moments
 
 CENTROID_SCHEMA = T.StructType(
@@ -63,20 +65,29 @@ def fit_segments(
     restarts: int = RESTARTS,
     seed: int = SEED,
     max_iter: int = MAX_ITER,
-    tol: float = 0.0,
+    tol: float | None = None,
     parallelism: int = 10,
     key: str = "user_id",
+    engine: str = "mllib",
 ) -> SegmentFit:
     """Euclidean k-means on ``columns``, keeping the restart with the least inertia.
 
-    Restart ``i`` uses seed ``seed + i`` and MLlib's k-means|| initialisation; each runs until no
-    centroid moves (``tol=0``) or ``max_iter`` iterations, so a kept centroid is the mean of its
-    members. Clusters are renumbered by ascending centroid, which makes the numbering independent
-    of the restart and of MLlib's internal order.
+    Restart ``i`` uses seed ``seed + i``. The default ``mllib`` engine fits each restart with
+    MLlib's ``KMeans`` (k-means|| seeding), several at once; ``engine="batched"`` seeds every
+    restart by greedy k-means++ and runs all of them in the same distributed Lloyd passes
+    (:func:`roamlens.operators.kmeans.fit_many`), which pays off when passes over the rows are
+    expensive. Either way a fit runs until no centroid moves
+    (or ``max_iter``), so a kept centroid is the mean of its members. Clusters are renumbered by
+    ascending centroid, which makes the numbering independent of the restart.
     """
+    seeds = [seed + i for i in range(restarts)]
+    if engine == "batched":
+        models = kmeans.fit_many(df, columns, [(k, s) for s in seeds], max_iter=max_iter, tol=1e-10 if tol is None else tol)
+        best = min(models, key=lambda m: (m.inertia, m.key[1]))
+        return SegmentFit(sorted(best.centroids.tolist()), best.inertia, best.key[1])
     vectors = feature_vectors(df, columns, key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _best_of(vectors, k, (seed + i for i in range(restarts)), max_iter, tol, parallelism)
+        return _best_of(vectors, k, seeds, max_iter, 0.0 if tol is None else tol, parallelism)
     finally:
         vectors.unpersist()
 
@@ -149,15 +160,17 @@ def elbow_curve(
     restarts: int = RESTARTS,
     seed: int = SEED,
     max_iter: int = MAX_ITER,
-    tol: float = 1e-4,
+    tol: float | None = None,
     parallelism: int = 16,
     key: str = "user_id",
+    engine: str = "batched",
 ) -> DataFrame:
     """Within-cluster sum of squares of the best of ``restarts`` fits for every k.
 
     k = 1 needs no fit: its inertia is the row count times the sum of the population variances.
-    The curve only guides the choice of k, so fits stop once no centroid moves more than ``tol``
-    (MLlib's default) instead of at an exact fixed point.
+    With the ``batched`` engine all k and all restarts share the same passes over the rows. With
+    ``engine="mllib"`` every fit is a separate MLlib ``KMeans``, stopped at MLlib's default
+    tolerance (1e-4), since the curve only guides the choice of k.
     """
     spark = df.sparkSession
     ks = list(ks)
@@ -167,7 +180,12 @@ def elbow_curve(
         n = df.count()
         results[1] = float(n * sum((stats[f"{c}__sd"] or 0.0) ** 2 for c in columns))
     rest = [k for k in ks if k > 1]
-    if rest:
+    if rest and engine == "batched":
+        models = kmeans.fit_many(df, columns, [(k, seed + i) for k in rest for i in range(restarts)], max_iter=max_iter, tol=1e-10 if tol is None else tol)
+        for k in rest:
+            results[k] = min(m.inertia for m in models if m.key[0] == k)
+    elif rest:
+        tol = 1e-4 if tol is None else tol
         vectors = feature_vectors(df, columns, key).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             jobs = [(k, seed + i) for k in rest for i in range(restarts)]

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -163,26 +162,26 @@ def exact_quantiles(
 
 
 def _select_ranks(df, columns, keys, brackets):
+    """The order statistic of every wanted (column, rank), given a value bracket that holds it.
+
+    The columns are unpivoted once into (column, value) rows and joined to a small broadcast
+    table of brackets; one grouped count gives the values below each bracket, and a window over
+    the values inside each bracket ranks only those.
+    """
     if not keys:
         return {}
-    below = df.agg(
-        *[F.count_if(F.col(columns[i]).cast("double") < F.lit(brackets[(i, r)][0])).alias(f"c{j}") for j, (i, r) in enumerate(keys)]
-    ).first()
-    offsets = {key: key[1] - below[f"c{j}"] for j, key in enumerate(keys)}
-    band_rows = [
-        F.when(
-            F.col(columns[i]).cast("double").between(F.lit(brackets[(i, r)][0]), F.lit(brackets[(i, r)][1])),
-            F.struct(F.lit(j).alias("bracket"), F.col(columns[i]).cast("double").alias("v")),
-        )
-        for j, (i, r) in enumerate(keys)
-    ]
-    band = df.select(F.explode(F.array(*band_rows)).alias("b")).where(F.col("b").isNotNull()).select("b.bracket", "b.v")
-    ranked = band.withColumn("pos", F.row_number().over(Window.partitionBy("bracket").orderBy("v")) - 1)
-    targets = [(j, offsets[key]) for j, key in enumerate(keys) if offsets[key] >= 0]
-    if not targets:
-        return {key: None for key in keys}
-    wanted = reduce(lambda a, b: a | b, [(F.col("bracket") == j) & (F.col("pos") == off) for j, off in targets])
-    found = {row["bracket"]: row["v"] for row in ranked.where(wanted).select("bracket", "v").collect()}
+    spark = df.sparkSession
+    bracket_rows = [(j, i, float(brackets[(i, r)][0]), float(brackets[(i, r)][1])) for j, (i, r) in enumerate(keys)]
+    table = F.broadcast(spark.createDataFrame(bracket_rows, "bracket int, c int, lo double, hi double"))
+    cells = [F.struct(F.lit(i).alias("c"), F.col(f"`{name}`").cast("double").alias("v")) for i, name in enumerate(columns)]
+    long = df.select(F.explode(F.array(*cells)).alias("x")).select("x.c", "x.v").where(F.col("v").isNotNull())
+    joined = long.join(table, "c")
+    below = {row["bracket"]: row["n"] for row in joined.groupBy("bracket").agg(F.count_if(F.col("v") < F.col("lo")).alias("n")).collect()}
+    offsets = {key: key[1] - below.get(j, 0) for j, key in enumerate(keys)}
+    targets = spark.createDataFrame([(j, int(offsets[key])) for j, key in enumerate(keys) if offsets[key] >= 0], "bracket int, pos int")
+    band = joined.where(F.col("v").between(F.col("lo"), F.col("hi"))).select("bracket", "v")
+    ranked = band.withColumn("pos", (F.row_number().over(Window.partitionBy("bracket").orderBy("v")) - 1).cast("int"))
+    found = {row["bracket"]: row["v"] for row in ranked.join(F.broadcast(targets), ["bracket", "pos"]).collect()}
     return {key: found.get(j) for j, key in enumerate(keys)}
 
 
