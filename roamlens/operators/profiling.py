@@ -57,15 +57,16 @@ def category_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Users and percentage of non-NULL rows per value, for each column in ``columns``.
 
     The columns are unpivoted into (attribute, value) pairs, so one grouped count serves all of
-    them; the per-attribute totals are a window over the grouped counts, which hold only one row
-    per distinct value.
+    them; the per-attribute totals (one row per attribute) are broadcast back to the counts.
     """
     fields = {f.name: f for f in df.schema.fields}
     pairs = [F.struct(F.lit(c).alias("attribute"), as_text(F.col(c), fields[c].dataType).alias("value")) for c in columns]
     long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.attribute", "p.value").where(F.col("value").isNotNull())
     counts = long.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("users"))
-    total = F.sum("users").over(Window.partitionBy("attribute"))
-    return counts.withColumn("share_pct", F.lit(100.0) * F.col("users") / total)
+    totals = F.broadcast(counts.groupBy("attribute").agg(F.sum("users").alias("_total")))
+    return counts.join(totals, "attribute").select(
+        "attribute", "value", "users", (F.lit(100.0) * F.col("users") / F.col("_total")).alias("share_pct")
+    )
 
 
 def top_values(df: DataFrame, columns: Sequence[str], n: int = 10) -> DataFrame:

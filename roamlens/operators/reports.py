@@ -63,25 +63,30 @@ def segment_sizes(df: DataFrame) -> DataFrame:
     return counts.crossJoin(total).select("cluster_label", "users", (F.lit(100.0) * F.col("users") / F.col("_total")).alias("share_pct"))
 
 
-def segment_crosstab(df: DataFrame, column: str, row: str = "cluster_label") -> DataFrame:
+def segment_crosstab(df: DataFrame, column: str, row: str = "cluster_label", max_columns: int = 10_000) -> DataFrame:
     """Counts and within-row percentages of ``row`` x ``column``; pairs with no users get 0.
 
     NULL keys form no cell and count nowhere. The grid of keys is the cross product of the
-    distinct rows and the distinct columns, both small (segments and a boolean).
+    distinct rows and the distinct columns; the column side is broadcast after checking that it
+    has at most ``max_columns`` values, and the per-row totals (one per row key) are broadcast
+    back to the cells.
     """
     values = df.select(F.col(row).alias("r"), bool_text(column).alias("v")) if dict(df.dtypes)[column] == "boolean" else df.select(
         F.col(row).alias("r"), F.col(column).cast("string").alias("v")
     )
     values = values.where(F.col("r").isNotNull() & F.col("v").isNotNull())
     counts = values.groupBy("r", "v").agg(F.count(F.lit(1)).alias("users"))
-    grid = counts.select("r").distinct().crossJoin(F.broadcast(counts.select("v").distinct()))
+    columns = counts.select("v").distinct()
+    if columns.limit(max_columns + 1).count() > max_columns:
+        raise ValueError(f"{column} has more than {max_columns} distinct values; too many for a crosstab")
+    grid = counts.select("r").distinct().crossJoin(F.broadcast(columns))
     cells = grid.join(counts, ["r", "v"], "left").withColumn("users", F.coalesce(F.col("users"), F.lit(0)).cast("bigint"))
-    total = F.sum("users").over(Window.partitionBy("r"))
-    return cells.select(
+    totals = counts.groupBy("r").agg(F.sum("users").alias("_total"))
+    return cells.join(totals, "r").select(
         F.col("r").alias(row),
         F.col("v").alias(column),
         "users",
-        F.coalesce(F.try_divide(F.lit(100.0) * F.col("users"), total), F.lit(0.0)).alias("pct_in_segment"),
+        F.coalesce(F.try_divide(F.lit(100.0) * F.col("users"), F.col("_total")), F.lit(0.0)).alias("pct_in_segment"),
     )
 
 

@@ -139,3 +139,17 @@ def flight_legs(sessions: DataFrame, flights: DataFrame, users: DataFrame) -> Da
         "destination_airport_lat",
         "destination_airport_lon",
     )
+
+
+def order_by_user(df: DataFrame, *then: str) -> DataFrame:
+    """Ascending ``user_id`` order (then the given columns), for a sink or a report.
+
+    Range partitioning samples the keys, so the sort is spread over all tasks; adding columns
+    after ``user_id`` lets a user with very many rows span several tasks.
+    """
+    return df.orderBy("user_id", *then)
+
+
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``user_id`` order; a per-task top-n, so only ``n`` rows move."""
+    return df.orderBy("user_id").limit(n)

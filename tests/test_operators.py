@@ -160,3 +160,29 @@ def test_one_hot_drops_first_level(spark):
     out = scaling.one_hot(df, ["g"])
     assert out.columns == ["user_id", "g_b", "x"]
     assert [r["g_b"] for r in out.orderBy("user_id").collect()] == [True, False, False]
+
+
+def test_batched_engine_matches_a_local_optimum(spark):
+    rng = np.random.default_rng(11)
+    centres = rng.uniform(-20, 20, size=(4, 5))
+    rows = [(c * 100 + i, *map(float, centre + rng.normal(0, 1.0, 5))) for c, centre in enumerate(centres) for i in range(60)]
+    cols = [f"f{i}" for i in range(5)]
+    df = spark.createDataFrame(rows, ["user_id", *cols])
+    fit = clustering.fit_segments(df, cols, k=4, restarts=4, engine="batched")
+    x = np.array([r[1:] for r in rows])
+    c = np.array(fit.centroids)
+    label = ((x[:, None] - c[None]) ** 2).sum(2).argmin(1)
+    assert len(set(label)) == 4
+    for j in range(4):
+        assert np.allclose(x[label == j].mean(0), c[j], atol=1e-6)
+    assert fit.inertia == pytest.approx(((x - c[label]) ** 2).sum(), rel=1e-9)
+    mllib = clustering.fit_segments(df, cols, k=4, restarts=4)
+    assert fit.inertia <= mllib.inertia * 1.02
+
+
+def test_preview_takes_lowest_users(spark):
+    from roamlens.operators.sessions import order_by_user, preview
+
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "user_id int, v string")
+    assert [r["user_id"] for r in preview(df, 2).collect()] == [1, 2]
+    assert [r["v"] for r in order_by_user(df).collect()] == ["a", "b", "c"]
