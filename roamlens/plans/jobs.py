@@ -19,9 +19,9 @@ from roamlens.operators import sessions as ops
 from roamlens.operators import user_metrics as m
 from roamlens.plans import extract, features, ingest, segmentation
 from roamlens.sources import sinks, sql_files
-from roamlens.streaming import sessions as streams
 from roamlens.sources import tables as src
 from roamlens.sources.tables import load_tables, read_table, register_views
+from roamlens.streaming import sessions as streams
 
 # Session-grain selections -------------------------------------------------------------------
 
@@ -218,6 +218,11 @@ def user_features(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def preview(spark: SparkSession, source: str) -> DataFrame:
+    """The first five rows of the feature table in ``user_id`` order, for a quick look."""
+    return ops.preview(_features(spark, source), 5)
+
+
 def session_extract(spark: SparkSession, source: str) -> DataFrame:
     """The 29-column session extract, written ordered by ``user_id`` and read back in that order."""
     out = fresh_output_dir(spark, "session_extract")

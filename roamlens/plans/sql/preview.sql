@@ -1,0 +1,2 @@
+-- with: _features
+SELECT * FROM features ORDER BY user_id LIMIT 5
