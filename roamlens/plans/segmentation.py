@@ -82,7 +82,9 @@ def reference_segments(tables: TravelTables, as_of: dt.date | str = AS_OF, label
     """Segments from fixed, reproducible centroids: the scaled vectors of the five lowest user ids.
 
     This is the deterministic segmentation that the segment reports are checked on; a fitted
-    segmentation comes from :func:`segment_customers`.
+    segmentation comes from :func:`segment_customers`. The scaled table is written once before
+    assignment: the nearest-centroid expression refers to every scaled column once per centroid,
+    and without the cut each reference would inline the whole feature plan.
     """
     features = user_features(tables, as_of)
     scaled = scaled_features(features)
