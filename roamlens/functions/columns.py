@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
@@ -108,3 +108,13 @@ def label_lookup(key: Column | str, labels: Mapping[int, str]) -> Column:
 def bool_text(c: Column | str) -> Column:
     """A boolean as the text 'true' or 'false' (NULL stays NULL)."""
     return F.when(_col(c), F.lit("true")).when(~_col(c), F.lit("false"))
+
+
+def global_values(stats: DataFrame) -> dict[str, Column]:
+    """Each column of a one-row aggregate as a scalar-subquery column, by name.
+
+    The values attach to every row without a join. Spark merges scalar subqueries over the same
+    aggregate into one job, runs it once, and inlines the values into the main projection, so the
+    rows are neither shuffled nor paired with anything.
+    """
+    return {c: stats.select(c).scalar() for c in stats.columns}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlens.config import PERK_LABELS
-from roamlens.functions.columns import bool_text, label_lookup
+from roamlens.functions.columns import bool_text, global_values, label_lookup
 
 
 def label_segments(df: DataFrame, labels: Mapping[int, str] = PERK_LABELS, segment: str = "cluster") -> DataFrame:
@@ -59,34 +59,37 @@ def segment_sizes(df: DataFrame) -> DataFrame:
     """Users and percentage per non-NULL label; the shares sum to 100."""
     labelled = df.where(F.col("cluster_label").isNotNull())
     counts = labelled.groupBy("cluster_label").agg(F.count(F.lit(1)).alias("users"))
-    total = F.broadcast(labelled.agg(F.count(F.lit(1)).alias("_total")))
-    return counts.crossJoin(total).select("cluster_label", "users", (F.lit(100.0) * F.col("users") / F.col("_total")).alias("share_pct"))
+    total = global_values(labelled.agg(F.count(F.lit(1)).alias("_total")))["_total"]
+    return counts.select("cluster_label", "users", (F.lit(100.0) * F.col("users") / total).alias("share_pct"))
 
 
 def segment_crosstab(df: DataFrame, column: str, row: str = "cluster_label", max_columns: int = 10_000) -> DataFrame:
     """Counts and within-row percentages of ``row`` x ``column``; pairs with no users get 0.
 
-    NULL keys form no cell and count nowhere. The grid of keys is the cross product of the
-    distinct rows and the distinct columns; the column side is broadcast after checking that it
-    has at most ``max_columns`` values, and the per-row totals (one per row key) are broadcast
-    back to the cells.
+    NULL keys form no cell and count nowhere. After checking that ``column`` has at most
+    ``max_columns`` distinct values, each row key gathers its (value, count) cells and its total in
+    one grouped aggregate, and every sorted value of ``column`` is looked up in that row's cells,
+    so absent pairs appear without pairing the row keys with anything.
     """
     values = df.select(F.col(row).alias("r"), bool_text(column).alias("v")) if dict(df.dtypes)[column] == "boolean" else df.select(
         F.col(row).alias("r"), F.col(column).cast("string").alias("v")
     )
     values = values.where(F.col("r").isNotNull() & F.col("v").isNotNull())
     counts = values.groupBy("r", "v").agg(F.count(F.lit(1)).alias("users"))
-    columns = counts.select("v").distinct()
-    if columns.limit(max_columns + 1).count() > max_columns:
+    probe = counts.select("v").distinct().limit(max_columns + 1).collect()
+    if len(probe) > max_columns:
         raise ValueError(f"{column} has more than {max_columns} distinct values; too many for a crosstab")
-    grid = counts.select("r").distinct().crossJoin(F.broadcast(columns))
-    cells = grid.join(counts, ["r", "v"], "left").withColumn("users", F.coalesce(F.col("users"), F.lit(0)).cast("bigint"))
-    totals = counts.groupBy("r").agg(F.sum("users").alias("_total"))
-    return cells.join(totals, "r").select(
+    keys = F.array(*[F.lit(v) for v in sorted(p["v"] for p in probe)]) if probe else F.array().cast("array<string>")
+    per_row = counts.groupBy("r").agg(
+        F.map_from_entries(F.collect_list(F.struct("v", "users"))).alias("_cells"), F.sum("users").alias("_total")
+    )
+    cells = per_row.select("r", "_cells", "_total", F.explode(keys).alias("v"))
+    users = F.coalesce(F.try_element_at(F.col("_cells"), F.col("v")), F.lit(0)).cast("bigint")
+    return cells.select(
         F.col("r").alias(row),
         F.col("v").alias(column),
-        "users",
-        F.coalesce(F.try_divide(F.lit(100.0) * F.col("users"), F.col("_total")), F.lit(0.0)).alias("pct_in_segment"),
+        users.alias("users"),
+        F.coalesce(F.try_divide(F.lit(100.0) * users, F.col("_total")), F.lit(0.0)).alias("pct_in_segment"),
     )
 
 
@@ -121,15 +124,14 @@ def segment_hierarchy(top: DataFrame, category: str) -> DataFrame:
     aggregate; the grand total becomes the denominator and is not returned.
     """
     rolled = top.rollup("cluster_label", category).agg(F.sum("users").alias("users"), F.grouping_id().alias("g"))
-    grand = rolled.where(F.col("g") == 3).select(F.col("users").alias("n"))
+    grand = global_values(rolled.where(F.col("g") == 3).select(F.col("users").alias("n")))["n"]
     return (
         rolled.where(F.col("g") < 3)
-        .crossJoin(F.broadcast(grand))
         .select(
             F.when(F.col("g") == 0, F.lit("city")).otherwise(F.lit("segment")).alias("level"),
             "cluster_label",
             F.when(F.col("g") == 0, F.col(category)).alias(category),
             F.col("users").cast("bigint").alias("users"),
-            (F.lit(100.0) * F.col("users") / F.col("n")).alias("share_pct"),
+            (F.lit(100.0) * F.col("users") / grand).alias("share_pct"),
         )
     )

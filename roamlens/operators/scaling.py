@@ -1,7 +1,7 @@
 """Feature preparation: indicator encoding and z-scores.
 
-The statistics are a single global aggregate (exactly one row), broadcast to every task, so
-scaling is one pass with no shuffle of the rows.
+The statistics are a single global aggregate (exactly one row) whose values reach every task as
+scalar subqueries, so scaling is one pass with no shuffle and no join of the rows.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roamlens.functions.columns import ratio
+from roamlens.functions.columns import global_values, ratio
 
 # Upper bound on the distinct values a text column may have to be one-hot encoded; the
 # indicator columns become part of every row, so they must stay few.
@@ -57,10 +57,10 @@ def standardize(df: DataFrame, columns: Sequence[str], suffix: str = "_scaled",
 
     ``keep`` lists the columns to carry along (default: all of ``df``).
     """
-    stats = F.broadcast(moments(df, columns))
+    stats = global_values(moments(df, columns))
     carried = list(df.columns) if keep is None else list(keep)
-    scaled = [ratio(F.col(c) - F.col(f"{c}__mean"), F.col(f"{c}__sd")).alias(f"{c}{suffix}") for c in columns]
-    return df.crossJoin(stats).select(*[F.col(c) for c in carried], *scaled)
+    scaled = [ratio(F.col(c) - stats[f"{c}__mean"], stats[f"{c}__sd"]).alias(f"{c}{suffix}") for c in columns]
+    return df.select(*[F.col(c) for c in carried], *scaled)
 
 
 def fill_zero(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roamlens import config
 from roamlens.config import ACTIVITY_CUTOFF, AS_OF, MIN_RECENT_SESSIONS
-from roamlens.functions.columns import age_group, age_years
+from roamlens.functions.columns import age_group, age_years, global_values
 from roamlens.operators import user_metrics as m
 from roamlens.sources.tables import TravelTables
 
@@ -123,13 +123,12 @@ def with_scaled_indices(unscaled: DataFrame) -> DataFrame:
     Scaling happens before NULLs become 0, so users without a stay or a route do not move the
     bounds; they get 0 afterwards.
     """
-    bounds = F.broadcast(scaling_bounds(unscaled))
+    bounds = global_values(scaling_bounds(unscaled))
     has_route = F.col("routes") > 0
-    scaled_hotel = m.min_max_scaled("ads_hotel", "ads_hotel_lo", "ads_hotel_hi")
-    scaled_km = F.when(has_route, m.min_max_scaled("ads_per_km", "ads_per_km_lo", "ads_per_km_hi")).otherwise(F.lit(0.0))
+    scaled_hotel = m.min_max_scaled("ads_hotel", bounds["ads_hotel_lo"], bounds["ads_hotel_hi"])
+    scaled_km = F.when(has_route, m.min_max_scaled("ads_per_km", bounds["ads_per_km_lo"], bounds["ads_per_km_hi"])).otherwise(F.lit(0.0))
     return (
-        unscaled.crossJoin(bounds)
-        .withColumn("scaled_hotel_ads", scaled_hotel)
+        unscaled.withColumn("scaled_hotel_ads", scaled_hotel)
         .withColumn("scaled_ads_per_km", scaled_km)
         .withColumn(
             "hotel_hunter_index",

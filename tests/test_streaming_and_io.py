@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from roamlens.operators import reports
 from roamlens.operators.sessions import SESSION_COLUMNS
 from roamlens.plans import features, ingest
 from roamlens.plans import jobs
@@ -106,9 +107,20 @@ def test_feature_plan_shape(spark, sf0001):
     assert "Window" not in plan
 
 
-def test_scaling_uses_broadcast_bounds_not_a_global_window(spark, sf0001):
+def test_scaling_uses_scalar_bounds_not_a_join_or_global_window(spark, sf0001):
     plan = features.with_scaled_indices(features.unscaled_features(load_tables(spark, sf0001)))._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan and "Window" not in plan
+    assert "Subquery" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan and "Window" not in plan
+
+
+def test_report_shares_use_no_pairing_join(spark):
+    df = spark.createDataFrame(
+        [(1, "a", True), (2, "a", False), (3, "b", True), (4, None, True), (5, "b", None)],
+        "user_id int, cluster_label string, married boolean",
+    )
+    for out in (reports.segment_sizes(df), reports.segment_crosstab(df, "married")):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_session_filters_reach_the_scan(spark, sf0001):
