@@ -27,6 +27,25 @@ def as_text(c: Column, data_type: T.DataType) -> Column:
     return c.cast("string")
 
 
+def column_info(df: DataFrame) -> DataFrame:
+    """Name (lower case), type and non-NULL count of every column, with the table's row count.
+
+    One global aggregate counts every column at once (partial counts per task), and the single
+    result row is exploded into one row per column.
+    """
+    fields = df.schema.fields
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(f"`{f.name}`")).alias(f"_c{i}") for i, f in enumerate(fields)])
+    cells = [
+        F.struct(
+            F.lit(f.name.lower()).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.col(f"_c{i}").alias("non_null"),
+        )
+        for i, f in enumerate(fields)
+    ]
+    return counts.select(F.explode(F.array(*cells)).alias("c"), "_rows").select("c.*", F.col("_rows").alias("rows"))
+
+
 def mean_median(df: DataFrame, column: str) -> DataFrame:
     """One row: number of non-NULL values, their mean and their median.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlens.config import TABLES
+from roamlens.operators.profiling import column_info
 from roamlens.sources import schemas
 
 
@@ -111,22 +112,6 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def table_column_info(tables: dict[str, DataFrame]) -> DataFrame:
-    """Type and non-null count of every column of every table.
-
-    One aggregate per table computes ``count(column)`` for all columns at once, and ``stack``
-    turns that single row into one row per column.
-    """
-    parts = []
-    for name, df in tables.items():
-        fields = df.schema.fields
-        aggs = [F.count(F.lit(1)).alias("__rows")] + [F.count(F.col(f"`{f.name}`")).alias(f"c{i}") for i, f in enumerate(fields)]
-        one_row = df.agg(*aggs)
-        stack_args = ", ".join(f"'{f.name.lower()}', '{f.dataType.simpleString()}', c{i}" for i, f in enumerate(fields))
-        parts.append(
-            one_row.selectExpr(
-                f"'{name}' AS table_name",
-                f"stack({len(fields)}, {stack_args}) AS (column_name, data_type, non_null)",
-                "__rows AS rows",
-            )
-        )
+    """Type and non-null count of every column of every table, one aggregate per table."""
+    parts = [column_info(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)

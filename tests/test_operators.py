@@ -186,3 +186,9 @@ def test_preview_takes_lowest_users(spark):
     df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "user_id int, v string")
     assert [r["user_id"] for r in preview(df, 2).collect()] == [1, 2]
     assert [r["v"] for r in order_by_user(df).collect()] == ["a", "b", "c"]
+
+
+def test_column_info_counts_present_values_under_awkward_names(spark):
+    df = spark.createDataFrame([(1, None, True), (2, "x", None), (2, "y", None)], "`Id` int, `it's.odd` string, flag boolean")
+    rows = {r["column_name"]: (r["data_type"], r["non_null"], r["rows"]) for r in profiling.column_info(df).collect()}
+    assert rows == {"id": ("int", 3, 3), "it's.odd": ("string", 2, 3), "flag": ("boolean", 1, 3)}
