@@ -89,16 +89,17 @@ def trip_rows(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) -> Dat
 
     Only trip-bearing sessions are read (the NOT NULL test reaches the scan), so browsing sessions
     never shuffle and no NULL join key piles up in one partition. Repeated session rows are
-    removed after the join, on ``(trip_id, session_id)``: a session's repeats share its trip id, so
-    this is the same as de-duplicating on ``session_id``, and a shuffle join's partitioning on
-    ``trip_id`` already serves it.
+    removed before the joins: the de-duplication is combined map-side, so however many copies a
+    session has, each task passes on one, and the trip joins see one row per session.
     """
-    s = sessions.where(F.col("trip_id").isNotNull()).select(
-        "session_id", "user_id", "trip_id", "flight_discount", "flight_discount_amount", "hotel_discount", "hotel_discount_amount"
+    s = unique_sessions(
+        sessions.where(F.col("trip_id").isNotNull()).select(
+            "session_id", "user_id", "trip_id", "flight_discount", "flight_discount_amount", "hotel_discount", "hotel_discount_amount"
+        )
     )
     f = flights.select("trip_id", "checked_bags", "base_fare_usd", F.lit(True).alias("has_flight"))
     h = hotels.select("trip_id", "nights", "rooms", "hotel_per_room_usd", F.lit(True).alias("has_hotel"))
-    return s.join(f, "trip_id", "left").join(h, "trip_id", "left").dropDuplicates(["trip_id", "session_id"])
+    return s.join(f, "trip_id", "left").join(h, "trip_id", "left")
 
 
 def trip_summary(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -135,13 +136,15 @@ ROUTE_KEY = (
 def flight_routes(sessions: DataFrame, flights: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct flight routes per user with the distance from the home airport to the destination.
 
-    Repeated session rows cannot change a set of distinct routes, so this branch skips the
-    de-duplication. Home coordinates depend on the user alone, so legs are made distinct on the
-    flight side first and only the distinct routes are joined to users.
+    Repeated session rows cannot change a set of distinct routes, so the sessions are reduced to
+    distinct (user, trip) pairs first; that reduction is combined map-side, so repeated copies
+    never reach the flight join together. Home coordinates depend on the user alone, so legs are
+    made distinct on the flight side and only the distinct routes are joined to users.
     """
     legs = (
         sessions.where(F.col("trip_id").isNotNull())
         .select("user_id", "trip_id")
+        .distinct()
         .join(
             flights.select("trip_id", "origin_airport", "destination_airport", "destination_airport_lat", "destination_airport_lon"),
             "trip_id",

@@ -192,3 +192,24 @@ def test_column_info_counts_present_values_under_awkward_names(spark):
     df = spark.createDataFrame([(1, None, True), (2, "x", None), (2, "y", None)], "`Id` int, `it's.odd` string, flag boolean")
     rows = {r["column_name"]: (r["data_type"], r["non_null"], r["rows"]) for r in profiling.column_info(df).collect()}
     assert rows == {"id": ("int", 3, 3), "it's.odd": ("string", 2, 3), "flag": ("boolean", 1, 3)}
+
+
+def test_trip_measures_count_a_heavily_copied_session_once(spark):
+    from roamlens.operators import user_metrics
+
+    session = ("s1", 7, "t1", True, 0.1, False, None)
+    other = ("s2", 7, "t2", False, None, False, None)
+    schema = "session_id string, user_id bigint, trip_id string, flight_discount boolean, flight_discount_amount double, hotel_discount boolean, hotel_discount_amount double"
+    # One session copied 3000 times and spread over 16 partitions, beside one plain session.
+    sessions = spark.createDataFrame([session] * 3000 + [other], schema).repartition(16)
+    flights = spark.createDataFrame([("t1", 2, 100.0), ("t2", 0, 50.0)], "trip_id string, checked_bags int, base_fare_usd double")
+    hotels = spark.createDataFrame([], "trip_id string, nights int, rooms int, hotel_per_room_usd double")
+    row = user_metrics.trip_summary(sessions, flights, hotels).collect()[0]
+    assert row["flight_sessions"] == 2 and row["mean_checked_bags"] == 1.0
+    assert row["flight_fare_sum"] == pytest.approx(90.0 + 50.0)
+    flights_geo = spark.createDataFrame(
+        [("t1", "AAA", "BBB", 1.0, 2.0), ("t2", "AAA", "BBB", 1.0, 2.0)],
+        "trip_id string, origin_airport string, destination_airport string, destination_airport_lat double, destination_airport_lon double",
+    )
+    users = spark.createDataFrame([(7, 0.0, 0.0)], "user_id bigint, home_airport_lat double, home_airport_lon double")
+    assert user_metrics.flight_routes(sessions, flights_geo, users).count() == 1
