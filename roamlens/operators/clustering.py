@@ -82,7 +82,7 @@ def fit_segments(
     """
     seeds = [seed + i for i in range(restarts)]
     if engine == "batched":
-        models = kmeans.fit_many(df, columns, [(k, s) for s in seeds], max_iter=max_iter, tol=1e-10 if tol is None else tol)
+        models = kmeans.fit_many(df, columns, [(k, s) for s in seeds], max_iter=max_iter, tol=1e-4 if tol is None else tol)
         best = min(models, key=lambda m: (m.inertia, m.key[1]))
         return SegmentFit(sorted(best.centroids.tolist()), best.inertia, best.key[1])
     vectors = feature_vectors(df, columns, key).persist(StorageLevel.MEMORY_AND_DISK)
@@ -168,9 +168,11 @@ def elbow_curve(
     """Within-cluster sum of squares of the best of ``restarts`` fits for every k.
 
     k = 1 needs no fit: its inertia is the row count times the sum of the population variances.
-    With the ``batched`` engine all k and all restarts share the same passes over the rows. With
-    ``engine="mllib"`` every fit is a separate MLlib ``KMeans``, stopped at MLlib's default
-    tolerance (1e-4), since the curve only guides the choice of k.
+    With the ``batched`` engine all k and all restarts share the same passes over the rows, and a
+    fit stops by scikit-learn's default rule (summed squared centroid shift at most 1e-4 times the
+    mean feature variance). With ``engine="mllib"`` every fit is a separate MLlib ``KMeans``,
+    stopped at MLlib's default tolerance (1e-4). The curve only guides the choice of k, so fits
+    need not be polished beyond that.
     """
     spark = df.sparkSession
     ks = list(ks)
@@ -181,7 +183,7 @@ def elbow_curve(
         results[1] = float(n * sum((stats[f"{c}__sd"] or 0.0) ** 2 for c in columns))
     rest = [k for k in ks if k > 1]
     if rest and engine == "batched":
-        models = kmeans.fit_many(df, columns, [(k, seed + i) for k in rest for i in range(restarts)], max_iter=max_iter, tol=1e-10 if tol is None else tol)
+        models = kmeans.fit_many(df, columns, [(k, seed + i) for k in rest for i in range(restarts)], max_iter=max_iter, tol=1e-4 if tol is None else tol)
         for k in rest:
             results[k] = min(m.inertia for m in models if m.key[0] == k)
     elif rest:
