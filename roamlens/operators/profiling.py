@@ -118,8 +118,8 @@ def exact_quantiles(
     1. one aggregate gives ``n`` and ``percentile_approx`` brackets around every wanted rank
        (rank error at most ``n / accuracy``);
     2. one aggregate counts, per bracket, the values below its lower end;
-    3. only the values inside the brackets (about ``4n / accuracy`` per rank) are ranked, by a
-       window partitioned per bracket, and the wanted ranks are kept.
+    3. only the distinct values inside the brackets (at most about ``4n / accuracy`` per rank)
+       get a running count, by a window partitioned per bracket, which locates the wanted ranks.
 
     A bracket that misses its rank (the sketch's guarantee makes this unexpected) is widened to the
     column's full range and the pass is repeated for it.
@@ -185,8 +185,10 @@ def _select_ranks(df, columns, keys, brackets):
     """The order statistic of every wanted (column, rank), given a value bracket that holds it.
 
     The columns are unpivoted once into (column, value) rows and joined to a small broadcast
-    table of brackets; one grouped count gives the values below each bracket, and a window over
-    the values inside each bracket ranks only those.
+    table of brackets; one grouped count gives the values below each bracket. The values inside
+    each bracket are counted per distinct value first (combined map-side, so a value repeated in
+    a third of all rows is one row after each task), and a running count over those distinct
+    values finds the wanted rank.
     """
     if not keys:
         return {}
@@ -199,9 +201,15 @@ def _select_ranks(df, columns, keys, brackets):
     below = {row["bracket"]: row["n"] for row in joined.groupBy("bracket").agg(F.count_if(F.col("v") < F.col("lo")).alias("n")).collect()}
     offsets = {key: key[1] - below.get(j, 0) for j, key in enumerate(keys)}
     targets = spark.createDataFrame([(j, int(offsets[key])) for j, key in enumerate(keys) if offsets[key] >= 0], "bracket int, pos int")
-    band = joined.where(F.col("v").between(F.col("lo"), F.col("hi"))).select("bracket", "v")
-    ranked = band.withColumn("pos", (F.row_number().over(Window.partitionBy("bracket").orderBy("v")) - 1).cast("int"))
-    found = {row["bracket"]: row["v"] for row in ranked.join(F.broadcast(targets), ["bracket", "pos"]).collect()}
+    band = (
+        joined.where(F.col("v").between(F.col("lo"), F.col("hi")))
+        .groupBy("bracket", "v")
+        .agg(F.count(F.lit(1)).alias("ties"))
+    )
+    running = Window.partitionBy("bracket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = band.withColumn("upto", F.sum("ties").over(running))
+    hits = upto.join(F.broadcast(targets), "bracket").where(F.col("upto") > F.col("pos")).groupBy("bracket").agg(F.min("v").alias("v"))
+    found = {row["bracket"]: row["v"] for row in hits.collect()}
     return {key: found.get(j) for j, key in enumerate(keys)}
 
 

@@ -2,8 +2,8 @@
 
 Plan shape: one aggregate per grain (sessions, trips, routes), joined one to one at user grain,
 then two min-max scalings whose bounds come from a single global aggregate. That aggregate has no
-grouping key, so it is exactly one row and is broadcast to every task; no whole-table window moves
-the users into one partition.
+grouping key, so it is exactly one row; its values reach every task as scalar subqueries, with no
+join, and no whole-table window moves the users into one partition.
 """
 
 from __future__ import annotations

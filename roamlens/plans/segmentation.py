@@ -1,7 +1,7 @@
 """From user features to labelled customer segments.
 
-``total_nights`` is zero-filled, the seventeen clustering features are standardised once (a
-broadcast one-row statistics frame), k-means runs on the scaled vectors, and each segment gets
+``total_nights`` is zero-filled, the seventeen clustering features are standardised once (one-row
+statistics attached as scalar subqueries), k-means runs on the scaled vectors, and each segment gets
 its loyalty perk. The scaled table is written once to the shared folder before the iterative
 fit, so every k-means iteration reads a short lineage.
 """

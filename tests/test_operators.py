@@ -213,3 +213,11 @@ def test_trip_measures_count_a_heavily_copied_session_once(spark):
     )
     users = spark.createDataFrame([(7, 0.0, 0.0)], "user_id bigint, home_airport_lat double, home_airport_lon double")
     assert user_metrics.flight_routes(sessions, flights_geo, users).count() == 1
+
+
+def test_exact_quantiles_with_one_value_in_most_rows(spark):
+    values = [0.0] * 4000 + [float(i) for i in range(1, 1001)] + [None] * 50
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(8)
+    got = profiling.exact_quantiles(df, ["x"], [0.25, 0.5, 0.75, 0.9])["x"]
+    present = np.array([v for v in values if v is not None])
+    assert got == pytest.approx(list(np.quantile(present, [0.25, 0.5, 0.75, 0.9])))
