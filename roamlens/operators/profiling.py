@@ -244,13 +244,15 @@ def describe_columns(df: DataFrame) -> DataFrame:
             .groupBy("column_name", "value")
             .agg(F.count(F.lit(1)).alias("freq"))
         )
-        distinct = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("unique"))
-        first = (
-            counts.withColumn("r", F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("freq"), F.asc("value"))))
-            .where(F.col("r") == 1)
-            .select("column_name", F.col("value").alias("top"), "freq")
+        # The most frequent value, ties to the smallest, is the least (-freq, value) pair: a plain
+        # aggregate, combined per task, with no sort of the distinct values.
+        summary = counts.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("unique"), F.min(F.struct((-F.col("freq")).alias("neg"), F.col("value"))).alias("best")
         )
-        top = {row["column_name"]: row for row in distinct.join(first, "column_name", "left").collect()}
+        top = {
+            row["column_name"]: row
+            for row in summary.select("column_name", "unique", F.col("best.value").alias("top"), (-F.col("best.neg")).alias("freq")).collect()
+        }
 
     rows = []
     for i, f in enumerate(fields):
