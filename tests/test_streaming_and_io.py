@@ -130,3 +130,42 @@ def test_session_filters_reach_the_scan(spark, sf0001):
 
 def test_declared_schema_is_applied(spark, sf0001):
     assert read_table(spark, sf0001, "sessions").schema == schemas.nullable(schemas.SESSIONS)
+
+
+def test_a_user_with_a_third_of_sessions_is_split_across_tasks(spark):
+    from roamlens.operators import sessions as session_ops
+
+    forced = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in forced}
+    try:
+        for k, v in forced.items():
+            spark.conf.set(k, v)
+        sessions = spark.range(30000).select(
+            F.concat(F.lit("s"), F.col("id").cast("string")).alias("session_id"),
+            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).cast("bigint").alias("user_id"),
+            F.lit(None).cast("string").alias("trip_id"),
+            F.lit(dt.datetime(2023, 2, 1)).cast("timestamp_ntz").alias("session_start"),
+        )
+        users = spark.range(1, 1000).select(
+            F.col("id").alias("user_id"),
+            F.lit(None).cast("date").alias("birthdate"),
+            F.lit("F").alias("gender"),
+            F.lit("x").alias("home_city"),
+            F.lit(0.0).alias("home_airport_lat"),
+            F.lit(0.0).alias("home_airport_lon"),
+        )
+        out = session_ops.session_users(sessions, users)
+        assert len(out.collect()) == 30000
+        assert "SortMergeJoin(skew=true)" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
