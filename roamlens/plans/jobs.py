@@ -266,6 +266,11 @@ def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
     return src.table_row_counts({name: read_table(spark, source, name) for name in TABLES})
 
 
+def key_checks(spark: SparkSession, source: str) -> DataFrame:
+    """Repeated and NULL merge keys per table (user id in users, trip id in flights and hotels)."""
+    return src.key_checks({name: read_table(spark, source, name) for name in TABLES})
+
+
 def table_column_info(spark: SparkSession, source: str) -> DataFrame:
     """Type and non-null count of every column of the four tables."""
     return src.table_column_info({name: read_table(spark, source, name) for name in TABLES})

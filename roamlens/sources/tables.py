@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlens.config import TABLES
+from roamlens.functions.columns import global_values
 from roamlens.operators.profiling import column_info
 from roamlens.sources import schemas
 
@@ -111,6 +112,27 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+# The key each one-to-one merge relies on: a user row per user id, a flight and a hotel row per trip id.
+MERGE_KEYS = {"users": "user_id", "flights": "trip_id", "hotels": "trip_id"}
+
+
+def key_checks(tables: dict[str, DataFrame], keys: dict[str, str] = MERGE_KEYS) -> DataFrame:
+    """Per table, how many key values occur more than once and how many rows have a NULL key.
+
+    The feature plan joins per-user and per-trip results one to one, which is right only when
+    these keys are unique; both counts should be 0. The repeated keys come from a grouped count
+    (combined per task before the shuffle), so no key's rows meet in one task.
+    """
+    parts = []
+    for name, key in keys.items():
+        df = tables[name]
+        per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        repeated = per_key.agg(F.count_if(F.col("n") > 1).alias("repeated_keys"))
+        nulls = global_values(df.agg(F.count_if(F.col(key).isNull()).alias("null_keys")))["null_keys"]
+        parts.append(repeated.select(F.lit(name).alias("table_name"), F.lit(key).alias("key"), "repeated_keys", nulls.alias("null_keys")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def table_column_info(tables: dict[str, DataFrame]) -> DataFrame:
     """Type and non-null count of every column of every table, one aggregate per table."""
     parts = [column_info(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]

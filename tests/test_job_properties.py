@@ -91,3 +91,9 @@ def test_segment_customers_has_57_columns_and_every_user(spark, sf001):
     assert len(rows) == jobs.user_features(spark, sf001).count()
     assert {r["cluster"] for r in rows} == {0, 1, 2, 3, 4}
     assert all(r["cluster_label"] is not None for r in rows)
+
+
+@pytest.mark.parametrize("copy", ["sf0001", "sf001", "odd"])
+def test_merge_keys_are_unique_in_every_table_copy(spark, copy, request):
+    rows = jobs.key_checks(spark, request.getfixturevalue(copy)).collect()
+    assert len(rows) == 3 and all(r["repeated_keys"] == 0 and r["null_keys"] == 0 for r in rows)

@@ -221,3 +221,13 @@ def test_exact_quantiles_with_one_value_in_most_rows(spark):
     got = profiling.exact_quantiles(df, ["x"], [0.25, 0.5, 0.75, 0.9])["x"]
     present = np.array([v for v in values if v is not None])
     assert got == pytest.approx(list(np.quantile(present, [0.25, 0.5, 0.75, 0.9])))
+
+
+def test_key_checks_count_repeated_and_null_keys(spark):
+    from roamlens.sources.tables import key_checks
+
+    users = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,)], "user_id bigint")
+    flights = spark.createDataFrame([("a",), ("b",)], "trip_id string")
+    hotels = spark.createDataFrame([("a",), ("a",), ("b",), ("b",), (None,), (None,)], "trip_id string")
+    got = {r["table_name"]: (r["repeated_keys"], r["null_keys"]) for r in key_checks({"users": users, "flights": flights, "hotels": hotels}).collect()}
+    assert got == {"users": (1, 1), "flights": (0, 0), "hotels": (2, 2)}
