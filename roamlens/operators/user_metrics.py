@@ -197,18 +197,22 @@ def cohort_metrics(
 
 
 def total_cancellation_rate() -> Column:
+    """Distinct cancelled trips over trip sessions; 0 without trips."""
     return ratio("total_cancellations", "total_trips").alias("total_cancellation_rate")
 
 
 def engagement_index() -> Column:
+    """Mean clicks times trips over total clicks; 0 without clicks. Not kept in the feature row."""
     return ratio(F.col("average_clicks") * F.col("total_trips"), "total_clicks").alias("engagement_index")
 
 
 def conversion_rate() -> Column:
+    """Share of the user's sessions that carry a trip."""
     return ratio("total_trips", "total_sessions").alias("conversion_rate")
 
 
 def booking_preference_columns() -> list[Column]:
+    """Flight-only, hotel-only and combined trip sessions, each over all trip sessions; 0 without trips."""
     return [
         ratio("total_only_flights", "total_trips").alias("prefers_flights"),
         ratio("total_only_hotels", "total_trips").alias("prefers_hotels"),
@@ -225,6 +229,7 @@ def _discount_proportions() -> tuple[Column, Column, Column]:
 
 
 def discount_proportion_columns() -> list[Column]:
+    """Share of all sessions offering a flight-only, a hotel-only or a combined discount."""
     fp, hp, bp = _discount_proportions()
     return [
         fp.alias("flight_discount_proportion"),
@@ -234,16 +239,19 @@ def discount_proportion_columns() -> list[Column]:
 
 
 def discount_responsiveness() -> Column:
+    """Discount shares weighted by the matching booking counts, over trip sessions; 0 without trips."""
     fp, hp, bp = _discount_proportions()
     weighted = fp * F.col("total_only_flights") + hp * F.col("total_only_hotels") + bp * F.col("total_together")
     return ratio(weighted, "total_trips").alias("discount_responsiveness")
 
 
 def click_efficiency() -> Column:
+    """Page clicks per trip session (higher means more clicks per trip); 0 without trips."""
     return ratio("total_clicks", "total_trips").alias("click_efficiency")
 
 
 def average_discount_columns() -> list[Column]:
+    """Mean offered flight and hotel discount fractions, flags ignored; 0 when none is known."""
     return [
         F.coalesce(F.col("mean_flight_discount"), F.lit(0.0)).alias("average_flight_discount"),
         F.coalesce(F.col("mean_hotel_discount"), F.lit(0.0)).alias("average_hotel_discount"),
@@ -251,10 +259,12 @@ def average_discount_columns() -> list[Column]:
 
 
 def average_checked_bags() -> Column:
+    """Mean checked bags over the user's sessions that have a flight row; 0 without one."""
     return F.coalesce(F.col("mean_checked_bags"), F.lit(0.0)).alias("average_checked_bags")
 
 
 def flight_spend() -> Column:
+    """Sum of net fares (discounted only when the flight discount flag is true); 0 without flights."""
     return F.coalesce(F.col("flight_fare_sum"), F.lit(0.0)).alias("total_flight_usd_spent")
 
 
@@ -268,6 +278,7 @@ def hotel_spend_columns() -> list[Column]:
 
 
 def nights_columns() -> list[Column]:
+    """``avg_nights`` (negative stays as 0; 0 without stays) and ``total_nights`` (negative stays as 1; NULL without stays)."""
     return [F.coalesce(F.col("mean_nights"), F.lit(0.0)).alias("avg_nights"), F.col("total_nights")]
 
 
