@@ -1,0 +1,41 @@
+-- with: _features
+, num_src AS (
+  SELECT COLUMNS(* EXCLUDE (birthdate, gender, married, has_children, home_country, home_city, age_group, latest_session))::DOUBLE
+  FROM features
+),
+txt_src AS (
+  SELECT CAST(birthdate AS VARCHAR) AS birthdate, gender, CAST(married AS VARCHAR) AS married,
+         CAST(has_children AS VARCHAR) AS has_children, home_country, home_city, age_group,
+         CAST(latest_session AS VARCHAR) AS latest_session
+  FROM features
+),
+num AS (
+  SELECT column_name, v FROM num_src UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
+),
+txt AS (
+  SELECT column_name, v FROM txt_src UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
+),
+num_stats AS (
+  SELECT column_name, COUNT(v) AS "count", AVG(v) AS mean, STDDEV_SAMP(v) AS std, MIN(v) AS "min",
+         QUANTILE_CONT(v, 0.25) AS p25, QUANTILE_CONT(v, 0.5) AS p50, QUANTILE_CONT(v, 0.75) AS p75, MAX(v) AS "max"
+  FROM num GROUP BY column_name
+),
+txt_freq AS (
+  SELECT column_name, v, COUNT(*) AS n,
+         ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY COUNT(*) DESC, v ASC) AS r
+  FROM txt WHERE v IS NOT NULL GROUP BY column_name, v
+),
+txt_stats AS (
+  SELECT c.column_name, c."count", u."unique", f.v AS top, f.n AS freq
+  FROM (SELECT column_name, COUNT(v) AS "count" FROM txt GROUP BY column_name) c
+  LEFT JOIN (SELECT column_name, COUNT(*) AS "unique" FROM txt_freq GROUP BY column_name) u ON u.column_name = c.column_name
+  LEFT JOIN (SELECT column_name, v, n FROM txt_freq WHERE r = 1) f ON f.column_name = c.column_name
+)
+SELECT column_name, CAST("count" AS BIGINT) AS "count", mean, std, "min", p25, p50, p75, "max",
+       CAST(NULL AS BIGINT) AS "unique", CAST(NULL AS VARCHAR) AS top, CAST(NULL AS BIGINT) AS freq
+FROM num_stats
+UNION ALL
+SELECT column_name, CAST("count" AS BIGINT), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE),
+       CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE),
+       CAST("unique" AS BIGINT), top, CAST(freq AS BIGINT)
+FROM txt_stats
