@@ -117,4 +117,4 @@ def global_values(stats: DataFrame) -> dict[str, Column]:
     aggregate into one job, runs it once, and inlines the values into the main projection, so the
     rows are neither shuffled nor paired with anything.
     """
-    return {c: stats.select(c).scalar() for c in stats.columns}
+    return {c: stats.select(F.col(f"`{c}`")).scalar() for c in stats.columns}

@@ -44,11 +44,16 @@ def one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True, max_
     return out
 
 
+def _named(c: str):
+    """The column called ``c``, even when the name holds a dot."""
+    return F.col(f"`{c}`")
+
+
 def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: mean and population standard deviation of each column."""
     aggs = []
     for c in columns:
-        aggs += [F.avg(c).alias(f"{c}__mean"), F.stddev_pop(c).alias(f"{c}__sd")]
+        aggs += [F.avg(_named(c)).alias(f"{c}__mean"), F.stddev_pop(_named(c)).alias(f"{c}__sd")]
     return df.agg(*aggs)
 
 
@@ -59,8 +64,8 @@ def standardize(df: DataFrame, columns: Sequence[str], suffix: str = "_scaled",
     """
     stats = global_values(moments(df, columns))
     carried = list(df.columns) if keep is None else list(keep)
-    scaled = [ratio(F.col(c) - stats[f"{c}__mean"], stats[f"{c}__sd"]).alias(f"{c}{suffix}") for c in columns]
-    return df.select(*[F.col(c) for c in carried], *scaled)
+    scaled = [ratio(_named(c) - stats[f"{c}__mean"], stats[f"{c}__sd"]).alias(f"{c}{suffix}") for c in columns]
+    return df.select(*[_named(c) for c in carried], *scaled)
 
 
 def fill_zero(df: DataFrame, columns: Sequence[str]) -> DataFrame:

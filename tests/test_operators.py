@@ -231,3 +231,9 @@ def test_key_checks_count_repeated_and_null_keys(spark):
     hotels = spark.createDataFrame([("a",), ("a",), ("b",), ("b",), (None,), (None,)], "trip_id string")
     got = {r["table_name"]: (r["repeated_keys"], r["null_keys"]) for r in key_checks({"users": users, "flights": flights, "hotels": hotels}).collect()}
     assert got == {"users": (1, 1), "flights": (0, 0), "hotels": (2, 2)}
+
+
+def test_z_scores_of_columns_with_dotted_names(spark):
+    df = spark.createDataFrame([(1, 1.0), (2, 3.0)], "user_id int, `a.b` double")
+    out = scaling.standardize(df, ["a.b"], keep=["user_id"]).orderBy("user_id").collect()
+    assert [r["a.b_scaled"] for r in out] == [-1.0, 1.0]
