@@ -169,3 +169,14 @@ def test_a_user_with_a_third_of_sessions_is_split_across_tasks(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_z_score_statistics_run_as_one_merged_subquery(spark):
+    from roamlens.operators import scaling
+
+    df = spark.range(100).selectExpr("id AS user_id", "id * 1.0 AS a", "id % 7 AS b", "id % 3 AS c")
+    out = scaling.standardize(df, ["a", "b", "c"], keep=["user_id"])
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "mergedValue" in plan and "ReusedSubquery" in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
