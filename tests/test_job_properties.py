@@ -97,3 +97,13 @@ def test_segment_customers_has_57_columns_and_every_user(spark, sf001):
 def test_merge_keys_are_unique_in_every_table_copy(spark, copy, request):
     rows = jobs.key_checks(spark, request.getfixturevalue(copy)).collect()
     assert len(rows) == 3 and all(r["repeated_keys"] == 0 and r["null_keys"] == 0 for r in rows)
+
+
+def test_batched_elbow_is_within_two_percent_of_separate_fits(spark, sf001):
+    from roamlens.operators import clustering
+
+    vectors = jobs.standardize_features(spark, sf001).select("user_id", *SCALED_FEATURES)
+    batched = {r["k"]: r["inertia"] for r in clustering.elbow_curve(vectors, SCALED_FEATURES, ks=[2, 5]).collect()}
+    separate = {r["k"]: r["inertia"] for r in clustering.elbow_curve(vectors, SCALED_FEATURES, ks=[2, 5], engine="mllib").collect()}
+    for k in (2, 5):
+        assert batched[k] <= 1.02 * separate[k], (k, batched[k], separate[k])
