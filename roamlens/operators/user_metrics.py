@@ -2,13 +2,12 @@
 
 The work is split by grain so that each input is shuffled once:
 
-* :func:`session_summary` - one ``groupBy('user_id')`` over de-duplicated sessions computes every
-  session-level measure, including the number of recent sessions that decides the cohort. Partial
-  aggregation runs before the shuffle, so a user holding a large share of all sessions costs one
-  row per map task, not one huge task.
-* :func:`trip_summary` - only sessions with a trip id are joined to flights and hotels on
-  ``trip_id`` (each trip appears on at most a booking and a cancellation session, so the join
-  keys spread evenly), then reduced per user the same way.
+* :func:`user_summary` - sessions are de-duplicated once; those with a trip id are joined to
+  their flight and hotel on ``trip_id``, browsing sessions bypass the joins, and one
+  ``groupBy('user_id')`` computes every session and trip measure, including the number of recent
+  sessions that decides the cohort. Partial aggregation runs before the shuffle, so a user
+  holding a large share of all sessions costs one row per map task, not one huge task.
+  :func:`session_summary` and :func:`trip_summary` compute the two halves on their own.
 * :func:`route_summary` - the distinct routes of each user and their distances.
 
 :func:`cohort_metrics` joins these per-user tables at user grain. The derived columns are plain
@@ -45,7 +44,13 @@ def session_summary(sessions: DataFrame, since: str = ACTIVITY_CUTOFF) -> DataFr
     The row is narrowed before the de-duplicating shuffle: the start time becomes a recent flag
     and the end time a date.
     """
-    narrow = sessions.select(
+    return unique_sessions(_narrow_sessions(sessions, since)).groupBy("user_id").agg(*_session_measures())
+
+
+def _narrow_sessions(sessions: DataFrame, since: str) -> DataFrame:
+    """The session columns every measure needs; the start time becomes a recent flag and the end
+    time a date before any shuffle."""
+    return sessions.select(
         "session_id",
         "user_id",
         "trip_id",
@@ -60,11 +65,13 @@ def session_summary(sessions: DataFrame, since: str = ACTIVITY_CUTOFF) -> DataFr
         "page_clicks",
         "cancellation",
     )
-    s = unique_sessions(narrow)
+
+
+def _session_measures() -> list[Column]:
     only_flight = F.col("flight_booked") & ~F.col("hotel_booked")
     only_hotel = F.col("hotel_booked") & ~F.col("flight_booked")
     both = F.col("flight_booked") & F.col("hotel_booked")
-    return s.groupBy("user_id").agg(
+    return [
         F.count_if("is_recent").alias("recent_sessions"),
         F.count(F.lit(1)).alias("total_sessions"),
         F.count("trip_id").alias("total_trips"),
@@ -81,7 +88,7 @@ def session_summary(sessions: DataFrame, since: str = ACTIVITY_CUTOFF) -> DataFr
         F.count_if(_hotel_discount_offer() & ~F.col("flight_discount")).alias("hotel_offer_sessions"),
         F.count_if(_flight_discount_offer() & _hotel_discount_offer()).alias("both_offer_sessions"),
         F.max("end_date").alias("latest_session"),
-    )
+    ]
 
 
 def trip_rows(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -97,8 +104,7 @@ def trip_rows(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) -> Dat
             "session_id", "user_id", "trip_id", "flight_discount", "flight_discount_amount", "hotel_discount", "hotel_discount_amount"
         )
     )
-    f = flights.select("trip_id", "checked_bags", "base_fare_usd", F.lit(True).alias("has_flight"))
-    h = hotels.select("trip_id", "nights", "rooms", "hotel_per_room_usd", F.lit(True).alias("has_hotel"))
+    f, h = _trip_columns(flights, hotels)
     return s.join(f, "trip_id", "left").join(h, "trip_id", "left")
 
 
@@ -109,8 +115,18 @@ def trip_summary(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) ->
     price times rooms times the user's *total* nights; the total is constant per user, so the
     per-stay part is summed here and multiplied by the total afterwards (:func:`hotel_spend_columns`).
     """
+    return trip_rows(sessions, flights, hotels).groupBy("user_id").agg(*_trip_measures())
+
+
+def _trip_columns(flights: DataFrame, hotels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    f = flights.select("trip_id", "checked_bags", "base_fare_usd", F.lit(True).alias("has_flight"))
+    h = hotels.select("trip_id", "nights", "rooms", "hotel_per_room_usd", F.lit(True).alias("has_hotel"))
+    return f, h
+
+
+def _trip_measures() -> list[Column]:
     unit_cost = net_price(F.col("hotel_per_room_usd") * F.col("rooms"), "hotel_discount", "hotel_discount_amount")
-    return trip_rows(sessions, flights, hotels).groupBy("user_id").agg(
+    return [
         F.count("has_flight").alias("flight_sessions"),
         F.avg("checked_bags").alias("mean_checked_bags"),
         F.sum(net_price("base_fare_usd", "flight_discount", "flight_discount_amount")).alias("flight_fare_sum"),
@@ -119,7 +135,27 @@ def trip_summary(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) ->
         F.sum(clean_nights("nights", 1)).cast("bigint").alias("total_nights"),
         F.sum(unit_cost).alias("stay_unit_cost_sum"),
         F.avg(unit_cost).alias("stay_unit_cost_mean"),
-    )
+    ]
+
+
+def user_summary(sessions: DataFrame, flights: DataFrame, hotels: DataFrame, since: str = ACTIVITY_CUTOFF) -> DataFrame:
+    """Every session and trip measure per user, from one de-duplication and one aggregate.
+
+    Sessions are de-duplicated once. Those with a trip id are joined to their flight and hotel;
+    browsing sessions skip the joins (so no NULL key piles up in one join partition) and are added
+    back with empty trip columns. One ``groupBy('user_id')`` then computes the measures of
+    :func:`session_summary` and :func:`trip_summary` together. The trip-id tests sit on a
+    grouping key of the de-duplication, so Spark applies them before it and every session row is
+    shuffled once.
+    """
+    s = unique_sessions(_narrow_sessions(sessions, since))
+    f, h = _trip_columns(flights, hotels)
+    with_trip = s.where(F.col("trip_id").isNotNull()).join(f, "trip_id", "left").join(h, "trip_id", "left")
+    browsing = s.where(F.col("trip_id").isNull())
+    for field in [*f.schema.fields[1:], *h.schema.fields[1:]]:
+        browsing = browsing.withColumn(field.name, F.lit(None).cast(field.dataType))
+    rows = with_trip.unionByName(browsing)
+    return rows.groupBy("user_id").agg(*_session_measures(), *_trip_measures())
 
 
 ROUTE_KEY = (
@@ -182,13 +218,12 @@ def cohort_metrics(
     All joins here are one-to-one at user grain. Unused inputs cost nothing: Catalyst drops an
     unused aggregate, and a left join whose columns are never read is removed.
     """
-    summary = session_summary(sessions, since).where(F.col("recent_sessions") > more_than)
+    summary = user_summary(sessions, flights, hotels, since).where(F.col("recent_sessions") > more_than)
     demographics = users.select(
         "user_id", "birthdate", "gender", "married", "has_children", "home_country", "home_city"
     )
     return (
         demographics.join(summary, "user_id", "inner")
-        .join(trip_summary(sessions, flights, hotels), "user_id", "left")
         .join(route_summary(flight_routes(sessions, flights, users)), "user_id", "left")
     )
 
