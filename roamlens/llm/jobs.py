@@ -1,13 +1,20 @@
 """One entry point per text operator: each takes (spark, source folder) and returns a DataFrame.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``benchmark`` as parquet.
+The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``pages`` (page_id, url) and
+``benchmark`` (item_id, text) as parquet; other columns are ignored.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roamlens.llm import contamination, lines, packing, quality, similar
 
-from roamlens.llm import similar
+#: Documents that score below this are of low quality.
+GOOD_FROM = 0.3
 
 
 def read(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -15,6 +22,42 @@ def read(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{table}.parquet")
 
 
+def tokenizer_json(name: str = "word_bpe_49k.json") -> str:
+    """The content of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def similar_documents(spark: SparkSession, source: str) -> DataFrame:
     """Every document with its class of near duplicates and its number of links to other texts."""
     return similar.near_duplicates(read(spark, source, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, literally or with other names and numbers."""
+    return contamination.benchmark_passages(read(spark, source, "documents"), read(spark, source, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.pack(read(spark, source, "documents"), tokenizer_json())
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, its lines, those dropped as repeated in other documents, and a digest of the rest."""
+    kept = lines.remove_repeated_lines(read(spark, source, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.FactorisationMachine:
+    """The classifier fitted on the labelled documents outside the held-out fifth."""
+    return quality.fit_on(docs, labels.filter(~quality.held_out()).select("doc_id", F.col("quality").alias("label")))
+
+
+def text_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's quality score, and whether it is good; a fifth of the labels is held out."""
+    docs = read(spark, source, "documents").select("doc_id", "text")
+    scored = quality.score(docs, quality_model(docs, read(spark, source, "labels")))
+    good = (F.col("score") >= GOOD_FROM).cast("int")
+    return scored.select("doc_id", quality.held_out().alias("held_out"), "score", good.alias("predicted"))

@@ -112,9 +112,9 @@ class Words:
     first: np.ndarray
 
 
-def words(block: Block, fold: bool = True) -> Words:
-    """All words of a block. ``fold`` hashes A-Z like a-z."""
-    solid = ~IS_SPACE[block.data]
+def words(block: Block, fold: bool = True, between: np.ndarray = IS_SPACE) -> Words:
+    """All words of a block. ``fold`` hashes A-Z like a-z; ``between`` tells which bytes part words."""
+    solid = ~between[block.data]
     edge = np.zeros(len(solid) + 1, bool)  # a document starts or ends here
     edge[block.offsets] = True
     begins, stops = solid.copy(), solid.copy()
