@@ -11,11 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlens.llm import contamination, lines, packing, quality, similar
+from roamlens.llm import contamination, lines, packing, quality, rules, similar, urls
 
 #: Documents that score below this are of low quality.
 GOOD_FROM = 0.3
 
+#: Which pages may be used: verdict by host and start of the path.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
 
 def read(spark: SparkSession, source: str, table: str) -> DataFrame:
     """One parquet table of the source folder."""
@@ -61,3 +64,16 @@ def text_quality(spark: SparkSession, source: str) -> DataFrame:
     scored = quality.score(docs, quality_model(docs, read(spark, source, "labels")))
     good = (F.col("score") >= GOOD_FROM).cast("int")
     return scored.select("doc_id", quality.held_out().alias("held_out"), "score", good.alias("predicted"))
+
+
+def judged_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, the counts that the quality rules use and whether the rules keep it."""
+    judged = rules.apply_rules(read(spark, source, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def judged_urls(spark: SparkSession, source: str) -> DataFrame:
+    """Per page, the host and path of its URL, the rule that decides on it and the verdict."""
+    table = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    judged = urls.judge(read(spark, source, "pages").select("page_id", "url"), table)
+    return judged.select("page_id", "host", "path", "rule", "verdict")

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 #: Tokens that a task holds and packs at a time.
-PACK_TOKENS = 8_000_000
+PACK_TOKENS = 5_000_000
 #: Words whose tokens are remembered at a time.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 300_000
 
 
 class WordTokens(dict):
