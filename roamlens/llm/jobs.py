@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlens.llm import contamination, lines, packing, quality, rules, similar, urls
+from roamlens.llm import contamination, lines, packing, passages, quality, rules, similar, urls
 
 #: Documents that score below this are of low quality.
 GOOD_FROM = 0.3
@@ -77,3 +77,9 @@ def judged_urls(spark: SparkSession, source: str) -> DataFrame:
     table = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     judged = urls.judge(read(spark, source, "pages").select("page_id", "url"), table)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, the bytes that earlier documents hold in passages of 50 or more, and a digest of the rest."""
+    kept = passages.remove_repeated_passages(read(spark, source, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
