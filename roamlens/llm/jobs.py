@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlens.llm import contamination, lines, packing, passages, quality, rules, similar, urls
+from roamlens.llm import contamination, entropy, lines, packing, passages, privacy, quality, rules, similar, urls
 
 #: Documents that score below this are of low quality.
 GOOD_FROM = 0.3
@@ -83,3 +83,18 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """Per document, the bytes that earlier documents hold in passages of 50 or more, and a digest of the rest."""
     kept = passages.remove_repeated_passages(read(spark, source, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probability(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by the maximum-entropy model; a seventh is held out."""
+    docs = read(spark, source, "documents").select("doc_id", "text", quality.held_out(parts=7, part=2).alias("held_out"))
+    return entropy.score_texts(docs).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, how many e-mail addresses, IP addresses, card and phone numbers it holds, and where."""
+    found = privacy.sanitise(read(spark, source, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in privacy.FORMS]
+    digest = F.sha2(listed(F.filter("spans", lambda s: s["kind"] != privacy.TERM)).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
