@@ -100,8 +100,10 @@ def nearest_centroid(columns: Sequence[str], centroids: Sequence[Sequence[float]
     """Number of the centroid at least Euclidean distance; ties go to the lower number.
 
     The centroids are literals (k rows, collected), so assignment is a per-row expression with no
-    join and no shuffle.
+    join and no shuffle. Without centroids (there were no rows) the number is NULL.
     """
+    if not centroids:
+        return F.lit(None).cast("int")
     candidates = []
     for i, c in enumerate(centroids):
         d2 = None

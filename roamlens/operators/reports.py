@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlens.config import PERK_LABELS
-from roamlens.functions.columns import bool_text, global_values, label_lookup
+from roamlens.functions.columns import global_values, label_lookup
 
 
 def label_segments(df: DataFrame, labels: Mapping[int, str] = PERK_LABELS, segment: str = "cluster") -> DataFrame:
@@ -63,34 +63,20 @@ def segment_sizes(df: DataFrame) -> DataFrame:
     return counts.select("cluster_label", "users", (F.lit(100.0) * F.col("users") / total).alias("share_pct"))
 
 
-def segment_crosstab(df: DataFrame, column: str, row: str = "cluster_label", max_columns: int = 10_000) -> DataFrame:
-    """Counts and within-row percentages of ``row`` x ``column``; pairs with no users get 0.
+def segment_crosstab(df: DataFrame, column: str, row: str = "cluster_label") -> DataFrame:
+    """Counts and within-row percentages of ``row`` by the boolean ``column``; pairs with no users get 0.
 
-    NULL keys form no cell and count nowhere. After checking that ``column`` has at most
-    ``max_columns`` distinct values, each row key gathers its (value, count) cells and its total in
-    one grouped aggregate, and every sorted value of ``column`` is looked up in that row's cells,
-    so absent pairs appear without pairing the row keys with anything.
+    Rows are every non-NULL ``row`` key, also one whose users all have a NULL ``column``, with every
+    value that any user has. NULLs form no cell and count nowhere.
     """
-    values = df.select(F.col(row).alias("r"), bool_text(column).alias("v")) if dict(df.dtypes)[column] == "boolean" else df.select(
-        F.col(row).alias("r"), F.col(column).cast("string").alias("v")
-    )
-    values = values.where(F.col("r").isNotNull() & F.col("v").isNotNull())
-    counts = values.groupBy("r", "v").agg(F.count(F.lit(1)).alias("users"))
-    probe = counts.select("v").distinct().limit(max_columns + 1).collect()
-    if len(probe) > max_columns:
-        raise ValueError(f"{column} has more than {max_columns} distinct values; too many for a crosstab")
-    keys = F.array(*[F.lit(v) for v in sorted(p["v"] for p in probe)]) if probe else F.array().cast("array<string>")
-    per_row = counts.groupBy("r").agg(
-        F.map_from_entries(F.collect_list(F.struct("v", "users"))).alias("_cells"), F.sum("users").alias("_total")
-    )
-    cells = per_row.select("r", "_cells", "_total", F.explode(keys).alias("v"))
-    users = F.coalesce(F.try_element_at(F.col("_cells"), F.col("v")), F.lit(0)).cast("bigint")
-    return cells.select(
-        F.col("r").alias(row),
-        F.col("v").alias(column),
-        users.alias("users"),
-        F.coalesce(F.try_divide(F.lit(100.0) * users, F.col("_total")), F.lit(0.0)).alias("pct_in_segment"),
-    )
+    value = F.col(column)
+    seen = global_values(df.agg(F.bool_or(value).alias("true"), F.bool_or(~value).alias("false")))
+    counts = df.where(F.col(row).isNotNull()).groupBy(row).agg(F.count_if(value).alias("true"), F.count_if(~value).alias("false"))
+    cells = F.array(*[F.struct(F.lit(v).alias("value"), F.col(v).alias("users"), seen[v].alias("seen")) for v in ("true", "false")])
+    total = F.col("true") + F.col("false")
+    rows = counts.select(row, total.alias("total"), F.inline(cells)).where("seen")
+    share = F.coalesce(F.try_divide(F.lit(100.0) * F.col("users"), F.col("total")), F.lit(0.0))
+    return rows.select(row, F.col("value").alias(column), "users", share.alias("pct_in_segment"))
 
 
 def segment_totals(df: DataFrame, columns: Sequence[str]) -> DataFrame:

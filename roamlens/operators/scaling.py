@@ -6,42 +6,28 @@ scalar subqueries, so scaling is one pass with no shuffle and no join of the row
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roamlens.functions.columns import global_values, ratio
 
-# Upper bound on the distinct values a text column may have to be one-hot encoded; the
-# indicator columns become part of every row, so they must stay few.
-MAX_LEVELS = 1000
 
+def one_hot(df: DataFrame, levels: Mapping[str, Sequence[str]], drop_first: bool = True) -> DataFrame:
+    """Replace each column named in ``levels`` by one indicator column per level, in sorted order.
 
-def one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True, max_levels: int = MAX_LEVELS) -> DataFrame:
-    """Replace each text or boolean column by one indicator column per sorted distinct value.
-
-    With ``drop_first`` the first (smallest) value gets no column, so the indicators are not
-    collinear. A NULL value sets every indicator false. Numeric columns pass through unchanged.
-    The distinct values are found by a grouped aggregate and brought to the driver only after
-    checking that there are at most ``max_levels`` of them.
+    With ``drop_first`` the first (smallest) level gets no column, so the indicators are not
+    collinear. NULL and values that are no level set every indicator false. Other columns stay.
     """
-    fields = {f.name: f for f in df.schema.fields}
-    encode = [c for c in columns if isinstance(fields[c].dataType, (T.StringType, T.BooleanType))]
-    out = df
-    for c in encode:
-        levels_df = df.where(F.col(c).isNotNull()).select(F.col(c).cast("string").alias("v")).distinct()
-        probe = levels_df.limit(max_levels + 1).collect()
-        if len(probe) > max_levels:
-            raise ValueError(f"column {c} has more than {max_levels} distinct values; too many to one-hot encode")
-        levels = sorted(r["v"] for r in probe)
-        keep = levels[1:] if drop_first else levels
-        indicators = [F.coalesce(F.col(c).cast("string") == F.lit(v), F.lit(False)).alias(f"{c}_{v}") for v in keep]
-        position = list(out.columns).index(c)
-        cols = [F.col(x) for x in out.columns]
-        out = out.select(*cols[:position], *indicators, *cols[position + 1 :])
-    return out
+    columns = []
+    for c in df.columns:
+        if c in levels:
+            keep = sorted(levels[c])[1 if drop_first else 0 :]
+            columns += [F.coalesce(_named(c).cast("string") == F.lit(v), F.lit(False)).alias(f"{c}_{v}") for v in keep]
+        else:
+            columns.append(_named(c))
+    return df.select(*columns)
 
 
 def _named(c: str):

@@ -68,7 +68,8 @@ def cohort_sessions(sessions: DataFrame, cohort: DataFrame) -> DataFrame:
     """All sessions, of any date, of the users in ``cohort``, once per session id.
 
     A left-semi join keeps each session once whatever ``cohort`` holds per user. For very
-    large cohorts the sessions shuffle on ``user_id``; AQE splits a skewed user's partition.
+    large cohorts the sessions shuffle on ``user_id``. Pass a written table as ``cohort``: AQE splits the
+    partition of a user with very many sessions only if the cohort is not itself an aggregate by user.
     """
     return unique_sessions(sessions).join(cohort.select("user_id"), "user_id", "left_semi").select(*SESSION_COLUMNS)
 

@@ -104,8 +104,7 @@ def trip_rows(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) -> Dat
             "session_id", "user_id", "trip_id", "flight_discount", "flight_discount_amount", "hotel_discount", "hotel_discount_amount"
         )
     )
-    f, h = _trip_columns(flights, hotels)
-    return s.join(f, "trip_id", "left").join(h, "trip_id", "left")
+    return s.join(_flight_columns(flights), "trip_id", "left").join(_hotel_columns(hotels), "trip_id", "left")
 
 
 def trip_summary(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -115,21 +114,28 @@ def trip_summary(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) ->
     price times rooms times the user's *total* nights; the total is constant per user, so the
     per-stay part is summed here and multiplied by the total afterwards (:func:`hotel_spend_columns`).
     """
-    return trip_rows(sessions, flights, hotels).groupBy("user_id").agg(*_trip_measures())
+    return trip_rows(sessions, flights, hotels).groupBy("user_id").agg(*_flight_measures(), *_hotel_measures())
 
 
-def _trip_columns(flights: DataFrame, hotels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    f = flights.select("trip_id", "checked_bags", "base_fare_usd", F.lit(True).alias("has_flight"))
-    h = hotels.select("trip_id", "nights", "rooms", "hotel_per_room_usd", F.lit(True).alias("has_hotel"))
-    return f, h
+def _flight_columns(flights: DataFrame) -> DataFrame:
+    return flights.select("trip_id", "checked_bags", "base_fare_usd", F.lit(True).alias("has_flight"))
 
 
-def _trip_measures() -> list[Column]:
-    unit_cost = net_price(F.col("hotel_per_room_usd") * F.col("rooms"), "hotel_discount", "hotel_discount_amount")
+def _hotel_columns(hotels: DataFrame) -> DataFrame:
+    return hotels.select("trip_id", "nights", "rooms", "hotel_per_room_usd", F.lit(True).alias("has_hotel"))
+
+
+def _flight_measures() -> list[Column]:
     return [
         F.count("has_flight").alias("flight_sessions"),
         F.avg("checked_bags").alias("mean_checked_bags"),
         F.sum(net_price("base_fare_usd", "flight_discount", "flight_discount_amount")).alias("flight_fare_sum"),
+    ]
+
+
+def _hotel_measures() -> list[Column]:
+    unit_cost = net_price(F.col("hotel_per_room_usd") * F.col("rooms"), "hotel_discount", "hotel_discount_amount")
+    return [
         F.count("has_hotel").alias("stays"),
         F.avg(clean_nights("nights", 0)).alias("mean_nights"),
         F.sum(clean_nights("nights", 1)).cast("bigint").alias("total_nights"),
@@ -138,24 +144,31 @@ def _trip_measures() -> list[Column]:
     ]
 
 
-def user_summary(sessions: DataFrame, flights: DataFrame, hotels: DataFrame, since: str = ACTIVITY_CUTOFF) -> DataFrame:
-    """Every session and trip measure per user, from one de-duplication and one aggregate.
+def user_summary(sessions: DataFrame, flights: DataFrame | None, hotels: DataFrame | None, since: str = ACTIVITY_CUTOFF) -> DataFrame:
+    """Session measures per user, with flight and hotel measures where those tables are given.
 
     Sessions are de-duplicated once. Those with a trip id are joined to their flight and hotel;
     browsing sessions skip the joins (so no NULL key piles up in one join partition) and are added
-    back with empty trip columns. One ``groupBy('user_id')`` then computes the measures of
-    :func:`session_summary` and :func:`trip_summary` together. The trip-id tests sit on a
-    grouping key of the de-duplication, so Spark applies them before it and every session row is
-    shuffled once.
+    back with empty trip columns. One ``groupBy('user_id')`` then computes all measures. The trip-id
+    tests sit on a grouping key of the de-duplication, so Spark applies them before it and every
+    session row is shuffled once. Without flights and hotels there is no join at all.
     """
     s = unique_sessions(_narrow_sessions(sessions, since))
-    f, h = _trip_columns(flights, hotels)
-    with_trip = s.where(F.col("trip_id").isNotNull()).join(f, "trip_id", "left").join(h, "trip_id", "left")
-    browsing = s.where(F.col("trip_id").isNull())
-    for field in [*f.schema.fields[1:], *h.schema.fields[1:]]:
-        browsing = browsing.withColumn(field.name, F.lit(None).cast(field.dataType))
-    rows = with_trip.unionByName(browsing)
-    return rows.groupBy("user_id").agg(*_session_measures(), *_trip_measures())
+    measures = _session_measures()
+    trips = []
+    if flights is not None:
+        trips.append(_flight_columns(flights))
+        measures += _flight_measures()
+    if hotels is not None:
+        trips.append(_hotel_columns(hotels))
+        measures += _hotel_measures()
+    if not trips:
+        return s.groupBy("user_id").agg(*measures)
+    with_trip, browsing = s.where(F.col("trip_id").isNotNull()), s.where(F.col("trip_id").isNull())
+    for table in trips:
+        with_trip = with_trip.join(table, "trip_id", "left")
+        browsing = browsing.withColumns({f.name: F.lit(None).cast(f.dataType) for f in table.schema.fields[1:]})
+    return with_trip.unionByName(browsing).groupBy("user_id").agg(*measures)
 
 
 ROUTE_KEY = (
@@ -208,24 +221,22 @@ def route_summary(routes: DataFrame) -> DataFrame:
 def cohort_metrics(
     users: DataFrame,
     sessions: DataFrame,
-    flights: DataFrame,
-    hotels: DataFrame,
+    flights: DataFrame | None = None,
+    hotels: DataFrame | None = None,
     since: str = ACTIVITY_CUTOFF,
     more_than: int = MIN_RECENT_SESSIONS,
+    routes: bool = False,
 ) -> DataFrame:
     """Raw per-user aggregates for users present in ``users`` with more than ``more_than`` recent sessions.
 
-    All joins here are one-to-one at user grain. Unused inputs cost nothing: Catalyst drops an
-    unused aggregate, and a left join whose columns are never read is removed.
+    Give only the tables whose measures are needed: Spark cannot drop the join to a table whose columns
+    are not read, because it does not know that a trip has one row there. ``routes`` adds the measures
+    of flight routes. The joins here are one-to-one at user grain.
     """
     summary = user_summary(sessions, flights, hotels, since).where(F.col("recent_sessions") > more_than)
-    demographics = users.select(
-        "user_id", "birthdate", "gender", "married", "has_children", "home_country", "home_city"
-    )
-    return (
-        demographics.join(summary, "user_id", "inner")
-        .join(route_summary(flight_routes(sessions, flights, users)), "user_id", "left")
-    )
+    demographics = users.select("user_id", "birthdate", "gender", "married", "has_children", "home_country", "home_city")
+    out = demographics.join(summary, "user_id", "inner")
+    return out.join(route_summary(flight_routes(sessions, flights, users)), "user_id", "left") if routes else out
 
 
 # Derived columns over the output of cohort_metrics ------------------------------------------

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlens.config import ACTIVITY_CUTOFF, MIN_RECENT_SESSIONS
+from roamlens.config import ACTIVITY_CUTOFF, MIN_RECENT_SESSIONS, materialize
 from roamlens.operators.sessions import active_cohort, unique_sessions, with_trip_rows
 from roamlens.sources.tables import TravelTables
 
@@ -63,6 +63,7 @@ def session_extract(tables: TravelTables, since: str = ACTIVITY_CUTOFF, more_tha
         "home_airport_lat",
         "home_airport_lon",
     )
+    active = materialize(active, "active-users")  # AQE splits a heavy user only in a join with a written table
     sessions = unique_sessions(
         tables.sessions.select(
             "session_id",

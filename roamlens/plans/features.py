@@ -68,7 +68,7 @@ def unscaled_features(
     more_than: int = MIN_RECENT_SESSIONS,
 ) -> DataFrame:
     """Every feature that needs no global statistic, plus ``ads_hotel``, ``routes`` and ``recent_sessions``."""
-    metrics = m.cohort_metrics(tables.users, tables.sessions, tables.flights, tables.hotels, since, more_than)
+    metrics = m.cohort_metrics(tables.users, tables.sessions, tables.flights, tables.hotels, since, more_than, routes=True)
     age = age_years("birthdate", as_of)
     per_km = m.discount_per_km_columns()
     spend = m.hotel_spend_columns()

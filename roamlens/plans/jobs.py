@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlens.config import AS_OF, CLUSTER_FEATURES, SCALED_FEATURES, TABLES, fresh_output_dir, materialize
-from roamlens.functions.columns import age_group, age_years
+from roamlens.functions.columns import AGE_BANDS, OLDEST_BAND, age_group, age_years, global_values
 from roamlens.operators import clustering, correlation, profiling, reports, scaling
 from roamlens.operators import sessions as ops
 from roamlens.operators import user_metrics as m
@@ -39,7 +39,7 @@ def active_cohort(spark: SparkSession, source: str) -> DataFrame:
 def cohort_sessions(spark: SparkSession, source: str) -> DataFrame:
     """All sessions, of any date, of the active users, once per session id."""
     t = load_tables(spark, source)
-    return ops.cohort_sessions(t.sessions, ops.active_cohort(t.sessions))
+    return ops.cohort_sessions(t.sessions, materialize(ops.active_cohort(t.sessions).select("user_id"), "active-users"))
 
 
 def session_users(spark: SparkSession, source: str) -> DataFrame:
@@ -63,9 +63,10 @@ def flight_legs(spark: SparkSession, source: str) -> DataFrame:
 # Per-user metrics ---------------------------------------------------------------------------
 
 
-def _metrics(spark: SparkSession, source: str) -> DataFrame:
+def _metrics(spark: SparkSession, source: str, *trips: str, routes: bool = False) -> DataFrame:
+    """Per-user measures of the sessions and of the named trip tables only."""
     t = load_tables(spark, source)
-    return m.cohort_metrics(t.users, t.sessions, t.flights, t.hotels)
+    return m.cohort_metrics(t.users, t.sessions, **{name: getattr(t, name) for name in trips}, routes=routes)
 
 
 def session_activity(spark: SparkSession, source: str) -> DataFrame:
@@ -125,7 +126,7 @@ def discount_responsiveness(spark: SparkSession, source: str) -> DataFrame:
 
 def average_checked_bags(spark: SparkSession, source: str) -> DataFrame:
     """Mean checked bags over sessions that have a flight."""
-    return _metrics(spark, source).select("user_id", m.average_checked_bags())
+    return _metrics(spark, source, "flights").select("user_id", m.average_checked_bags())
 
 
 def latest_session(spark: SparkSession, source: str) -> DataFrame:
@@ -135,22 +136,22 @@ def latest_session(spark: SparkSession, source: str) -> DataFrame:
 
 def nights_summary(spark: SparkSession, source: str) -> DataFrame:
     """Mean and total hotel nights, negative stays counted as 0 and 1 respectively."""
-    return _metrics(spark, source).select("user_id", *m.nights_columns())
+    return _metrics(spark, source, "hotels").select("user_id", *m.nights_columns())
 
 
 def hotel_spend(spark: SparkSession, source: str) -> DataFrame:
     """Hotel spend after discounts, each stay priced at the user's total nights, and its mean."""
-    return _metrics(spark, source).select("user_id", *m.hotel_spend_columns())
+    return _metrics(spark, source, "hotels").select("user_id", *m.hotel_spend_columns())
 
 
 def flight_spend(spark: SparkSession, source: str) -> DataFrame:
     """Flight fares after discounts."""
-    return _metrics(spark, source).select("user_id", m.flight_spend())
+    return _metrics(spark, source, "flights").select("user_id", m.flight_spend())
 
 
 def total_spend(spark: SparkSession, source: str) -> DataFrame:
     """Hotel plus flight spend."""
-    spend = _metrics(spark, source).select("user_id", m.hotel_spend_columns()[1], m.flight_spend())
+    spend = _metrics(spark, source, "flights", "hotels").select("user_id", m.hotel_spend_columns()[1], m.flight_spend())
     return spend.withColumn("total_usd_spent", F.col("total_hotel_usd_spent") + F.col("total_flight_usd_spent"))
 
 
@@ -163,7 +164,7 @@ def flight_routes(spark: SparkSession, source: str) -> DataFrame:
 
 def discount_per_km(spark: SparkSession, source: str) -> DataFrame:
     """Offered flight discount per km, with the route-by-session totals."""
-    return _metrics(spark, source).where(F.col("routes") > 0).select("user_id", *m.discount_per_km_columns())
+    return _metrics(spark, source, "flights", routes=True).where(F.col("routes") > 0).select("user_id", *m.discount_per_km_columns())
 
 
 def _features(spark: SparkSession, source: str) -> DataFrame:
@@ -173,8 +174,10 @@ def _features(spark: SparkSession, source: str) -> DataFrame:
 def scaled_ads_per_km(spark: SparkSession, source: str) -> DataFrame:
     """Min-max scaled discount per km over users who have a route."""
     t = load_tables(spark, source)
-    unscaled = features.unscaled_features(t)
-    return features.with_scaled_indices(unscaled).where(F.col("routes") > 0).select("user_id", "ads_per_km", "scaled_ads_per_km")
+    metrics = m.cohort_metrics(t.users, t.sessions, t.flights, routes=True).where(F.col("routes") > 0)
+    per_km = materialize(metrics.select("user_id", m.discount_per_km_columns()[2]), "discount-per-km")
+    bounds = global_values(per_km.agg(F.min("ads_per_km").alias("lo"), F.max("ads_per_km").alias("hi")))
+    return per_km.withColumn("scaled_ads_per_km", m.min_max_scaled("ads_per_km", bounds["lo"], bounds["hi"]))
 
 
 def scaled_hotel_ads(spark: SparkSession, source: str) -> DataFrame:
@@ -276,13 +279,6 @@ def table_column_info(spark: SparkSession, source: str) -> DataFrame:
     return src.table_column_info({name: read_table(spark, source, name) for name in TABLES})
 
 
-def list_tables(spark: SparkSession, source: str) -> DataFrame:
-    """Tables registered in a fresh namespace after registering the four inputs as views."""
-    isolated = spark.newSession()
-    register_views(load_tables(isolated, source))
-    return src.list_tables(isolated)
-
-
 def describe_features(spark: SparkSession, source: str) -> DataFrame:
     """Summary statistics of every column of the user feature table."""
     return profiling.describe_columns(_features(spark, source))
@@ -291,10 +287,14 @@ def describe_features(spark: SparkSession, source: str) -> DataFrame:
 # Scaling, clustering, correlation -----------------------------------------------------------
 
 
+#: The values of the text demographics that get an indicator.
+LEVELS = {"gender": ["F", "M", "O"], "age_group": [*(label for _, _, label in AGE_BANDS), OLDEST_BAND]}
+
+
 def one_hot_features(spark: SparkSession, source: str) -> DataFrame:
     """The clustering features (plus the text demographics) one-hot encoded, numeric ones unchanged."""
     feats = scaling.fill_zero(_features(spark, source), ["total_nights"])
-    return scaling.one_hot(feats.select("user_id", *CLUSTER_FEATURES, "gender", "age_group"), ["gender", "age_group"])
+    return scaling.one_hot(feats.select("user_id", *CLUSTER_FEATURES, "gender", "age_group"), LEVELS)
 
 
 def standardize_features(spark: SparkSession, source: str) -> DataFrame:

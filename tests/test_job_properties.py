@@ -8,7 +8,6 @@ import pytest
 
 from roamlens.config import SCALED_FEATURES
 from roamlens.plans import jobs
-from tests.conftest import duck
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +39,7 @@ def test_elbow_k1_is_exact_and_curve_falls(spark, sf001, scaled):
 
 def test_approx_median_is_a_value_near_the_middle(spark, sf001):
     row = jobs.approx_age_median(spark, sf001).first()
-    ages = np.sort(duck(sf001).sql("WITH " + _ages_sql()).df()["age"].dropna().to_numpy())
+    ages = np.sort(jobs.user_features(spark, sf001).toPandas()["age"].dropna().to_numpy())
     n = len(ages)
     assert row["users_with_age"] == n
     assert row["approx_median_age"] in set(ages)
@@ -48,12 +47,6 @@ def test_approx_median_is_a_value_near_the_middle(spark, sf001):
     assert lo - 0.01 * n <= n / 2 <= hi + 0.01 * n
 
 
-def _ages_sql():
-    from roamlens.plans import sql as checks
-
-    return checks.load("age_summary").split("WITH", 1)[1].rsplit("SELECT COUNT(age)", 1)[0] + " SELECT age FROM features"
-
-
 def test_describe_matches_pandas(spark, sf001):
     feats = jobs.user_features(spark, sf001).toPandas()
     got = {r["column_name"]: r for r in jobs.describe_features(spark, sf001).collect()}

@@ -134,10 +134,10 @@ def test_top_values_tie_keeps_smaller_value(spark):
 
 def test_crosstab_fills_empty_cells_and_drops_nulls(spark):
     df = spark.createDataFrame(
-        [("A", True), ("A", False), ("B", False), ("B", None), (None, True)], "cluster_label string, married boolean"
+        [("A", True), ("A", False), ("B", False), ("B", None), (None, True), ("C", None)], "cluster_label string, married boolean"
     )
     cells = {(r["cluster_label"], r["married"]): (r["users"], r["pct_in_segment"]) for r in reports.segment_crosstab(df, "married").collect()}
-    assert cells == {("A", "true"): (1, 50.0), ("A", "false"): (1, 50.0), ("B", "true"): (0, 0.0), ("B", "false"): (1, 100.0)}
+    assert cells == {("A", "true"): (1, 50.0), ("A", "false"): (1, 50.0), ("B", "true"): (0, 0.0), ("B", "false"): (1, 100.0), ("C", "true"): (0, 0.0), ("C", "false"): (0, 0.0)}
 
 
 def test_totals_stay_with_their_own_segment(spark):
@@ -157,7 +157,7 @@ def test_hierarchy_shares_sum_to_100(spark):
 
 def test_one_hot_drops_first_level(spark):
     df = spark.createDataFrame([(1, "b", 1.0), (2, "a", 2.0), (3, None, 3.0)], "user_id int, g string, x double")
-    out = scaling.one_hot(df, ["g"])
+    out = scaling.one_hot(df, {"g": ["b", "a"]})
     assert out.columns == ["user_id", "g_b", "x"]
     assert [r["g_b"] for r in out.orderBy("user_id").collect()] == [True, False, False]
 
