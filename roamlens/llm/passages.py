@@ -26,51 +26,61 @@ from pyspark.sql import types as T
 
 from roamlens.config import materialize
 from roamlens.llm.shards import group_codes, group_parts, make_blocks, unpack_rows
-from roamlens.llm.text import RollingHash, text_buffers
+from roamlens.llm.text import BLOCK_BYTES, RollingHash, mix, text_buffers
 
 #: Bytes under the rolling hash of a trigger.
 TRIGGER_BYTES = 16
 
 _LOW = np.uint64(0xFFFFFFFF)
 _LAST = np.iinfo(np.int64).max
+_ZSTD = pa.Codec("zstd", 3)
 
 
 @dataclass
 class Phrases:
-    """The phrases of a block: trigger hash, byte range, row of the document; ``hashes`` gives those of byte ranges."""
+    """The phrases of a block: hash of the trigger, hash of the phrase, its byte range and row of its document."""
 
     trigger: np.ndarray
+    hash: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     doc: np.ndarray
-    hashes: RollingHash
 
 
-def parse(data: np.ndarray, offsets: np.ndarray, size: int) -> Phrases:
-    """Cut texts into phrases; every run of ``size`` bytes inside a text lies in exactly one phrase with its trigger."""
+def _parse_few(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     hashes = RollingHash(data)
-    if len(data) < size:
-        none = np.zeros(0, np.int64)
-        return Phrases(none.view(np.uint64), none, none, none, hashes)
-    at = np.arange(len(data) - TRIGGER_BYTES + 1)
-    value = hashes(at, at + TRIGGER_BYTES)
+    value = hashes.every(TRIGGER_BYTES)
     # The smallest hash of each window and, of equal ones, the first: hash above, position below.
-    least, span, window = (value & ~_LOW) | at.astype(np.uint64), 1, size - TRIGGER_BYTES + 1
+    least, span, window = (value & ~_LOW) | np.arange(len(value), dtype=np.uint64), 1, size - TRIGGER_BYTES + 1
     while 2 * span <= window:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
     if span < window:
         least = np.minimum(least[: span - window], least[window - span :])
-    inside = np.maximum(np.diff(offsets) - size + 1, 0)
-    first = np.repeat(offsets[:-1] - (np.cumsum(inside) - inside), inside)
-    runs = np.arange(len(first)) + first
-    trigger = (least[runs] & _LOW).astype(np.int64)
-    new = np.ones(len(runs), bool)
-    new[1:] = (trigger[1:] != trigger[:-1]) | (first[1:] != first[:-1])
-    begin = np.flatnonzero(new)
-    end = np.append(begin[1:], len(runs)) - 1
-    starts = runs[begin]
+    # A phrase ends where the trigger changes, and where runs would leave their text.
+    holds = np.flatnonzero(np.diff(offsets) >= size)
+    edge = np.zeros(len(least) + 1, bool)
+    edge[1:-1] = least[1:] != least[:-1]
+    edge[offsets[holds]] = edge[offsets[holds + 1] - size + 1] = True
+    cuts = np.flatnonzero(edge)
+    starts, ends = cuts[:-1], cuts[1:] + size - 1
     doc = np.searchsorted(offsets, starts, "right") - 1
-    return Phrases(value[trigger[begin]], starts, runs[end] + size, doc, hashes)
+    inside = ends <= offsets[doc + 1]
+    starts, ends = starts[inside], ends[inside]
+    return value[(least[starts] & _LOW).astype(np.int64)], hashes(starts, ends), starts, ends, doc[inside]
+
+
+def parse(data: np.ndarray, offsets: np.ndarray, size: int) -> Phrases:
+    """Cut texts into phrases; every run of ``size`` bytes inside a text lies in exactly one phrase with its trigger."""
+    found, at = [], 0
+    while at < len(offsets) - 1:  # few texts at a time, so that the arrays stay small
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
+        a, b = offsets[at], offsets[to]
+        if b - a >= size:
+            trigger, value, starts, ends, doc = _parse_few(data[a:b], offsets[at : to + 1] - a, size)
+            found.append((trigger, value, starts + a, ends + a, doc + at))
+        at = to
+    none = np.zeros(0, np.int64)
+    return Phrases(*(map(np.concatenate, zip(*found, strict=True)) if found else (none.view(np.uint64), none.view(np.uint64), none, none, none)))
 
 
 def _unpack(block: pa.Table, size: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, Phrases, np.ndarray]:
@@ -105,7 +115,7 @@ def _shared(asked: pa.Table) -> pa.Table:
     return pa.table({"group": asked["group"], "block": asked["block"], "bits": pa.array([np.packbits(x).tobytes() for x in bits], pa.binary())})
 
 
-_SENT = "group long, block long, keys binary, hashes binary, docs binary, sizes binary, phrases binary"
+_SENT = "group long, block long, keys binary, docs binary, sizes binary, phrases binary"
 
 
 def _send(block: pa.Table, answers: pa.Table, size: int, groups: int) -> pa.Table:
@@ -120,48 +130,65 @@ def _send(block: pa.Table, answers: pa.Table, size: int, groups: int) -> pa.Tabl
     np.minimum.at(smallest, which, ids)
     np.maximum.at(largest, which, ids)
     some = np.flatnonzero((shared | (smallest < largest))[which])
-    hashes = found.hashes(found.starts[some], found.ends[some])
+    hashes = found.hash[some]
     order = np.lexsort((ids[some], hashes, codes[which[some]]))
     some, hashes = some[order], hashes[order]
     new = np.ones(len(some), bool)
     new[1:] = hashes[1:] != hashes[:-1]
-    some, hashes = some[new], hashes[new]
+    some = some[new]
     keys, starts, sizes = codes[which[some]], found.starts[some], found.ends[some] - found.starts[some]
-    out = {name: [] for name in ("group", "keys", "hashes", "docs", "sizes", "phrases")}
+    out = {name: [] for name in ("group", "keys", "docs", "sizes", "phrases")}
     for group, part in group_parts(keys):
         n = sizes[part]
         text = data[np.repeat(starts[part] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-        row = (group, keys[part].astype(np.uint32), hashes[part], ids[some[part]], n.astype(np.uint16), None)
+        row = (group, keys[part].astype(np.uint32), ids[some[part]], n.astype(np.uint16), None)
         for name, value in zip(out, row, strict=True):
-            out[name].append(group if name == "group" else pa.compress(text.tobytes(), "zstd", asbytes=True) if value is None else value.tobytes())
+            out[name].append(group if name == "group" else _ZSTD.compress(text.tobytes(), asbytes=True) if value is None else value.tobytes())
     return pa.table({"group": pa.array(out.pop("group"), pa.int64()), "block": pa.array([block["block"][0].as_py()] * len(out["keys"]), pa.int64())} | {name: pa.array(x, pa.binary()) for name, x in out.items()})
 
 
 def first_holders(text: np.ndarray, starts: np.ndarray, docs: np.ndarray, size: int) -> np.ndarray:
-    """The smallest document with the same ``size`` bytes as each suffix, from the sorted suffixes."""
+    """The smallest document with the same ``size`` bytes as each suffix.
+
+    The suffixes are sorted by their first two bytes and then by a hash of all ``size``, which puts equal
+    ones next to each other.
+    """
     words = np.zeros(max(len(text) - 7, 0), np.uint64)
     for k in range(8):
         words = (words << np.uint64(8)) | text[k : k + len(words)]
-    keys = [words[starts + k] for k in (*range(0, size - 8, 8), size - 8)]
-    order = np.lexsort((docs, *reversed(keys)))
-    new = np.zeros(len(order), bool)
-    new[:1] = True
-    for key in keys:
-        new[1:] |= key[order[1:]] != key[order[:-1]]
+    head = whole = words[starts]
+    for k in (*range(8, size - 8, 8), size - 8):
+        whole = mix(whole + words[starts + k])
+    order = np.argsort((head & ~(_LOW << np.uint64(16) | _LOW)) | (whole >> np.uint64(16)))
+    head, whole = head[order], whole[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (head[1:] != head[:-1]) | (whole[1:] != whole[:-1])
     out = np.empty(len(order), np.int64)
-    out[order] = docs[order[np.flatnonzero(new)]][np.cumsum(new) - 1]
+    out[order] = np.minimum.reduceat(docs[order], np.flatnonzero(new))[np.cumsum(new) - 1] if len(order) else 0
     return out
 
 
+def _hash_phrases(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of phrases that follow each other, as ``parse`` makes them."""
+    out = [np.zeros(0, np.uint64)]
+    for part in np.split(ends, np.searchsorted(ends, np.arange(BLOCK_BYTES, len(text), BLOCK_BYTES))):
+        if len(part):
+            before = ends[np.searchsorted(ends, part[0]) - 1] if part[0] > ends[0] else 0
+            edges = np.concatenate([[before], part]) - before
+            out.append(RollingHash(text[before : part[-1]])(edges[:-1], edges[1:]))
+    return np.concatenate(out)
+
+
 def _earlier(sent: pa.Table, size: int) -> pa.Table:
     """For each block, the runs in its phrases that a smaller document outside its own copy of the phrase holds."""
     read = lambda name, kind: [np.frombuffer(x, kind) for x in sent[name].to_pylist()]
     rows = read("keys", np.uint32)
     sender = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
-    keys, hashes, docs, sizes = np.concatenate(rows), *(np.concatenate(read(n, k)) for n, k in (("hashes", np.uint64), ("docs", np.int64), ("sizes", np.uint16)))
+    keys, docs, sizes = np.concatenate(rows), np.concatenate(read("docs", np.int64)), np.concatenate(read("sizes", np.uint16))
     lengths = [int(x.sum(dtype=np.int64)) for x in read("sizes", np.uint16)]
     text = np.concatenate([np.frombuffer(pa.decompress(x, n, "zstd"), np.uint8) for x, n in zip(sent["phrases"].to_pylist(), lengths, strict=True)])
     starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    hashes = _hash_phrases(text, starts + sizes)
 
     # The dictionary: distinct phrases by trigger, each with its smallest document.
     order = np.lexsort((docs, hashes, keys))
@@ -197,7 +224,6 @@ def _earlier(sent: pa.Table, size: int) -> pa.Table:
 def _rewrite(block: pa.Table, answers: pa.Table, size: int) -> pa.Table:
     """The block's rows with the remaining bytes of each text and what was removed."""
     rows, data, offsets, found, ids = _unpack(block, size)
-    hashes = found.hashes(found.starts, found.ends)
     change = np.zeros(len(data) + 1, np.int64)
 
     def cover(starts: np.ndarray, ends: np.ndarray) -> None:
@@ -205,7 +231,7 @@ def _rewrite(block: pa.Table, answers: pa.Table, size: int) -> pa.Table:
         np.add.at(change, ends, -1)
 
     # Copies of a phrase in the block's own later documents go whole.
-    _, which = np.unique(hashes, return_inverse=True)
+    _, which = np.unique(found.hash, return_inverse=True)
     own = np.full(which.max(initial=-1) + 1, _LAST)
     np.minimum.at(own, which, ids)
     later = own[which] < ids
@@ -213,9 +239,9 @@ def _rewrite(block: pa.Table, answers: pa.Table, size: int) -> pa.Table:
 
     told = np.frombuffer(b"".join(answers["stretches"].to_pylist()), np.uint64).reshape(-1, 3)
     told = told[np.argsort(told[:, 0], kind="stable")]
-    low = np.searchsorted(told[:, 0], hashes)
-    n = np.searchsorted(told[:, 0], hashes, "right") - low
-    phrase = np.repeat(np.arange(len(hashes)), n)
+    low = np.searchsorted(told[:, 0], found.hash)
+    n = np.searchsorted(told[:, 0], found.hash, "right") - low
+    phrase = np.repeat(np.arange(len(n)), n)
     answer = told[np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())].astype(np.int64)
     cover(found.starts[phrase] + answer[:, 1], found.starts[phrase] + answer[:, 2] + size - 1)
 
@@ -248,6 +274,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     new = [T.StructField("kept", T.BinaryType()), *(T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans"))]
     schema = T.StructType([*(f for f in docs.schema if f.name not in {x.name for x in new}), *new])
     table, groups = make_blocks(docs)
+    groups *= 3  # phrases need more memory than their text
     asked = _ask(table, size, groups).groupBy("group").applyInArrow(_shared, "group long, block long, bits binary")
     sent = table.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(lambda block, answers: _send(block, answers, size, groups), _SENT)
     found = sent.groupBy("group").applyInArrow(lambda rows: _earlier(rows, size), "block long, stretches binary")

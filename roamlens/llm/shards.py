@@ -24,7 +24,7 @@ BLOCK_BYTES, GROUP_BYTES = 4 << 20, 16 << 20
 
 def _pack_rows(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
         out.write_batch(rows)
     return sink.getvalue().to_pybytes()
 

@@ -67,6 +67,13 @@ class RollingHash:
         value = (self.sums[ends] - self.sums[starts]) * powers(_INVERSE, len(self.sums))[starts]
         return mix(value + (ends - starts).astype(np.uint64) * _ODD)
 
+    def every(self, length: int) -> np.ndarray:
+        """Hashes of all ranges of ``length`` bytes, by their first byte."""
+        if len(self.sums) <= length:
+            return np.zeros(0, np.uint64)
+        value = (self.sums[length:] - self.sums[:-length]) * powers(_INVERSE, len(self.sums))[:-length]
+        return mix(value + np.uint64(length * int(_ODD) % (1 << 64)))
+
 
 @dataclass
 class Block:
