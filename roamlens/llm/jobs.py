@@ -95,6 +95,7 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     """Per document, how many e-mail addresses, IP addresses, card and phone numbers it holds, and where."""
     found = privacy.sanitise(read(spark, source, "documents").select("doc_id", "text"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in privacy.FORMS]
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in privacy.FORMS]
     digest = F.sha2(listed(F.filter("spans", lambda s: s["kind"] != privacy.TERM)).cast("binary"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roamlens.config import materialize
 from roamlens.llm.rules import bind
 
 #: Forms of the protected entities, in the order in which equal starts are listed. Repeats are possessive where
@@ -132,7 +133,7 @@ def sanitise(docs: DataFrame, threshold: float = 0.9, min_texts: int = 2) -> Dat
     are found by form alone. A missing text has no spans and stays missing. New columns replace those of their names.
     """
     docs = docs.drop("spans", "sanitised", "text_key").withColumn("text_key", F.md5(F.coalesce("text", F.lit("")).cast("binary")))
-    entities = find_entities(docs)
+    entities = materialize(find_entities(docs), "entities")
     terms = revealing_terms(entities, docs, threshold, min_texts).withColumn("kind", F.lit(TERM))
     every = entities.select("text_key", "start", "end", "kind").unionByName(terms).distinct()
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
