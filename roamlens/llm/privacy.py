@@ -101,15 +101,17 @@ def revealing_terms(entities: DataFrame, docs: DataFrame, threshold: float, min_
     skip, right = (F.regexp_extract("right", _RIGHT, k) for k in (1, 2))
     sides = F.array(side(F.col("start") - F.length(gap) - F.length(left), left), side(F.col("end") + F.length(skip), right))
     near = entities.select("text_key", "copies", entity.alias("entity"), F.explode(sides).alias("at")).select("text_key", "copies", "entity", "at.*").filter("term != ''")
+    near = materialize(near, "terms-near-entities")
 
-    pairs = near.groupBy("entity", "term").agg(F.sum("copies").alias("together"), F.count_distinct("text_key").alias("texts")).filter(F.col("texts") >= min_texts)
+    by_text = near.groupBy("entity", "term", "text_key").agg(F.sum("copies").alias("together"))
+    pairs = by_text.groupBy("entity", "term").agg(F.sum("together").alias("together"), F.count("*").alias("texts")).filter(F.col("texts") >= min_texts)
     mentions = entities.select("text_key", "copies", entity.alias("entity")).distinct().groupBy("entity").agg(F.sum("copies").alias("holders"))
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term")).groupBy("term").agg(F.count("*").alias("places"))
     n_docs = docs.agg(F.count("*").alias("n")).scalar()
     information = -F.log(F.col("holders") / n_docs)
     disclosure = 1 + F.log(F.least(F.lit(1.0), F.col("together") / F.col("places"))) / information
     revealing = pairs.join(mentions, "entity").join(words, "term").filter((information > 0) & (disclosure >= threshold)).select("entity", "term")
-    return near.join(revealing, ["entity", "term"], "left_semi").select("text_key", "start", "end")
+    return materialize(near.join(revealing, ["entity", "term"], "left_semi").select("text_key", "start", "end"), "revealing-terms")
 
 
 def _hidden(text: Column, spans: Column) -> Column:
