@@ -44,7 +44,7 @@ RULES = (
     Rule("chars_per_word", least=2, most=15),
     Rule("symbols_per_word", most=0.1),
     Rule("stop_word_share", least=0.02),
-    Rule("repeated_line_share", most=0.3),
+    Rule("repeated_line_share", most=0.5),
 )
 
 
