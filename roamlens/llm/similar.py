@@ -154,6 +154,8 @@ def verify_cell(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
 
     Returns per document its number of links here and one linked document that it hangs together with.
     """
+    if cell["doc_id"].duplicated().any():  # repeated rows are one document
+        cell = cell.sort_values("grams").drop_duplicates("doc_id")
     within = bool((cell["left"] == cell["right"]).all())
     side = np.zeros(len(cell), int) if within else (cell["block"] != cell["left"]).to_numpy().astype(int)
     cell = cell.iloc[np.lexsort((cell["doc_id"].to_numpy(), side))]
@@ -201,7 +203,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, reca
     * ``n_links``: other n-gram sets that this document is linked to (copies count once).
 
     Words ignore the case of A-Z. A text of fewer words than ``size`` has one n-gram, all its words;
-    missing texts and texts without a word have none and are never linked. ``recall`` is the
+    missing texts and texts without a word have none and are never linked. Rows that repeat a ``doc_id``
+    each get a row and count as one document in the links of others. ``recall`` is the
     probability that a pair exactly at the threshold becomes a candidate; closer pairs have a higher one.
     """
     bands, rows = plan_bands(threshold, recall)
