@@ -112,105 +112,62 @@ def exact_quantiles(
 ) -> dict[str, list[float | None]]:
     """Quantiles with linear interpolation between order statistics, computed without sorting.
 
-    For each column with ``n`` non-NULL values and each probability ``p`` the answer needs the
-    order statistics at ranks ``floor((n-1)p)`` and ``ceil((n-1)p)``. Three passes find them:
-
-    1. one aggregate gives ``n`` and ``percentile_approx`` brackets around every wanted rank
-       (rank error at most ``n / accuracy``);
-    2. one aggregate counts, per bracket, the values below its lower end;
-    3. only the distinct values inside the brackets (at most about ``4n / accuracy`` per rank)
-       get a running count, by a window partitioned per bracket, which locates the wanted ranks.
-
-    A bracket that misses its rank (the sketch's guarantee makes this unexpected) is widened to the
-    column's full range and the pass is repeated for it.
+    A quantile ``p`` of ``n`` non-NULL values lies between the order statistics at ranks
+    ``floor((n-1)p)`` and ``ceil((n-1)p)``. ``percentile_approx`` gives a narrow bracket of values
+    around both, and only the distinct values inside it are ranked (about ``4n / accuracy`` at most).
+    If the sketch missed a rank, its bracket is widened step by step.
     """
-    probs = list(probabilities)
     if not columns:
         return {}
-    stats = df.agg(
-        *[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)],
-        *[F.min(c).cast("double").alias(f"lo{i}") for i, c in enumerate(columns)],
-        *[F.max(c).cast("double").alias(f"hi{i}") for i, c in enumerate(columns)],
-    ).first()
-    wanted: dict[tuple[int, int], None] = {}
-    for i, _ in enumerate(columns):
-        n = stats[f"n{i}"]
-        for p in probs:
-            if n:
-                h = (n - 1) * p
-                wanted[(i, math.floor(h))] = None
-                wanted[(i, math.ceil(h))] = None
-    keys = list(wanted)
-    slack = {}
-    qs = {}
-    for i, r in keys:
-        n = stats[f"n{i}"]
-        m = 2 * n / accuracy + 1
-        qs[(i, r)] = (max(0.0, (r - m) / max(n - 1, 1)), min(1.0, (r + m) / max(n - 1, 1)))
-        slack[(i, r)] = m
-    brackets: dict[tuple[int, int], tuple[float, float]] = {}
-    if keys:
-        per_column: dict[int, list[float]] = {}
-        for i, r in keys:
-            per_column.setdefault(i, []).extend(qs[(i, r)])
-        approx = df.agg(
-            *[F.percentile_approx(F.col(columns[i]).cast("double"), p, accuracy).alias(f"b{i}") for i, p in per_column.items()]
-        ).first()
-        position = {i: 0 for i in per_column}
-        for i, r in keys:
-            got = approx[f"b{i}"]
-            brackets[(i, r)] = (got[position[i]], got[position[i] + 1])
-            position[i] += 2
-    values = _select_ranks(df, columns, keys, brackets)
-    missing = [k for k in keys if values.get(k) is None]
-    if missing:
-        wide = {k: (stats[f"lo{k[0]}"], stats[f"hi{k[0]}"]) for k in missing}
-        values.update(_select_ranks(df, columns, missing, wide))
-    out: dict[str, list[float | None]] = {}
-    for i, c in enumerate(columns):
-        n = stats[f"n{i}"]
-        row = []
-        for p in probs:
-            if not n:
-                row.append(None)
-                continue
-            h = (n - 1) * p
-            a, b = values[(i, math.floor(h))], values[(i, math.ceil(h))]
-            row.append(a + (b - a) * (h - math.floor(h)))
-        out[c] = row
-    return out
-
-
-def _select_ranks(df, columns, keys, brackets):
-    """The order statistic of every wanted (column, rank), given a value bracket that holds it.
-
-    The columns are unpivoted once into (column, value) rows and joined to a small broadcast
-    table of brackets; one grouped count gives the values below each bracket. The values inside
-    each bracket are counted per distinct value first (combined map-side, so a value repeated in
-    a third of all rows is one row after each task), and a running count over those distinct
-    values finds the wanted rank.
+    values = [F.col(f"`{name}`").cast("double") for name in columns]
+    counts = df.agg(*[F.count(v) for v in values]).first()
+    open_ranks = {(i, p): (n - 1) * p for i, n in enumerate(counts) if n for p in probabilities}
+    found: dict[tuple[int, float], float] = {}
+    margin = 2 / accuracy
+    while open_ranks:
+        found |= _values_at_ranks(df, values, counts, open_ranks, margin, accuracy)
+        open_ranks = {key: rank for key, rank in open_ranks.items() if key not in found}
+        margin *= 4
+    return {name: [found.get((i, p)) for p in probabilities] for i, name in enumerate(columns)}
+
+
+def _values_at_ranks(df, values, counts, ranks, margin, accuracy):
+    """The interpolated value at each fractional rank, for those whose bracket holds it.
+
+    ``ranks`` maps (column number, probability) to a rank. Values below each bracket are counted in
+    one aggregate of the wide rows; a row is passed on only for the brackets that it falls into.
+    Values are counted per distinct value before the running count, so a value that fills a third of
+    a column is one row after each task.
     """
-    if not keys:
-        return {}
-    spark = df.sparkSession
-    bracket_rows = [(j, i, float(brackets[(i, r)][0]), float(brackets[(i, r)][1])) for j, (i, r) in enumerate(keys)]
-    table = F.broadcast(spark.createDataFrame(bracket_rows, "bracket int, c int, lo double, hi double"))
-    cells = [F.struct(F.lit(i).alias("c"), F.col(f"`{name}`").cast("double").alias("v")) for i, name in enumerate(columns)]
-    long = df.select(F.explode(F.array(*cells)).alias("x")).select("x.c", "x.v").where(F.col("v").isNotNull())
-    joined = long.join(table, "c")
-    below = {row["bracket"]: row["n"] for row in joined.groupBy("bracket").agg(F.count_if(F.col("v") < F.col("lo")).alias("n")).collect()}
-    offsets = {key: key[1] - below.get(j, 0) for j, key in enumerate(keys)}
-    targets = spark.createDataFrame([(j, int(offsets[key])) for j, key in enumerate(keys) if offsets[key] >= 0], "bracket int, pos int")
-    band = (
-        joined.where(F.col("v").between(F.col("lo"), F.col("hi")))
-        .groupBy("bracket", "v")
-        .agg(F.count(F.lit(1)).alias("ties"))
-    )
+    keys = list(ranks)
+    shares = []
+    for i, p in keys:
+        slack, last = margin * counts[i] + 1, max(counts[i] - 1, 1)
+        shares.append(((math.floor(ranks[i, p]) - slack) / last, (math.ceil(ranks[i, p]) + slack) / last))
+    ends = df.agg(
+        *[F.percentile_approx(values[i], [max(low, 0.0), min(high, 1.0)], accuracy) for (i, _), (low, high) in zip(keys, shares, strict=True)]
+    ).first()
+    # An open end takes all values; NaN is the largest double in Spark's order.
+    lows = [-math.inf if low <= 0 else end[0] for (low, _), end in zip(shares, ends, strict=True)]
+    highs = [math.nan if high >= 1 else end[1] for (_, high), end in zip(shares, ends, strict=True)]
+    below = df.agg(*[F.count_if(values[i] < low) for (i, _), low in zip(keys, lows, strict=True)]).first()
+
+    inside = [
+        F.when(values[i].between(low, high), F.struct(F.lit(j).alias("bracket"), values[i].alias("v")))
+        for j, ((i, _), low, high) in enumerate(zip(keys, lows, highs, strict=True))
+    ]
+    ties = df.select(F.explode(F.array_compact(F.array(*inside))).alias("x")).groupBy("x.bracket", "x.v").agg(F.count(F.lit(1)).alias("ties"))
     running = Window.partitionBy("bracket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    upto = band.withColumn("upto", F.sum("ties").over(running))
-    hits = upto.join(F.broadcast(targets), "bracket").where(F.col("upto") > F.col("pos")).groupBy("bracket").agg(F.min("v").alias("v"))
-    found = {row["bracket"]: row["v"] for row in hits.collect()}
-    return {key: found.get(j) for j, key in enumerate(keys)}
+    places = [(j, math.floor(ranks[key]) - below[j], math.ceil(ranks[key]) - below[j]) for j, key in enumerate(keys)]
+    places = df.sparkSession.createDataFrame([place for place in places if place[1] >= 0], "bracket int, lower long, upper long")
+    at = lambda place: F.min(F.when(F.col("upto") > F.col(place), F.col("v")))
+    hits = ties.withColumn("upto", F.sum("ties").over(running)).join(F.broadcast(places), "bracket")
+    out = {}
+    for row in hits.groupBy("bracket").agg(at("lower").alias("a"), at("upper").alias("b")).collect():
+        if row.a is not None and row.b is not None:
+            rank = ranks[keys[row.bracket]]
+            out[keys[row.bracket]] = row.a + (row.b - row.a) * (rank - math.floor(rank))
+    return out
 
 
 def describe_columns(df: DataFrame) -> DataFrame:

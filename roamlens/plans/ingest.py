@@ -8,7 +8,9 @@ table. Both outputs are pure functions of the input, so re-running the job gives
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roamlens.config import materialize
 from roamlens.operators.sessions import SESSION_COLUMNS, unique_sessions
 from roamlens.sources import schemas
 
@@ -21,12 +23,13 @@ def read_raw_sessions(spark: SparkSession, path: str) -> DataFrame:
 def split_known_users(sessions: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(sessions of known users, sessions of unknown users), each once per ``session_id``.
 
-    The membership test is a semi or anti join against the user keys only; Spark broadcasts the
-    keys when they are small enough and otherwise shuffle-joins them.
+    The sessions are de-duplicated and looked up among the user keys once; that is written to the
+    shared folder, and both parts are read from there.
     """
-    unique = unique_sessions(sessions).select(*SESSION_COLUMNS)
-    keys = users.select("user_id")
-    return unique.join(keys, "user_id", "left_semi"), unique.join(keys, "user_id", "left_anti")
+    keys = users.select("user_id").distinct().withColumn("known", F.lit(True))
+    flagged = unique_sessions(sessions).join(keys, "user_id", "left").select(*SESSION_COLUMNS, "known")
+    flagged = materialize(flagged, "sessions-by-user")
+    return flagged.where("known").drop("known"), flagged.where("known is null").drop("known")
 
 
 def ingest_sessions(spark: SparkSession, raw_path: str, users: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:

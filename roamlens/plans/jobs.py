@@ -445,25 +445,28 @@ def run_sql_file(spark: SparkSession, source: str) -> DataFrame:
 # Streaming -----------------------------------------------------------------------------------
 
 
+def _merged_sessions(spark: SparkSession, source: str, out: str) -> str:
+    """Stream the session files into a sessions table below ``out``; returns its path."""
+    streams.start_sessions_upsert(spark, source, f"{out}/sessions", f"{out}/sessions-checkpoint", file_glob="sessions.parquet").awaitTermination()
+    return f"{out}/sessions"
+
+
 def stream_sessions_upsert(spark: SparkSession, source: str) -> DataFrame:
     """Stream the session files into a table keyed by session id, then read the table."""
-    out = fresh_output_dir(spark, "sessions_upsert")
-    query = streams.start_sessions_upsert(spark, source, f"{out}/table", f"{out}/checkpoint", file_glob="sessions.parquet")
-    query.awaitTermination()
-    return spark.read.parquet(f"{out}/table")
+    return streams.read_sessions_table(spark, _merged_sessions(spark, source, fresh_output_dir(spark, "sessions_upsert")))
 
 
 def stream_user_activity(spark: SparkSession, source: str) -> DataFrame:
-    """Stream the session files into per-user totals, then read the current totals."""
+    """Stream the merged sessions into per-user totals, then read the current totals."""
     out = fresh_output_dir(spark, "user_activity")
-    stream = streams.read_session_stream(spark, source, file_glob="sessions.parquet")
+    stream = streams.read_session_stream(spark, _merged_sessions(spark, source, out))
     streams.start_user_table(streams.user_activity(stream), f"{out}/log", f"{out}/checkpoint").awaitTermination()
     return streams.current_rows(spark, f"{out}/log")
 
 
 def stream_active_cohort(spark: SparkSession, source: str) -> DataFrame:
-    """Stream the session files into per-user recent-session counts, then read the current counts."""
+    """Stream the merged sessions into per-user recent-session counts, then read the current counts."""
     out = fresh_output_dir(spark, "active_cohort")
-    stream = streams.read_session_stream(spark, source, file_glob="sessions.parquet")
+    stream = streams.read_session_stream(spark, _merged_sessions(spark, source, out))
     streams.start_user_table(streams.recent_activity(stream), f"{out}/log", f"{out}/checkpoint").awaitTermination()
     return streams.current_rows(spark, f"{out}/log")

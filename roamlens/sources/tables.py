@@ -75,9 +75,13 @@ class TravelTables:
         return {"users": self.users, "sessions": self.sessions, "flights": self.flights, "hotels": self.hotels}
 
 
-def load_tables(spark: SparkSession, source: str) -> TravelTables:
-    """Lazily scan the four tables of a source."""
-    return TravelTables(*(read_table(spark, source, name) for name in TABLES))
+def load_tables(spark: SparkSession, source: str, scans: dict[str, dict] | None = None) -> TravelTables:
+    """Lazily scan the four tables of a source.
+
+    ``scans`` holds further arguments of :func:`read_table` by table name, such as the partition
+    column and bounds of a large table behind a JDBC URL.
+    """
+    return TravelTables(*(read_table(spark, source, name, **(scans or {}).get(name, {})) for name in TABLES))
 
 
 def register_views(tables: TravelTables, prefix: str = "") -> list[str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from roamlens.operators import reports
@@ -43,37 +44,62 @@ def test_upsert_resumes_without_loss_or_repeats(spark, sf0001, tmp_path):
         (staged / f"part{p}").rename(landing / f"part{p}")
     sessions.limit(50).coalesce(1).write.parquet(str(landing / "repeat"))
     streams.start_sessions_upsert(spark, f"{landing}/*", target, ckpt, max_files_per_trigger=1).awaitTermination()
-    table = spark.read.parquet(target)
+    table = streams.read_sessions_table(spark, target)
     unique = sessions.dropDuplicates(["session_id"]).select(*SESSION_COLUMNS)
     assert 0 < first < table.count()
     assert table.count() == unique.count() == table.select("session_id").distinct().count()
     assert _same(table, unique, "session_id")
 
 
-def test_user_activity_stream_restarts_and_matches_batch(spark, sf0001, tmp_path):
-    staged = tmp_path / "staged"
-    sessions = _split_sessions(spark, sf0001, str(staged), 3)
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    log, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
-    (staged / "part0").rename(landing / "part0")
-    streams.start_user_table(streams.user_activity(streams.read_session_stream(spark, f"{landing}/*")), log, ckpt).awaitTermination()
-    for p in (1, 2):
-        (staged / f"part{p}").rename(landing / f"part{p}")
-    sessions.limit(40).coalesce(1).write.parquet(str(landing / "repeat"))
-    streams.start_user_table(streams.user_activity(streams.read_session_stream(spark, f"{landing}/*")), log, ckpt).awaitTermination()
-    got = streams.current_rows(spark, log)
-    want = (
-        sessions.dropDuplicates(["session_id"])
-        .groupBy("user_id")
-        .agg(
+@pytest.mark.parametrize("by_stream", [True, False])
+def test_upsert_with_a_new_checkpoint_goes_on_with_the_table(spark, sf0001, tmp_path, by_stream):
+    sessions = read_table(spark, sf0001, "sessions")
+    unique = sessions.dropDuplicates(["session_id"]).select(*SESSION_COLUMNS)
+    target, landing = str(tmp_path / "table"), str(tmp_path / "landing")
+    older = unique.where(F.abs(F.hash("session_id")) % 2 == 0)
+    if by_stream:
+        streams.merge_sessions(older, target)
+    else:  # a plain folder, as a batch job leaves it
+        older.write.parquet(target)
+    sessions.write.parquet(landing)
+    streams.start_sessions_upsert(spark, landing, target, str(tmp_path / "checkpoint")).awaitTermination()
+    assert _same(streams.read_sessions_table(spark, target), unique, "session_id")
+
+
+def test_merge_reads_only_the_days_of_a_batch(spark, sf0001, tmp_path, monkeypatch):
+    target = str(tmp_path / "table")
+    sessions = read_table(spark, sf0001, "sessions")
+    streams.merge_sessions(sessions, target)
+    held = spark.read.parquet(target)
+    day = held.select(streams.DAY).first()[0]
+    # Without the partitions of other days the merge still knows every session of this day.
+    seen = held.where(F.col(streams.DAY) == day)
+    monkeypatch.setattr(streams, "_held_sessions", lambda *_: seen)
+    streams.merge_sessions(sessions.where(F.to_date("session_start") == day), target)
+    assert spark.read.parquet(target).count() == sessions.select("session_id").distinct().count()
+
+
+@pytest.mark.parametrize("measure", [streams.user_activity, streams.recent_activity])
+def test_user_streams_restart_and_match_batch(spark, sf0001, tmp_path, measure):
+    sessions = read_table(spark, sf0001, "sessions")
+    table, log, ckpt = (str(tmp_path / name) for name in ("table", "log", "ckpt"))
+    for part in (0, 1):  # the second part repeats rows of the first
+        streams.merge_sessions(sessions.where(F.abs(F.hash("session_id")) % 3 <= part), table)
+        streams.start_user_table(measure(streams.read_session_stream(spark, table)), log, ckpt).awaitTermination()
+    streams.merge_sessions(sessions, table)
+    streams.start_user_table(measure(streams.read_session_stream(spark, table)), log, ckpt).awaitTermination()
+    unique = sessions.dropDuplicates(["session_id"])
+    if measure is streams.user_activity:
+        want = unique.groupBy("user_id").agg(
             F.count(F.lit(1)).alias("sessions"),
             F.count("trip_id").alias("trips"),
             F.sum("page_clicks").alias("total_clicks"),
             F.max("session_end").alias("latest_session_end"),
         )
-    )
-    assert _same(got, want, "user_id")
+    else:
+        recent = unique.where("session_start >= timestamp_ntz '2023-01-04 00:00:00'").groupBy("user_id").agg(F.count(F.lit(1)).alias("recent_sessions"))
+        want = recent.withColumn("active", F.col("recent_sessions") > 7)
+    assert _same(streams.current_rows(spark, log), want, "user_id")
 
 
 def test_ingest_is_idempotent_and_quarantines_unknown_users(spark, sf0001, tmp_path):
