@@ -58,6 +58,13 @@ def test_equals_all_pairs(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {a for a, (c, _) in want.items() if a == c}
 
 
+def test_repeated_rows_are_one_document(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words), "x"), (2, " ".join(words[:-1]), "x")]
+    got = near_duplicates(spark.createDataFrame([*rows, rows[0], rows[1]], SCHEMA)).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in got) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (2, 1, 1)]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
