@@ -1,9 +1,11 @@
 """Personal data in texts, and the words around it that give it away.
 
 Protected entities are e-mail addresses, IP addresses, card numbers and phone numbers, found by their form.
-A term next to an entity may reveal it even when the entity itself is hidden. How strongly it does so is
+Any other word of a text may reveal its entities even when they are hidden. How strongly it does so is
 estimated from the whole corpus: the pointwise mutual information of term and entity, as a share of the
-information that the entity carries. Terms above a threshold are hidden like the entities.
+information that the entity carries. Most entities stand in one text only, which tells nothing about them, so
+terms are also held against each kind of entity. Terms above a threshold are hidden wherever they stand in the
+texts that hold the entity.
 
 Only built-in functions are used. Texts are reduced to their findings before anything is shuffled, and equal
 texts are looked at once, with their number as weight.
@@ -30,8 +32,10 @@ NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 TERM = "term"
 KINDS = (*FORMS, TERM)
 
-_LEFT = r"(?<![\p{L}\p{N}])(\p{L}{3,40})([^\p{L}\p{N}]{0,3})$"
-_RIGHT = r"^([^\p{L}\p{N}]{0,3})(\p{L}{3,40})(?![\p{L}\p{N}])"
+#: Letters, their marks and digits make words; every word of a text may be a term.
+_WORD, _BETWEEN = r"[\p{L}\p{M}\p{N}]++", r"[^\p{L}\p{M}\p{N}]++"
+#: Terms in more than this share of all rows are few enough to be sent to every task.
+_COMMON = 0.01
 
 
 def _luhn(digits: Column) -> Column:
@@ -50,7 +54,7 @@ def _valid(kind: Column, match: Column) -> Column:
 
 
 def _candidates(text: Column, kind: str) -> Column:
-    """All strings of a form, each with the length of the text since the one before and with its surroundings."""
+    """All strings of a form, each with the length of the text since the one before."""
     form = FORMS[kind]
 
     def with_gaps(matches: Column) -> Column:
@@ -61,8 +65,6 @@ def _candidates(text: Column, kind: str) -> Column:
                 i.alias("i"),
                 F.length(F.get(pieces, i)).cast("long").alias("gap"),
                 match.alias("match"),
-                F.substring(F.get(pieces, i), -64, 64).alias("left"),
-                F.substring(F.get(pieces, i + 1), 1, 64).alias("right"),
             ),
         )
         return F.when(F.size(matches) > 0, bind(F.split(text, form, -1), row))
@@ -71,47 +73,87 @@ def _candidates(text: Column, kind: str) -> Column:
     return F.when(F.contains(text, F.lit(NEEDS[kind])), found) if kind in NEEDS else found
 
 
-def find_entities(docs: DataFrame) -> DataFrame:
-    """Entities of the distinct texts of ``docs`` (``text_key``, ``text``) by character offsets.
+def texts_with_entities(docs: DataFrame) -> DataFrame:
+    """The distinct texts of ``docs`` (``text_key``, ``text``) that hold entities.
 
-    Returns ``text_key``, ``copies`` (rows with this text), ``kind``, ``start``, ``end`` (exclusive), ``match``,
-    and the text to the ``left`` and ``right``.
+    Returns ``text_key``, ``text``, ``copies`` (rows with this text) and ``found``, all strings of a form.
     """
-    none = F.array().cast("array<struct<kind: string, i: int, gap: bigint, match: string, left: string, right: string>>")
-    found = F.concat(*(F.coalesce(_candidates(F.col("text"), kind), none) for kind in FORMS))
-    texts = docs.select("text_key", found.alias("found")).filter(F.size("found") > 0)
-    texts = texts.groupBy("text_key").agg(F.count("*").alias("copies"), F.any_value("found").alias("found"))
-    rows = texts.select("text_key", "copies", F.inline("found"))
-    before = Window.partitionBy("text_key", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.col("gap") + F.length("match")).over(before)
-    rows = rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("match"))
-    return rows.filter(_valid(F.col("kind"), F.col("match"))).select("text_key", "copies", "kind", "start", "end", "match", "left", "right")
-
-
-def revealing_terms(entities: DataFrame, docs: DataFrame, threshold: float, min_texts: int) -> DataFrame:
-    """The terms next to entities that reveal them: ``text_key``, ``start`` and ``end``.
-
-    The disclosure of entity e by term t is PMI(t; e) / I(e) = log(P(e | t) / P(e)) / -log P(e), where P(e | t)
-    is the share of all places of t in the corpus that lie next to e, and P(e) the share of rows that hold e.
-    Pairs seen in fewer than ``min_texts`` different texts tell nothing and are left out.
+    none = F.array().cast("array<struct<kind: string, i: int, gap: bigint, match: string>>")
+    every = F.concat(*(F.coalesce(_candidates(F.col("text"), kind), none) for kind in FORMS))
+    found = bind(every, lambda x: F.when(F.exists(x, lambda one: _valid(one["kind"], one["match"])), x))
+    texts = docs.select("text_key", "text", found.alias("found")).filter("found is not null")
+    return texts.groupBy("text_key").agg(F.any_value("text").alias("text"), F.count("*").alias("copies"), F.any_value("found").alias("found"))
+
+
+def _with_ends(rows: DataFrame, match: str, *keys: str) -> DataFrame:
+    """Adds ``start`` and ``end`` of each match from the gaps between them, which ``i`` puts in order."""
+    before = Window.partitionBy(*keys).orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("end", F.sum(F.col("gap") + F.length(match)).over(before))
+    return rows.withColumn("start", F.col("end") - F.length(match))
+
+
+def find_entities(texts: DataFrame) -> DataFrame:
+    """Entities of ``texts_with_entities``: ``text_key``, ``copies``, ``kind``, ``start``, ``end`` (exclusive), ``match``."""
+    rows = _with_ends(texts.select("text_key", "copies", F.inline("found")), "match", "text_key", "kind")
+    return rows.filter(_valid(F.col("kind"), F.col("match"))).select("text_key", "copies", "kind", "start", "end", "match")
+
+
+def _terms(text: str) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_remove(F.array_distinct(F.transform(F.split(text, _BETWEEN), F.lower)), "")
+
+
+def _subjects(entities: DataFrame, min_texts: int) -> DataFrame:
+    """What terms may reveal, by text: an array of ``subject`` and ``holders``, the rows that hold it.
+
+    Subjects are entities and kinds of entities. Those that stand in the same texts have the same statistics and are
+    one subject, so a long list of addresses costs no more than one of them.
     """
-    entity = F.xxhash64("kind", F.lower("match"))
-    side = lambda start, term: F.struct(start.alias("start"), (start + F.length(term)).alias("end"), F.lower(term).alias("term"))
-    left, gap = (F.regexp_extract("left", _LEFT, k) for k in (1, 2))
-    skip, right = (F.regexp_extract("right", _RIGHT, k) for k in (1, 2))
-    sides = F.array(side(F.col("start") - F.length(gap) - F.length(left), left), side(F.col("end") + F.length(skip), right))
-    near = entities.select("text_key", "copies", entity.alias("entity"), F.explode(sides).alias("at")).select("text_key", "copies", "entity", "at.*").filter("term != ''")
-    near = materialize(near, "terms-near-entities")
-
-    by_text = near.groupBy("entity", "term", "text_key").agg(F.sum("copies").alias("together"))
-    pairs = by_text.groupBy("entity", "term").agg(F.sum("together").alias("together"), F.count("*").alias("texts")).filter(F.col("texts") >= min_texts)
-    mentions = entities.select("text_key", "copies", entity.alias("entity")).distinct().groupBy("entity").agg(F.sum("copies").alias("holders"))
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term")).groupBy("term").agg(F.count("*").alias("places"))
-    n_docs = docs.agg(F.count("*").alias("n")).scalar()
+
+    def counted(entity: Column, hint) -> DataFrame:
+        own = entities.select("text_key", "copies", entity.alias("entity")).distinct()
+        same = own.groupBy("entity").agg(F.bit_xor(F.xxhash64("text_key")).alias("subject"), F.sum("copies").alias("holders"), F.count("*").alias("texts"))
+        return own.join(hint(same.filter(F.col("texts") >= min_texts)), "entity").select("text_key", "subject", "holders")
+
+    each = counted(F.xxhash64("kind", F.lower("match")), lambda x: x).unionByName(counted(F.col("kind"), F.broadcast))
+    return each.groupBy("text_key").agg(F.collect_set(F.struct("subject", "holders")).alias("subjects"))
+
+
+def revealing_terms(texts: DataFrame, entities: DataFrame, docs: DataFrame, threshold: float, min_texts: int) -> DataFrame:
+    """The terms that reveal an entity of their text, or that there is one of its kind: ``text_key`` and ``term``.
+
+    The disclosure of e by term t is PMI(t; e) / I(e) = log(P(e | t) / P(e)) / -log P(e), where P(e | t) is the
+    share of the rows with t that hold e, and P(e) the share of all rows that hold e. Pairs seen in fewer than
+    ``min_texts`` different texts tell nothing and are left out.
+    """
+    n_docs = docs.count()
+    words = materialize(docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").agg(F.count("*").alias("places")), "term-counts")
+    common = F.broadcast(words.filter(F.col("places") > _COMMON * n_docs))
+    # P(e | t) is at most holders / places, so a common term cannot reveal a rare entity.
+    may_reveal = lambda s: F.col("places").isNull() | (F.col("places") / n_docs <= F.pow(s["holders"] / n_docs, F.lit(threshold)))
+    near = texts.join(_subjects(entities, min_texts), "text_key").select("text_key", "copies", "subjects", F.explode(_terms("text")).alias("term"))
+    near = near.join(common, "term", "left").select("text_key", "copies", "term", F.inline(F.filter("subjects", may_reveal)))
+    near = materialize(near, "terms-by-text")
+
+    pairs = near.groupBy("subject", "holders", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts")).filter(F.col("texts") >= min_texts)
     information = -F.log(F.col("holders") / n_docs)
-    disclosure = 1 + F.log(F.least(F.lit(1.0), F.col("together") / F.col("places"))) / information
-    revealing = pairs.join(mentions, "entity").join(words, "term").filter((information > 0) & (disclosure >= threshold)).select("entity", "term")
-    return materialize(near.join(revealing, ["entity", "term"], "left_semi").select("text_key", "start", "end"), "revealing-terms")
+    disclosure = 1 + F.log(F.col("together") / F.col("places")) / information
+    revealing = pairs.join(words, "term").filter((information > 0) & (disclosure >= threshold)).select("subject", "term")
+    return near.join(revealing, ["subject", "term"], "left_semi").select("text_key", "term").distinct()
+
+
+def find_terms(texts: DataFrame, terms: DataFrame, entities: DataFrame) -> DataFrame:
+    """All places of the ``terms`` of each text outside its entities: ``text_key``, ``start`` and ``end``."""
+    row = lambda gaps: F.transform(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)), lambda word, i: F.struct(i.alias("i"), F.length(F.get(gaps, i)).cast("long").alias("gap"), word.alias("word")))
+    words = texts.join(terms.select("text_key").distinct(), "text_key", "left_semi").select("text_key", F.inline(bind(F.split("text", _WORD, -1), row)))
+    places = _with_ends(words, "word", "text_key").withColumn("term", F.lower("word")).join(terms, ["text_key", "term"], "left_semi")
+    every = places.select("text_key", "start", "end", F.lit(True).alias("is_term")).unionByName(entities.select("text_key", "start", "end", F.lit(False).alias("is_term")))
+    # Both windows look back, the second in reverse order: looking ahead takes quadratic time.
+    so_far = lambda order: Window.partitionBy("text_key").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    entity = lambda column: F.when(~F.col("is_term"), F.col(column))
+    last, following = F.max(entity("end")).over(so_far(F.asc("start"))), F.min(entity("start")).over(so_far(F.desc("start")))
+    free = every.withColumns({"last": last, "following": following}).filter("is_term and start >= coalesce(last, 0) and end <= coalesce(following, end)")
+    return free.select("text_key", "start", "end")
 
 
 def _hidden(text: Column, spans: Column) -> Column:
@@ -131,12 +173,14 @@ def sanitise(docs: DataFrame, threshold: float = 0.9, min_texts: int = 2) -> Dat
 
     Adds ``spans``, an array of ``start``, ``rank`` (place in ``KINDS``), ``kind`` and ``end`` in order, with offsets
     in characters, and ``sanitised``, the text with a label in place of each span. Spans of kind ``term`` are
-    words next to an entity that carry at least ``threshold`` of the information about it; all other kinds
-    are found by form alone. A missing text has no spans and stays missing. New columns replace those of their names.
+    words that carry at least ``threshold`` of the information about an entity of their text, or about there being
+    one of its kind, as seen in ``min_texts`` different texts; all other kinds are found by form alone. A missing text has no spans and stays missing. New columns replace those of their names.
     """
     docs = docs.drop("spans", "sanitised", "text_key").withColumn("text_key", F.md5(F.coalesce("text", F.lit("")).cast("binary")))
-    entities = materialize(find_entities(docs), "entities")
-    terms = revealing_terms(entities, docs, threshold, min_texts).withColumn("kind", F.lit(TERM))
+    texts = materialize(texts_with_entities(docs), "texts-with-entities")
+    entities = materialize(find_entities(texts), "entities")
+    terms = materialize(revealing_terms(texts, entities, docs, threshold, min_texts), "revealing-terms")
+    terms = find_terms(texts, terms, entities).withColumn("kind", F.lit(TERM))
     every = entities.select("text_key", "start", "end", "kind").unionByName(terms).distinct()
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
     spans = every.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", rank.alias("rank"), "kind", "end"))).alias("spans"))

@@ -58,5 +58,16 @@ def test_terms_that_always_stand_next_to_an_entity_are_hidden(spark):
     assert found[12].sanitised == rows[7][1]
 
 
+def test_terms_are_hidden_at_all_their_places(spark):
+    """Names and numbers are made up. Zarquon stands far from one number, Quibble with another number in each text."""
+    rows = [(i, f"Zarquon asks, as number {i} of many people do. Call +1 555 010 4477, says ZARQUON", None, None) for i in range(3)]
+    rows += [(10 + i, f"Quibble: many people say number {i} is a{i}@b.example today", None, None) for i in range(3)]
+    rows += [(20 + i, f"as many people do, call and say today what number {i} asks and says of b, a{i} is an example", None, None) for i in range(400)]
+    found = {r.doc_id: r for r in sanitise(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[2].sanitised == "[term] asks, as number 2 of many people do. Call [phone], says [term]"
+    assert found[11].sanitised == "[term]: many people say number 1 is [email] today"
+    assert found[25].sanitised == rows[11][1]
+
+
 def test_no_rows(spark):
     assert sanitise(spark.createDataFrame([], SCHEMA)).collect() == []
