@@ -10,11 +10,12 @@ values of the benchmark stand for equal values of the document, and different on
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.config import materialize
@@ -44,62 +45,83 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(RollingHash(text, FOLDED)(ends - [len(u) for u in UNITS], ends))
 
 
-def templates(block: Block) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of a block, their hashes with placeholders for slots, and which words are slots."""
+@dataclass
+class Template:
+    """The parts of a block's template: a word, a number with its separators or a name of several words.
+
+    ``hashes`` has placeholders for slots and ``values`` what stands there; ``word`` is each part's first word, with
+    the number of all words at the end, and ``first`` counts parts before each document.
+    """
+
+    hashes: np.ndarray
+    values: np.ndarray
+    slot: np.ndarray
+    word: np.ndarray
+    first: np.ndarray
+
+
+def templates(block: Block) -> tuple[Words, Template]:
+    """The words of a block and its template."""
     found = words(block, between=_BETWEEN)
     if not len(found.starts):
-        return found, found.hashes, np.zeros(0, bool)
+        return found, Template(found.hashes, found.hashes, np.zeros(0, bool), np.zeros(1, np.int64), found.first)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[block.data])])
     number = digits[found.ends] > digits[found.starts]
     second = np.minimum(found.starts + 1, len(block.data) - 1)
     name = _UPPER[block.data[found.starts]] & (found.ends - found.starts > 1) & ~_UPPER[block.data[second]] & ~number
-    unit = np.isin(found.hashes, _unit_hashes())
-    unit[1:] &= number[:-1] & (found.doc[1:] == found.doc[:-1])
+    # Words that go on with the number or name before them.
+    before = block.data[found.starts[1:] - 1]
+    near = (found.starts[1:] - found.ends[:-1] == 1) & (found.doc[1:] == found.doc[:-1])
+    inside = np.isin(before, (44, 46)) & _DIGIT[block.data[found.starts[1:]]] & _DIGIT[block.data[found.ends[:-1] - 1]]
+    goes_on = near & (inside | ((before == 32) & name[1:] & name[:-1]))
+    word = np.flatnonzero(np.concatenate([[True], ~goes_on]))
+    stop = np.append(word[1:], len(found.starts))
+    values = RollingHash(block.data, FOLDED)(found.starts[word], found.ends[stop - 1])
+    number, name, doc = number[word], name[word], found.doc[word]
+    unit = np.isin(values, _unit_hashes())
+    unit[1:] &= number[:-1] & (doc[1:] == doc[:-1])
     unit[0] = False
-    hashes = np.select([number, name, unit], [NUMBER, NAME, UNIT], found.hashes)
-    return found, hashes, number | name | unit
+    hashes = np.select([number, name, unit], [NUMBER, NAME, UNIT], values)
+    return found, Template(hashes, values, number | name | unit, np.append(word, len(found.starts)), np.searchsorted(word, found.first))
+
+
+_FOUND = "window long, size long, first_word long, n_words long, literal boolean, slots array<long>"
 
 
-def _windows(block: Block, sizes: list[int], min_literals: float):
-    """Hash, first word, document, number of words and literal flag of every run of words.
+def _rows(docs: DataFrame, key: str, sizes: list[int], passes=None) -> DataFrame:
+    """One row per run of words, or of parts of the template, of each text.
 
-    Templates with too few literal words are left out: they would fit any table of numbers.
+    ``passes`` is a broadcast bit filter on the hashes. Without one, texts are benchmark items: runs shorter than the
+    longest size must be whole items. Templates without any literal word are left out: they fit all tables of numbers.
     """
-    found, template, slot = templates(block)
-    counts = np.diff(found.first)
-    slots = np.concatenate([[0], np.cumsum(slot)])
-    out = []
-    for size in sizes:
-        for literal, hashes in ((True, found.hashes), (False, template)):
-            value, first = windows(hashes, found.first, size)
-            doc = np.repeat(np.arange(block.n), np.diff(first))
-            at = np.arange(len(value)) - first[doc] + found.first[doc]
-            fits = counts[doc] >= size
-            if not literal:
-                some = slots[np.minimum(at + size, len(slot))] - slots[at]
-                fits &= (some > 0) & (size - some >= min_literals * size)
-            kind = np.uint64(2 * size + literal)
-            out.append((mix(value[fits] + kind), at[fits], doc[fits], np.full(fits.sum(), size), np.full(fits.sum(), literal)))
-    return found, slot, *(np.concatenate(x) for x in zip(*out, strict=True))
-
-
-_FOUND = "window long, first_word long, n_words long, literal boolean, slots array<long>"
-
-
-def _rows(docs: DataFrame, key: str, sizes: list[int], min_literals: float, passes=None) -> DataFrame:
-    """One row per run of words of each text; ``passes`` is a broadcast bit filter on the hashes."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            found, slot, value, at, doc, size, literal = _windows(block, sizes, min_literals)
-            if passes is not None:
-                low = (value & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-                hit = (passes.value[low >> 3] >> (low & 7)) & 1 == 1
-                value, at, doc, size, literal = (x[hit] for x in (value, at, doc, size, literal))
-            values = [[] if c else found.hashes[a : a + n][slot[a : a + n]].view(np.int64).tolist() for a, n, c in zip(at, size, literal, strict=True)]
+            found, template = templates(block)
+            slots = np.concatenate([[0], np.cumsum(template.slot)])
+            out = []
+            for size in sizes:
+                for literal, hashes, start in ((True, found.hashes, found.first), (False, template.hashes, template.first)):
+                    value, first = windows(hashes, start, size)
+                    doc = np.repeat(np.arange(block.n), np.diff(first))
+                    at = np.arange(len(value)) - first[doc] + start[doc]
+                    counts = np.diff(start)[doc]
+                    fits = counts == size if passes is None and size < max(sizes) else counts >= size
+                    value = mix(value + np.uint64(2 * size + literal))
+                    if not literal:
+                        some = slots[np.minimum(at + size, len(slots) - 1)] - slots[at]
+                        fits &= (some > 0) & (some < size)
+                    if passes is not None:
+                        low = (value & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+                        fits &= (passes.value[low >> 3] >> (low & 7)) & 1 == 1
+                    value, at, doc = value[fits], at[fits], doc[fits]
+                    word, end = (at, at + size) if literal else (template.word[at], template.word[at + size])
+                    out.append((value, np.full(len(at), size), word - found.first[doc], end - word, np.full(len(at), literal), at, doc))
+            *columns, at, doc = (np.concatenate(x) for x in zip(*out, strict=True))
+            values = [[] if c else template.values[a : a + n][template.slot[a : a + n]].view(np.int64).tolist() for a, n, c in zip(at, columns[1], columns[4], strict=True)]
+            columns[0] = columns[0].view(np.int64)
             ids = block.rows.column(key).cast(pa.int64()).take(pa.array(doc))
-            columns = [ids, *(pa.array(x) for x in (value.view(np.int64), at - found.first[doc], size, literal)), pa.array(values, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, [key, "window", "first_word", "n_words", "literal", "slots"])
+            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns), pa.array(values, pa.list_(pa.int64()))], [key, "window", "size", "first_word", "n_words", "literal", "slots"])
 
     return docs.select(key, "text").mapInArrow(run, f"{key} long, {_FOUND}")
 
@@ -127,33 +149,35 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     of such runs; ``first_word`` and ``end_word``, the stretch of the document's words that they
     cover; and ``literal``, whether one agrees word by word. Items of fewer words must occur whole. A run
     that several items share belongs to the smallest ``item_id``. Runs agree either in their literal
-    words (A-Z like a-z) or in a template with at least ``min_literals`` literal words and consistent
-    slots. Missing texts, empty texts and empty tables have no passages.
+    words (A-Z like a-z) or in a template with consistent slots. In a template, at least a share of ``min_literals``
+    must agree, be it literal words or equal values in slots; with fewer, but two or more, all runs of the item's
+    template must be found. A number with its separators and a name of several words count as one word there. Missing texts, empty texts and empty tables have no passages.
     """
     spark = docs.sparkSession
-    # Whole short items: the distinct numbers of words below the window are at most window - 1.
-    n_words = F.size(F.array_remove(F.split(F.regexp_replace("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "), " "), ""))
-    short = benchmark.filter("text is not null").select(n_words.alias("n")).filter((F.col("n") > 0) & (F.col("n") < window)).distinct()
-    lengths = benchmark.select("item_id", "text", F.coalesce(n_words, F.lit(0)).alias("n"))
-    sizes = sorted({window, *(row.n for row in short.collect())})
-    runs = _rows(lengths, "item_id", sizes, min_literals).join(lengths.select("item_id", "n").distinct(), "item_id")
-    runs = runs.filter(F.col("n_words") == F.least("n", F.lit(window)))
-    runs = materialize(runs.groupBy("window", F.col("slots").alias("item_slots")).agg(F.min("item_id").alias("item_id")), "benchmark-windows")
+    items = _rows(benchmark, "item_id", list(range(1, window + 1)))
+    items = materialize(items.groupBy("item_id", "window", "size", "literal", F.col("slots").alias("item_slots")).count(), "benchmark-runs")
+    whole = items.filter("not literal").groupBy("item_id").agg(F.count_distinct("window").alias("item_windows"))
+    runs = materialize(items.groupBy("window", "size", "item_slots").agg(F.min("item_id").alias("item_id")), "benchmark-windows")
+    sizes = sorted(row[0] for row in runs.select("size").distinct().collect())
 
     passes = spark.sparkContext.broadcast(_bit_filter(runs))
-    pairs = _rows(docs, "doc_id", sizes, min_literals, passes).join(runs, "window")
-    together = F.size(F.array_distinct(F.arrays_zip("slots", "item_slots")))
+    pairs = _rows(docs, "doc_id", sizes or [window], passes).join(runs.drop("size"), "window")
+    both = F.arrays_zip("slots", "item_slots")
+    together = F.size(F.array_distinct(both))
     consistent = (F.size(F.array_distinct("slots")) == together) & (F.size(F.array_distinct("item_slots")) == together)
-    return (
-        pairs.filter(consistent)
-        .groupBy("doc_id", "item_id")
-        .agg(
-            F.count_distinct("first_word").alias("n_windows"),
-            F.min("first_word").alias("first_word"),
-            F.max(F.col("first_word") + F.col("n_words")).alias("end_word"),
-            F.max("literal").alias("literal"),
-        )
-    )
+    agree = F.col("size") - F.size(F.filter(both, lambda x: x["slots"] != x["item_slots"]))
+    pairs = pairs.filter(consistent & (agree >= 2) | F.col("literal")).withColumn("strong", F.col("literal") | (agree >= min_literals * F.col("size")))
+
+    def passage(of: Column) -> list[Column]:
+        value = lambda column: F.when(of, column)
+        return [F.count_distinct(value(F.col("first_word"))), F.min(value(F.col("first_word"))), F.max(value(F.col("first_word") + F.col("n_words")))]
+
+    names = ["n_windows", "first_word", "end_word"]
+    every = [x.alias(f"all_{name}") for x, name in zip(passage(F.lit(True)), names, strict=True)]
+    strong = [x.alias(name) for x, name in zip(passage(F.col("strong")), names, strict=True)]
+    found = pairs.groupBy("doc_id", "item_id").agg(*strong, *every, F.max("literal").alias("literal"), F.max("strong").alias("strong"), F.count_distinct(F.when(~F.col("literal"), F.col("window"))).alias("windows"))
+    found = found.join(whole, "item_id", "left").filter("strong or windows = item_windows")
+    return found.select("doc_id", "item_id", *(F.when(F.col("strong"), F.col(name)).otherwise(F.col(f"all_{name}")).alias(name) for name in names), "literal")
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
