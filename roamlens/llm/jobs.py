@@ -1,7 +1,7 @@
 """One entry point per text operator: each takes (spark, source folder) and returns a DataFrame.
 
-The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``pages`` (page_id, url) and
-``benchmark`` (item_id, text) as parquet; other columns are ignored.
+The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``pages`` (page_id, url),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label) as parquet; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlens.llm import contamination, entropy, lines, packing, passages, privacy, quality, rules, similar, urls
+from roamlens.llm import centroids, contamination, copies, entropy, lines, negatives, packing, passages, privacy, quality, rules, similar, urls
 
 #: Documents that score below this are of low quality.
 GOOD_FROM = 0.3
@@ -99,3 +99,25 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in privacy.FORMS]
     digest = F.sha2(listed(F.filter("spans", lambda s: s["kind"] != privacy.TERM)).cast("binary"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def equal_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with the newest one of equal text, the size of their group, and whether it stays."""
+    return copies.find_copies(read(spark, source, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Every vector's cluster and squared distance after three rounds over 16 centroids, with a digest of its centroid."""
+    found = centroids.cluster_vectors(read(spark, source, "embeddings"), k=16, rounds=3)
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def hard_negatives(spark: SparkSession, source: str) -> DataFrame:
+    """For every 50th vector and its five best positives, three almost as similar vectors of other labels.
+
+    Every seventh vector takes the next label first, so that labels don't follow from the vectors alone.
+    """
+    vectors = read(spark, source, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from roamlens.llm import jobs
+from tests.llm.test_centroids import brute_force as clusters
+from tests.llm.test_negatives import brute_force as negatives
 from tests.llm.test_privacy import expected as personal_spans
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -69,3 +71,27 @@ def test_judged_urls(spark, source):
     found = jobs.judged_urls(spark, source).collect()
     assert ordered((r.page_id, r.host, r.path, r.rule, r.verdict if r.rule else None) for r in found) == ordered(want)
     assert {r.verdict for r in found} <= {"allow", "block"}
+
+
+def test_equal_documents(spark, source):
+    groups = {}
+    for doc_id, text in rows(source, "documents", "doc_id", "text"):
+        groups.setdefault(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""), []).append(doc_id)
+    want = [(i, max(ids), len(ids), hashlib.sha256(text.encode()).hexdigest()) for text, ids in groups.items() for i in ids]
+    found = jobs.equal_documents(spark, source).collect()
+    assert ordered((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in found) == ordered(want)
+    assert sum(r.kept for r in found) == len(groups)
+    assert all(r.doc_id == r.keep_id for r in found if r.kept)
+
+
+def test_clustered_vectors(spark, source):
+    complete = [(i, v, None) for i, v in rows(source, "embeddings", "vec_id", "embedding")]
+    found = {r.vec_id: tuple(r)[1:] for r in jobs.clustered_vectors(spark, source).collect()}
+    want = clusters(complete, k=16, rounds=3, scale=64, length=64)
+    digest = lambda centroid: hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest()
+    assert found == {i: (*values, digest(centroid)) for i, (*values, centroid) in want.items()}
+
+
+def test_hard_negatives(spark, source):
+    relabelled = [(i, label if label is None or i % 7 else (label + 1) % 10, v, None) for i, label, v in rows(source, "embeddings", "vec_id", "label", "embedding")]
+    assert sorted(map(tuple, jobs.hard_negatives(spark, source).collect())) == negatives(relabelled, every=50)
