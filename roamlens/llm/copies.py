@@ -2,7 +2,8 @@
 
 Texts are equal when they agree after lower-casing A-Z. All texts are range-partitioned at sampled
 splitters and sorted, so that equal texts lie next to each other; an aggregate over the sorted rows
-compares neighbours in full and gathers the ids of equal ones. Texts move once.
+compares neighbours in full and gathers the ids of equal ones. Texts move once. They are ordered by their
+first characters, then by a hash and then in full, which keeps the splitters that Spark samples small.
 
 A text with very many copies would fill one range. Such texts are known by a count of short hashes
 beforehand, and their copies are sorted as several runs, whose results are merged afterwards.
@@ -23,6 +24,8 @@ from roamlens.config import materialize
 #: A text is spread over runs if more than one in ``MOST_SPREAD`` rows, and more than ``RUN_ROWS``, hold it.
 #: At most ``MOST_SPREAD`` texts can do so, however large the table is.
 MOST_SPREAD, RUN_ROWS = 50_000, 1_000
+#: Characters of a text in a splitter.
+SPLITTER_CHARS = 16
 
 
 def lower_ascii(text: Column) -> Column:
@@ -49,10 +52,12 @@ def find_copies(docs: DataFrame, run_rows: int = RUN_ROWS) -> DataFrame:
     runs = F.broadcast(_spread_texts(docs, run_rows))  # at most MOST_SPREAD rows
     digest = F.xxhash64(F.lower(F.coalesce("text", F.lit(""))))
     rows = docs.withColumn("digest", digest).join(runs, "digest", "left").select(
-        "doc_id", lower_ascii(F.col("text")).alias("content"), F.coalesce(F.pmod(F.xxhash64("doc_id"), "runs"), F.lit(-1)).alias("run")
+        "doc_id", "digest", lower_ascii(F.col("text")).alias("content"), F.coalesce(F.pmod(F.xxhash64("doc_id"), "runs"), F.lit(-1)).alias("run")
     )
-    sorted_rows = rows.repartitionByRange("content", "run").sortWithinPartitions("content", "run")
-    equal = sorted_rows.groupBy("content", "run").agg(F.sort_array(F.collect_list(F.struct("doc_id")), asc=False).alias("ids"))
+    rows = rows.withColumn("start", F.substring("content", 1, SPLITTER_CHARS))
+    ranges = ["start", "digest", "run"]
+    sorted_rows = rows.repartitionByRange(*ranges).sortWithinPartitions(*ranges, "content")
+    equal = sorted_rows.groupBy(*ranges, "content").agg(F.sort_array(F.collect_list(F.struct("doc_id")), asc=False).alias("ids"))
     groups = materialize(equal.select(F.sha2(F.col("content").cast("binary"), 256).alias("text_sha256"), "run", "ids"), "equal-texts")
 
     size, newest = F.size("ids").cast("long"), F.col("ids")[0]["doc_id"]
