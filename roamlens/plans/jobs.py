@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from roamlens.config import AS_OF, CLUSTER_FEATURES, SCALED_FEATURES, TABLES, fresh_output_dir, materialize
 from roamlens.functions.columns import AGE_BANDS, OLDEST_BAND, age_group, age_years, global_values
-from roamlens.operators import clustering, correlation, profiling, reports, scaling
+from roamlens.operators import clustering, correlation, funnel, profiling, reports, scaling, trips
 from roamlens.operators import sessions as ops
 from roamlens.operators import user_metrics as m
-from roamlens.plans import extract, features, ingest, segmentation
+from roamlens.plans import churn, demand, extract, features, ingest, segmentation
 from roamlens.sources import sinks, sql_files
 from roamlens.sources import tables as src
 from roamlens.sources.tables import load_tables, read_table, register_views
@@ -233,6 +233,33 @@ def session_extract(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(out).orderBy("user_id", "session_end", "trip_id")
 
 
+# Trips, visits and forecasts ----------------------------------------------------------------
+
+
+def trip_timing(spark: SparkSession, source: str) -> DataFrame:
+    """How recently and how often each active user travels, and how far ahead they book."""
+    t = load_tables(spark, source)
+    cohort = t.users.select("user_id").join(ops.active_cohort(t.sessions), "user_id", "left_semi")
+    return trips.trip_timing(cohort, t.sessions, t.flights, t.hotels)
+
+
+def booking_funnel(spark: SparkSession, source: str) -> DataFrame:
+    """Visits, bookings and users who give up, per step of a search."""
+    return funnel.booking_funnel(read_table(spark, source, "sessions"))
+
+
+def predict_churn(spark: SparkSession, source: str) -> DataFrame:
+    """Probability that a user stays away from May 2023 on; a fifth of the users is held out to check it."""
+    t = load_tables(spark, source)
+    return churn.churn_probabilities(t.users, t.sessions, F.col("user_id") % 5 == 0)
+
+
+def forecast_destination_demand(spark: SparkSession, source: str) -> DataFrame:
+    """Forecast and actual flight bookings per destination in the four weeks from 3 July 2023 on."""
+    t = load_tables(spark, source)
+    return demand.forecast_demand(t.sessions, t.flights)
+
+
 # Profiles -----------------------------------------------------------------------------------
 
 
