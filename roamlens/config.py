@@ -51,11 +51,10 @@ PERK_LABELS = {
     4: "Free Hotel Meal",
 }
 
-# k-means defaults: five segments, ten seeded restarts, seed 42, iterate to convergence.
+# k-means defaults: five segments, ten seeded restarts, seed 42.
 N_SEGMENTS = 5
 RESTARTS = 10
 SEED = 42
-MAX_ITER = 300
 
 TABLES = ("users", "sessions", "flights", "hotels")
 

@@ -1,25 +1,19 @@
-"""k-means segmentation: seeded restarts, deterministic numbering, assignment, elbow.
+"""k-means segmentation: seeded restarts, deterministic numbering, assignment, elbow, silhouette.
 
-By default all restarts (and all k of an elbow sweep) run together in shared distributed Lloyd
-passes (:mod:`roamlens.operators.kmeans`). The MLlib engine fits each restart with MLlib's
-``KMeans`` instead, submitted from a small thread pool so that several run at once. Either way
-only centroids and costs reach the driver.
+All restarts (and all k of an elbow sweep) run together in shared distributed Lloyd passes
+(:mod:`roamlens.operators.kmeans`). Only centroids and costs reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roamlens.config import MAX_ITER, N_SEGMENTS, RESTARTS, SEED
+from roamlens.config import N_SEGMENTS, RESTARTS, SEED
 from roamlens.operators import kmeans
 from roamlens.operators.scaling import moments
 
@@ -31,11 +25,6 @@ CENTROID_SCHEMA = T.StructType(
 )
 
 
-def feature_vectors(df: DataFrame, columns: Sequence[str], key: str = "user_id") -> DataFrame:
-    """``key`` and the columns assembled into one MLlib vector column, ``features``."""
-    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(df.select(key, *columns)).select(key, "features")
-
-
 @dataclass(frozen=True)
 class SegmentFit:
     """The kept restart: centroids numbered in ascending lexicographic order, and its inertia."""
@@ -45,51 +34,16 @@ class SegmentFit:
     seed: int
 
 
-def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int, tol: float):
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode="k-means||", featuresCol="features").fit(vectors)
-    return seed, model.summary.trainingCost, [list(map(float, c)) for c in model.clusterCenters()]
-
-
-def _best_of(vectors: DataFrame, k: int, seeds: Iterable[int], max_iter: int, tol: float, parallelism: int) -> SegmentFit:
-    seeds = list(seeds)
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(seeds)))) as pool:
-        fits = list(pool.map(lambda s: _fit_one(vectors, k, s, max_iter, tol), seeds))
-    seed, cost, centers = min(fits, key=lambda f: (f[1], f[0]))
-    return SegmentFit(sorted(centers), float(cost), seed)
-
-
-def fit_segments(
-    df: DataFrame,
-    columns: Sequence[str],
-    k: int = N_SEGMENTS,
-    restarts: int = RESTARTS,
-    seed: int = SEED,
-    max_iter: int = MAX_ITER,
-    tol: float | None = None,
-    parallelism: int = 10,
-    key: str = "user_id",
-    engine: str = "mllib",
-) -> SegmentFit:
+def fit_segments(df: DataFrame, columns: Sequence[str], k: int = N_SEGMENTS, restarts: int = RESTARTS, seed: int = SEED) -> SegmentFit:
     """Euclidean k-means on ``columns``, keeping the restart with the least inertia.
 
-    Restart ``i`` uses seed ``seed + i``. The default ``mllib`` engine fits each restart with
-    MLlib's ``KMeans`` (k-means|| seeding), several at once; ``engine="batched"`` seeds every
-    restart by greedy k-means++ and runs all of them in the same distributed Lloyd passes
-    (:func:`roamlens.operators.kmeans.fit_many`), which pays off when passes over the rows are
-    expensive. Either way a fit runs until no centroid moves
-    (or ``max_iter``), so a kept centroid is the mean of its members. Clusters are renumbered by
-    ascending centroid, which makes the numbering independent of the restart.
+    The fit continues until no centroid moves, so every centroid is the mean of its members. Clusters are
+    renumbered by ascending centroid, which makes the numbering independent of the restart.
     """
-    seeds = [seed + i for i in range(restarts)]
-    if engine == "batched":
-        models = kmeans.fit_many(df, columns, [(k, s) for s in seeds], max_iter=max_iter, tol=1e-4 if tol is None else tol)
-        best = min(models, key=lambda m: (m.inertia, m.key[1]))
-        return SegmentFit(sorted(best.centroids.tolist()), best.inertia, best.key[1])
-    vectors = feature_vectors(df, columns, key).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _best_of(vectors, k, seeds, max_iter, 0.0 if tol is None else tol, parallelism)
-    finally:
-        vectors.unpersist()
+    models = kmeans.best_fits(df, columns, [k], restarts, seed, finalists=3)
+    if not models:  # there are no rows
+        return SegmentFit([], 0.0, seed)
+    return SegmentFit(sorted(models[0].centroids.tolist()), models[0].inertia, models[0].key[1])
 
 
 def centroid_frame(spark: SparkSession, centroids: Sequence[Sequence[float]]) -> DataFrame:
@@ -155,28 +109,12 @@ def inertia(df: DataFrame, columns: Sequence[str], centroids: Sequence[Sequence[
     return float(df.agg(F.sum(best)).first()[0] or 0.0)
 
 
-def elbow_curve(
-    df: DataFrame,
-    columns: Sequence[str],
-    ks: Iterable[int] = range(1, 15),
-    restarts: int = RESTARTS,
-    seed: int = SEED,
-    max_iter: int = MAX_ITER,
-    tol: float | None = None,
-    parallelism: int = 16,
-    key: str = "user_id",
-    engine: str = "batched",
-) -> DataFrame:
+def elbow_curve(df: DataFrame, columns: Sequence[str], ks: Iterable[int] = range(1, 15), restarts: int = RESTARTS, seed: int = SEED) -> DataFrame:
     """Within-cluster sum of squares of the best of ``restarts`` fits for every k.
 
-    k = 1 needs no fit: its inertia is the row count times the sum of the population variances.
-    With the ``batched`` engine all k and all restarts share the same passes over the rows, and a
-    fit stops by scikit-learn's default rule (summed squared centroid shift at most 1e-4 times the
-    mean feature variance). With ``engine="mllib"`` every fit is a separate MLlib ``KMeans``,
-    stopped at MLlib's default tolerance (1e-4). The curve only guides the choice of k, so fits
-    need not be polished beyond that.
+    k = 1 needs no fit: its inertia is the row count times the sum of the population variances. All other k
+    and restarts share their passes over the rows.
     """
-    spark = df.sparkSession
     ks = list(ks)
     results: dict[int, float] = {}
     if 1 in ks:
@@ -184,20 +122,18 @@ def elbow_curve(
         n = df.count()
         results[1] = float(n * sum((stats[f"{c}__sd"] or 0.0) ** 2 for c in columns))
     rest = [k for k in ks if k > 1]
-    if rest and engine == "batched":
-        models = kmeans.fit_many(df, columns, [(k, seed + i) for k in rest for i in range(restarts)], max_iter=max_iter, tol=1e-4 if tol is None else tol)
-        for k in rest:
-            results[k] = min(m.inertia for m in models if m.key[0] == k)
-    elif rest:
-        tol = 1e-4 if tol is None else tol
-        vectors = feature_vectors(df, columns, key).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            jobs = [(k, seed + i) for k in rest for i in range(restarts)]
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                fits = list(pool.map(lambda job: (job[0],) + _fit_one(vectors, job[0], job[1], max_iter, tol), jobs))
-            for k in rest:
-                results[k] = float(min(f[2] for f in fits if f[0] == k))
-        finally:
-            vectors.unpersist()
-    schema = T.StructType([T.StructField("k", T.IntegerType(), False), T.StructField("inertia", T.DoubleType(), False)])
-    return spark.createDataFrame([(k, results[k]) for k in ks], schema)
+    results |= {m.key[0]: m.inertia for m in kmeans.best_fits(df, columns, rest, restarts, seed)}
+    return df.sparkSession.createDataFrame([(k, results.get(k, 0.0)) for k in ks], "k int, inertia double")
+
+
+def silhouette_by_k(df: DataFrame, columns: Sequence[str], ks: Iterable[int] = range(2, 15), restarts: int = RESTARTS, seed: int = SEED) -> DataFrame:
+    """Per k, the best fit's ``centroids`` and its mean ``silhouette``; ``best`` marks the k with the greatest.
+
+    Numbers of clusters above the number of different rows are left out.
+    """
+    ks = sorted(ks)
+    different = df.select(*columns).distinct().limit(max(ks)).count()
+    models = kmeans.best_fits(df, columns, [k for k in ks if k <= different], restarts, seed)
+    scores = kmeans.silhouettes(df, columns, models)
+    rows = [(m.key[0], m.centroids.tolist(), float(score), score == max(scores) and scores.index(score) == i) for i, (m, score) in enumerate(zip(models, scores, strict=True))]
+    return df.sparkSession.createDataFrame(rows, "k int, centroids array<array<double>>, silhouette double, best boolean")

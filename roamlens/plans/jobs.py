@@ -17,7 +17,7 @@ from roamlens.functions.columns import AGE_BANDS, OLDEST_BAND, age_group, age_ye
 from roamlens.operators import clustering, correlation, funnel, profiling, reports, scaling, trips
 from roamlens.operators import sessions as ops
 from roamlens.operators import user_metrics as m
-from roamlens.plans import churn, demand, extract, features, ingest, segmentation
+from roamlens.plans import changes, churn, demand, extract, features, ingest, segmentation
 from roamlens.sources import sinks, sql_files
 from roamlens.sources import tables as src
 from roamlens.sources.tables import load_tables, read_table, register_views
@@ -347,6 +347,17 @@ def elbow_curve(spark: SparkSession, source: str) -> DataFrame:
     return clustering.elbow_curve(scaled, SCALED_FEATURES)
 
 
+def silhouette_by_k(spark: SparkSession, source: str) -> DataFrame:
+    """Silhouette of the best fit for k = 2..14, and the k where it is greatest."""
+    scaled = materialize(segmentation.standardized_vectors(load_tables(spark, source)), "scaled_vectors")
+    return clustering.silhouette_by_k(scaled, SCALED_FEATURES)
+
+
+def segment_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Each active user's segment, and the one they were in before May 2023."""
+    return changes.changes_since(load_tables(spark, source))
+
+
 def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Pearson correlation of every pair of the seventeen clustering features."""
     return correlation.correlation_matrix(_features(spark, source), CLUSTER_FEATURES)

@@ -17,7 +17,6 @@ from roamlens.config import (
     ACTIVITY_CUTOFF,
     AS_OF,
     CLUSTER_FEATURES,
-    MAX_ITER,
     MIN_RECENT_SESSIONS,
     N_SEGMENTS,
     PERK_LABELS,
@@ -59,7 +58,6 @@ def segment_customers(
     k: int = N_SEGMENTS,
     restarts: int = RESTARTS,
     seed: int = SEED,
-    max_iter: int = MAX_ITER,
     labels: Mapping[int, str] = PERK_LABELS,
     since: str = ACTIVITY_CUTOFF,
     more_than: int = MIN_RECENT_SESSIONS,
@@ -73,7 +71,7 @@ def segment_customers(
     features = user_features(tables, as_of, since, more_than)
     scaled = scaled_features(features)
     scaled = materialize(scaled, "scaled_features")
-    fit = clustering.fit_segments(scaled, SCALED_FEATURES, k=k, restarts=restarts, seed=seed, max_iter=max_iter)
+    fit = clustering.fit_segments(scaled, SCALED_FEATURES, k=k, restarts=restarts, seed=seed)
     segmented = segment_users(scaled, fit.centroids, labels)
     return segmented.select(*FEATURE_COLUMNS, *SCALED_FEATURES, "cluster", "cluster_label"), fit
 

@@ -9,6 +9,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
@@ -129,3 +131,9 @@ def assert_same_rows(actual, expected: pd.DataFrame, rtol: float = 1e-9, atol: f
                     assert math.isclose(a, b, rel_tol=rtol, abs_tol=atol), (name, a, b, g)
             else:
                 assert a == b, (name, a, b, g, w)
+
+
+def mllib_inertia(df, columns, k: int, restarts: int) -> float:
+    """The least inertia of separate k-means fits by MLlib."""
+    vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(df).select("features").cache()
+    return min(KMeans(k=k, seed=seed, maxIter=300, tol=0.0).fit(vectors).summary.trainingCost for seed in range(restarts))

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from roamlens.config import SCALED_FEATURES
+from roamlens.operators import clustering
 from roamlens.plans import jobs
+from tests.conftest import mllib_inertia
 
 
 @pytest.fixture(scope="module")
@@ -92,11 +94,10 @@ def test_merge_keys_are_unique_in_every_table_copy(spark, copy, request):
     assert len(rows) == 3 and all(r["repeated_keys"] == 0 and r["null_keys"] == 0 for r in rows)
 
 
-def test_batched_elbow_is_within_two_percent_of_separate_fits(spark, sf001):
-    from roamlens.operators import clustering
-
-    vectors = jobs.standardize_features(spark, sf001).select("user_id", *SCALED_FEATURES)
-    batched = {r["k"]: r["inertia"] for r in clustering.elbow_curve(vectors, SCALED_FEATURES, ks=[2, 5]).collect()}
-    separate = {r["k"]: r["inertia"] for r in clustering.elbow_curve(vectors, SCALED_FEATURES, ks=[2, 5], engine="mllib").collect()}
-    for k in (2, 5):
-        assert batched[k] <= 1.02 * separate[k], (k, batched[k], separate[k])
+def test_fits_are_within_two_percent_of_separate_ones(spark, sf001):
+    curve = {r["k"]: r["inertia"] for r in jobs.elbow_curve(spark, sf001).collect()}
+    vectors = jobs.standardize_features(spark, sf001)
+    centroids = [r["centroid"] for r in jobs.fit_segments(spark, sf001).collect()]
+    best = {k: mllib_inertia(vectors, SCALED_FEATURES, k, restarts=10) for k in (2, 5, 14)}
+    assert all(curve[k] <= 1.02 * best[k] for k in best), (curve, best)
+    assert clustering.inertia(vectors, SCALED_FEATURES, centroids) <= 1.02 * best[5]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roamlens.functions.columns import age_group, age_years, great_circle_km, label_lookup, ratio
 from roamlens.operators import clustering, correlation, profiling, reports, scaling
 from roamlens.operators.user_metrics import min_max_scaled
+from tests.conftest import mllib_inertia
 
 
 def test_distance_same_point_is_zero_and_null_stays_null(spark):
@@ -162,13 +163,13 @@ def test_one_hot_drops_first_level(spark):
     assert [r["g_b"] for r in out.orderBy("user_id").collect()] == [True, False, False]
 
 
-def test_batched_engine_matches_a_local_optimum(spark):
+def test_fit_is_a_local_optimum_as_good_as_mllib(spark):
     rng = np.random.default_rng(11)
     centres = rng.uniform(-20, 20, size=(4, 5))
     rows = [(c * 100 + i, *map(float, centre + rng.normal(0, 1.0, 5))) for c, centre in enumerate(centres) for i in range(60)]
     cols = [f"f{i}" for i in range(5)]
     df = spark.createDataFrame(rows, ["user_id", *cols])
-    fit = clustering.fit_segments(df, cols, k=4, restarts=4, engine="batched")
+    fit = clustering.fit_segments(df, cols, k=4, restarts=4)
     x = np.array([r[1:] for r in rows])
     c = np.array(fit.centroids)
     label = ((x[:, None] - c[None]) ** 2).sum(2).argmin(1)
@@ -176,8 +177,7 @@ def test_batched_engine_matches_a_local_optimum(spark):
     for j in range(4):
         assert np.allclose(x[label == j].mean(0), c[j], atol=1e-6)
     assert fit.inertia == pytest.approx(((x - c[label]) ** 2).sum(), rel=1e-9)
-    mllib = clustering.fit_segments(df, cols, k=4, restarts=4)
-    assert fit.inertia <= mllib.inertia * 1.02
+    assert fit.inertia <= 1.02 * mllib_inertia(df, cols, 4, restarts=4)
 
 
 def test_preview_takes_lowest_users(spark):
