@@ -148,16 +148,17 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     Returns a row per document and item with a common run of ``window`` words: ``n_windows``, the number
     of such runs; ``first_word`` and ``end_word``, the stretch of the document's words that they
     cover; and ``literal``, whether one agrees word by word. Items of fewer words must occur whole. A run
-    that several items share belongs to the smallest ``item_id``. Runs agree either in their literal
+    that several items share counts for each of them. Runs agree either in their literal
     words (A-Z like a-z) or in a template with consistent slots. In a template, at least a share of ``min_literals``
     must agree, be it literal words or equal values in slots; with fewer, but two or more, all runs of the item's
-    template must be found. A number with its separators and a name of several words count as one word there. Missing texts, empty texts and empty tables have no passages.
+    template must be found. A number with its separators and a name of several words count as one word there. Missing texts, empty texts and empty tables have no passages. Rows that repeat a ``doc_id`` or an
+    ``item_id`` count as one text with all their passages.
     """
     spark = docs.sparkSession
     items = _rows(benchmark, "item_id", list(range(1, window + 1)))
     items = materialize(items.groupBy("item_id", "window", "size", "literal", F.col("slots").alias("item_slots")).count(), "benchmark-runs")
     whole = items.filter("not literal").groupBy("item_id").agg(F.count_distinct("window").alias("item_windows"))
-    runs = materialize(items.groupBy("window", "size", "item_slots").agg(F.min("item_id").alias("item_id")), "benchmark-windows")
+    runs = materialize(items.groupBy("window", "size", "item_slots").agg(F.collect_set("item_id").alias("items")), "benchmark-windows")
     sizes = sorted(row[0] for row in runs.select("size").distinct().collect())
 
     passes = spark.sparkContext.broadcast(_bit_filter(runs))
@@ -167,6 +168,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     consistent = (F.size(F.array_distinct("slots")) == together) & (F.size(F.array_distinct("item_slots")) == together)
     agree = F.col("size") - F.size(F.filter(both, lambda x: x["slots"] != x["item_slots"]))
     pairs = pairs.filter(consistent & (agree >= 2) | F.col("literal")).withColumn("strong", F.col("literal") | (agree >= min_literals * F.col("size")))
+    pairs = pairs.withColumn("item_id", F.explode("items"))
 
     def passage(of: Column) -> list[Column]:
         value = lambda column: F.when(of, column)

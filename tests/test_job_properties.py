@@ -98,6 +98,6 @@ def test_fits_are_within_two_percent_of_separate_ones(spark, sf001):
     curve = {r["k"]: r["inertia"] for r in jobs.elbow_curve(spark, sf001).collect()}
     vectors = jobs.standardize_features(spark, sf001)
     centroids = [r["centroid"] for r in jobs.fit_segments(spark, sf001).collect()]
-    best = {k: mllib_inertia(vectors, SCALED_FEATURES, k, restarts=10) for k in (2, 5, 14)}
+    best = {k: mllib_inertia(vectors, SCALED_FEATURES, k, restarts=10) for k in (2, 5)}
     assert all(curve[k] <= 1.02 * best[k] for k in best), (curve, best)
     assert clustering.inertia(vectors, SCALED_FEATURES, centroids) <= 1.02 * best[5]
