@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roamlens.config import AS_OF, CLUSTER_FEATURES, SCALED_FEATURES, TABLES, fresh_output_dir, materialize
 from roamlens.functions.columns import AGE_BANDS, OLDEST_BAND, age_group, age_years, global_values
-from roamlens.operators import clustering, correlation, funnel, profiling, reports, scaling, trips
+from roamlens.operators import clustering, correlation, fares, funnel, hierarchy, profiling, reports, scaling, trips
 from roamlens.operators import sessions as ops
 from roamlens.operators import user_metrics as m
 from roamlens.plans import changes, churn, demand, extract, features, ingest, segmentation
@@ -248,6 +248,11 @@ def booking_funnel(spark: SparkSession, source: str) -> DataFrame:
     return funnel.booking_funnel(read_table(spark, source, "sessions"))
 
 
+def impute_fares(spark: SparkSession, source: str) -> DataFrame:
+    """Each flight's fare as other flights suggest it, in place of missing ones."""
+    return fares.impute_fares(read_table(spark, source, "flights"))
+
+
 def predict_churn(spark: SparkSession, source: str) -> DataFrame:
     """Probability that a user stays away from May 2023 on; a fifth of the users is held out to check it."""
     t = load_tables(spark, source)
@@ -353,6 +358,12 @@ def silhouette_by_k(spark: SparkSession, source: str) -> DataFrame:
     return clustering.silhouette_by_k(scaled, SCALED_FEATURES)
 
 
+def segment_tree(spark: SparkSession, source: str) -> DataFrame:
+    """Each active user's segment when there are 2, 3, ... 14 nested segments."""
+    scaled = materialize(segmentation.standardized_vectors(load_tables(spark, source)), "scaled_vectors")
+    return hierarchy.segment_tree(scaled, SCALED_FEATURES)
+
+
 def segment_changes(spark: SparkSession, source: str) -> DataFrame:
     """Each active user's segment, and the one they were in before May 2023."""
     return changes.changes_since(load_tables(spark, source))
