@@ -8,6 +8,11 @@ A text's probability is the product over its tokens of
   with features for the word before;
 * for a word in that slot, its share in the corpus among the others of its class.
 
+These softmaxes have a fixed size. On top of them, every pair of words that occurs in the corpus is an n-gram
+feature of its own: the class after a word, and the word after it, are predicted from how often they followed
+that very word, with the softmaxes as prior. So what the model knows of contexts grows with the corpus. These
+counts stay spread over groups (see :mod:`roamlens.llm.shards`), which tell each block those it needs.
+
 Words belong to a class by their last two bytes, which tell languages and kinds of words apart. A context
 is made of symbols: one for each very frequent word, one for each class of other words.
 
@@ -28,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roamlens.config import materialize
-from roamlens.llm.shards import group_parts, make_blocks, unpack_rows
+from roamlens.llm.shards import group_codes, group_parts, make_blocks, unpack_rows
 from roamlens.llm.text import blocks, mix, words
 
 CLASSES, SLOTS, SYMBOLS = 64, 32, 256
@@ -40,6 +45,9 @@ STEPS = 15
 #: Steps of the class and word weights: 2 over the number of active features, so that they never overshoot together.
 RATES = 0.5, 1.0
 
+#: Observations of a context that the softmaxes' probabilities of classes and words count as.
+CLASS_PRIOR, WORD_PRIOR = 25.0, 30.0
+
 END = np.uint64(0x656E64)  # the token after the last word of a text
 
 _FOLD = np.arange(256, dtype=np.uint64)
@@ -113,6 +121,16 @@ def contexts(symbols: np.ndarray, tokens: Tokens) -> tuple[np.ndarray, np.ndarra
     return one, two
 
 
+def pair_features(tokens: Tokens, groups: int) -> np.ndarray:
+    """For each token, codes of the word before it, of that word with the token's class, and of both words."""
+    own = tokens.hashes[tokens.word]
+    before = np.roll(own, 1)
+    before[tokens.first[:-1]] = END
+    kind = tokens.classes[tokens.word].astype(np.uint64)
+    odd = np.uint64(0x9E3779B97F4A7C15)
+    return np.stack([group_codes(mix(x), groups) for x in (before, before * odd + kind, mix(before * odd) + own)])
+
+
 def _rows(kind: int, value: np.ndarray, size: int) -> np.ndarray:
     """The row of the weight table that a feature is hashed to; row 0 is for the prior."""
     return 1 + (mix(value.astype(np.uint64) + np.uint64(kind << 40)) % np.uint64(size - 1)).astype(np.int64)
@@ -174,15 +192,21 @@ class Model:
         before, kind = np.divmod(np.arange(SYMBOLS * CLASSES), CLASSES)
         return log_softmax(self.class_weights, _class_features(one, two)), log_softmax(self.word_weights, _word_features(before, kind))
 
-    def score(self, tokens: Tokens, counts: np.ndarray, tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """Natural log probability of each token, with each distinct word's count in the learning documents."""
+    def score(self, tokens: Tokens, counts: np.ndarray, pairs: np.ndarray, tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """Natural log probability of each token.
+
+        ``counts`` has each distinct word's count in the learning documents, and ``pairs`` those of each token's pair features.
+        """
         outputs, symbols = self.vocabulary.lookup(tokens)
         kind, slot = np.divmod(outputs, SLOTS)
         share = np.log((counts + 1) / (self.other_tokens + self.other_words + 1)[kind])
         one, two = contexts(symbols, tokens)
         by_class, by_word = tables
-        out = by_class[one * SYMBOLS + two, kind[tokens.word]] + by_word[one * CLASSES + kind[tokens.word], slot[tokens.word]]
-        return out + np.where(slot == 0, share, 0)[tokens.word]
+        class_share = np.exp(by_class[one * SYMBOLS + two, kind[tokens.word]])
+        word_share = np.exp(by_word[one * CLASSES + kind[tokens.word], slot[tokens.word]] + np.where(slot == 0, share, 0)[tokens.word])
+        before, with_class, with_word = pairs
+        by_class = (with_class + CLASS_PRIOR * class_share) / (before + CLASS_PRIOR)
+        return np.log(by_class) + np.log((with_word + WORD_PRIOR * word_share) / (with_class + WORD_PRIOR))
 
 
 def _learns(rows: pa.RecordBatch, tokens: Tokens) -> np.ndarray:
@@ -209,6 +233,32 @@ def _ask(table: DataFrame, groups: int) -> DataFrame:
     return table.mapInArrow(run, "group long, block long, words binary, classes binary, counts binary")
 
 
+def _count_pairs(table: DataFrame, groups: int) -> DataFrame:
+    """For each block and group, how often the block's distinct pair features occur in all learning documents."""
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, packed in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
+                rows = unpack_rows(packed.as_py())
+                tokens = tokenize(rows)
+                codes, which = np.unique(pair_features(tokens, groups), return_inverse=True)
+                n = np.bincount(which.ravel(), np.tile(_learns(rows, tokens), 3), len(codes)).astype(np.uint32)
+                parts = list(group_parts(codes))
+                pack = lambda x, parts=parts: pa.array([x[part].tobytes() for _, part in parts], pa.binary())
+                columns = [pa.array([g for g, _ in parts], pa.int64()), pa.array([number] * len(parts), pa.int64())]
+                yield pa.RecordBatch.from_arrays([*columns, pack(codes.astype(np.uint32)), pack(n)], ["group", "block", "codes", "counts"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        own = [np.frombuffer(x, np.uint32) for x in asked["codes"].to_pylist()]
+        found, which = np.unique(np.concatenate(own), return_inverse=True)
+        total = np.bincount(which, np.concatenate([np.frombuffer(x, np.uint32) for x in asked["counts"].to_pylist()]), len(found)).astype(np.float32)
+        counts = [x.tobytes() for x in np.split(total[which], np.cumsum([len(x) for x in own])[:-1])]
+        return pa.table({"group": asked["group"], "block": asked["block"], "counts": pa.array(counts, pa.binary())})
+
+    asked = table.mapInArrow(ask, "group long, block long, codes binary, counts binary")
+    return asked.groupBy("group").applyInArrow(answer, "group long, block long, counts binary")
+
+
 _ANSWERS = "group long, block long, counts binary, frequent array<struct<hash: long, class: int, n: long>>, sums array<struct<tokens: long, words: long>>"
 
 
@@ -312,12 +362,15 @@ def _score(block: pa.Table, answers: pa.Table, model: Model, tables: tuple, n_to
     rows = unpack_rows(block["rows"][0].as_py())
     tokens = tokenize(rows)
     order = np.argsort(tokens.hashes % np.uint64(groups), kind="stable")
-    told = sorted(zip(answers["group"].to_pylist(), answers["counts"].to_pylist(), strict=True))
+    told = sorted(zip(answers["pairs"].to_pylist(), answers["group"].to_pylist(), answers["counts"].to_pylist(), strict=True))
+    listed = lambda pairs, kind: np.frombuffer(b"".join(x for about, _, x in told if about == pairs), kind)
     counts = np.empty(len(order), np.int64)
-    counts[order] = np.frombuffer(b"".join(x for _, x in told), np.int64)
+    counts[order] = listed(False, np.int64)
+    features = pair_features(tokens, groups)
+    pairs = listed(True, np.float32)[np.unique(features, return_inverse=True)[1].reshape(features.shape)]
     add = lambda values: np.add.reduceat(values[tokens.word], tokens.first[:-1])
     base = add(np.log10((counts + 1) / (n_tokens + n_words + 1)))
-    score = np.add.reduceat(model.score(tokens, counts, tables), tokens.first[:-1]) / np.log(10)
+    score = np.add.reduceat(model.score(tokens, counts, pairs, tables), tokens.first[:-1]) / np.log(10)
     new = {"n_tokens": np.diff(tokens.first), "n_known": add((counts > 0).astype(np.int64)), "train_tokens": np.full(len(rows), n_tokens), "base_score": base, "score": score.astype(np.float64)}
     return pa.table({name: rows.column(name) for name in rows.schema.names if name not in new} | {name: pa.array(x) for name, x in new.items()})
 
@@ -348,6 +401,6 @@ def score_texts(docs: DataFrame) -> DataFrame:
     n_tokens, n_words = (int(x) for x in sums.sum(axis=0))
 
     sent = docs.sparkSession.sparkContext.broadcast((model, model.tables()))
-    told = answers.select("group", "block", "counts")
+    told = answers.select("group", "block", "counts", F.lit(False).alias("pairs")).unionByName(_count_pairs(table, groups).withColumn("pairs", F.lit(True)))
     run = lambda block, found: _score(block, found, *sent.value, n_tokens, n_words, groups)
     return table.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(run, schema)

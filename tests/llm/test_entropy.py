@@ -6,9 +6,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
+from roamlens.llm import entropy
 from roamlens.llm.entropy import score_texts, tokenize
 
 SCHEMA = "doc_id long, text string, held_out boolean, score string"
@@ -50,14 +52,60 @@ def test_base_is_exact_and_model_is_better_on_held_out_texts(spark, monkeypatch,
     assert all(r.score < 0 for r in found)
 
 
-def test_probabilities_of_next_words_sum_to_one(spark):
-    """All one-word texts over the known words, and one unseen word in each class, cover the whole distribution."""
+def test_one_word_texts_are_not_all_texts(spark):
     rows = [(i, "aa bb cc aa", False, "") for i in range(50)] + [(99, "aa bb", False, "")]
     every = [(100 + i, w, True, "") for i, w in enumerate(["aa", "bb", "cc"])]
     found = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows + every, SCHEMA)).collect()}
     assert sum(10 ** found[100 + i] for i in range(3)) < 1
 
 
+def test_probabilities_of_next_words_sum_to_one():
+    """Over all words of a small made-up corpus, the end, and one unseen word for each class, after several contexts."""
+    rng = np.random.default_rng(7)
+    words = ["".join(rng.choice(list("abcdefgh"), 4)) for _ in range(80)]
+    read = lambda *texts: entropy.tokenize(pa.RecordBatch.from_pydict({"text": pa.array(texts)}))
+    corpus = read(*(" ".join(rng.choice(words, 50)) for _ in range(20)))
+    counted = dict(zip(*np.unique(corpus.hashes[corpus.word], return_counts=True), strict=True))
+    codes = dict(zip(*np.unique(entropy.pair_features(corpus, 3), return_counts=True), strict=True))
+
+    frequent = pd.DataFrame({"hash": corpus.hashes.view(np.int64), "class": corpus.classes, "n": [counted[h] for h in corpus.hashes]}).nlargest(40, "n")
+    vocabulary = entropy.choose_vocabulary(frequent)
+    other = ~np.isin(corpus.hashes, vocabulary.hashes)
+    sums = [np.bincount(corpus.classes[other], w, entropy.CLASSES) for w in (np.array([counted[h] for h in corpus.hashes])[other], np.ones(other.sum()))]
+    weights = rng.normal(size=(entropy.CLASS_ROWS, entropy.CLASSES)), rng.normal(size=(entropy.WORD_ROWS, entropy.SLOTS))
+    for kind in range(entropy.CLASSES):  # training finds that places without a word are never used; the end is alone in class 0
+        used = {0} if kind else set()
+        used |= set(vocabulary.outputs[vocabulary.outputs // entropy.SLOTS == kind] % entropy.SLOTS)
+        row = entropy._word_features(np.array([0]), np.array([kind]))[0, 0]
+        weights[1][row, [slot for slot in range(entropy.SLOTS) if slot not in used]] = -1e4
+    model = entropy.Model(vocabulary, *weights, *sums)
+    tables = model.tables()
+
+    unseen = {}
+    while len(unseen) < entropy.CLASSES - 1:
+        word = "unseen" + "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz0123456789"), 2))
+        unseen.setdefault(int(read(word).classes[read(word).hashes != entropy.END][0]), word)
+    for context in ("", words[0], words[1] + " " + words[2], "never seen"):
+        total = 0
+        for word in [*set(words), *unseen.values(), ""]:
+            tokens = read(f"{context} {word}")
+            pairs = np.vectorize(lambda code: codes.get(code, 0))(entropy.pair_features(tokens, 3))
+            score = model.score(tokens, np.array([counted.get(h, 0) for h in tokens.hashes]), pairs, tables)
+            total += np.exp(score[-1 if word == "" else -2])
+        assert total == pytest.approx(1), context
+
+
+def test_every_word_is_predicted_from_the_word_before_it(spark):
+    """5,000 made-up pairs of words, each seen a few times: far more than the softmaxes have places for."""
+    pick = random.Random(2)
+    pairs = [f"first{i} then{i}" for i in range(5_000)]
+    rows = [(i, " ".join(pick.sample(pairs, 100)), i % 7 == 0, "") for i in range(300)]
+    held_out = [r for r in score_texts(spark.createDataFrame(rows, SCHEMA)).collect() if r.held_out]
+    by_count, by_model = (-sum(r[c] for r in held_out) / sum(r.n_tokens for r in held_out) for c in ("base_score", "score"))
+    assert by_count > 3.9
+    assert by_model < by_count - 0.4
+
+
 def test_tokens_have_one_end_each():
     rows = pa.RecordBatch.from_pydict({"text": pa.array(["One one", None, " \t", "a"])})
     tokens = tokenize(rows)
