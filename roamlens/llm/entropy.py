@@ -9,8 +9,8 @@ A text's probability is the product over its tokens of
 * for a word in that slot, its share in the corpus among the others of its class.
 
 These softmaxes have a fixed size. On top of them, every pair of words that occurs in the corpus is an n-gram
-feature of its own: the class after a word, and the word after it, are predicted from how often they followed
-that very word, with the softmaxes as prior. So what the model knows of contexts grows with the corpus. These
+feature of its own: a word is predicted from how often it followed the very word before it, with the softmaxes
+as prior. So what the model knows of contexts grows with the corpus. These
 counts stay spread over groups (see :mod:`roamlens.llm.shards`), which tell each block those it needs.
 
 Words belong to a class by their last two bytes, which tell languages and kinds of words apart. A context
@@ -45,8 +45,8 @@ STEPS = 15
 #: Steps of the class and word weights: 2 over the number of active features, so that they never overshoot together.
 RATES = 0.5, 1.0
 
-#: Observations of a context that the softmaxes' probabilities of classes and words count as.
-CLASS_PRIOR, WORD_PRIOR = 25.0, 30.0
+#: Observations of a context that the probability of the softmaxes counts as.
+PRIOR = 300.0
 
 END = np.uint64(0x656E64)  # the token after the last word of a text
 
@@ -121,14 +121,17 @@ def contexts(symbols: np.ndarray, tokens: Tokens) -> tuple[np.ndarray, np.ndarra
     return one, two
 
 
+def word_before(tokens: Tokens) -> np.ndarray:
+    """For each token the number of the distinct word before it; the end stands before a text."""
+    before = np.roll(tokens.word, 1)
+    before[tokens.first[:-1]] = np.searchsorted(tokens.hashes, END)
+    return before
+
+
 def pair_features(tokens: Tokens, groups: int) -> np.ndarray:
-    """For each token, codes of the word before it, of that word with the token's class, and of both words."""
-    own = tokens.hashes[tokens.word]
-    before = np.roll(own, 1)
-    before[tokens.first[:-1]] = END
-    kind = tokens.classes[tokens.word].astype(np.uint64)
-    odd = np.uint64(0x9E3779B97F4A7C15)
-    return np.stack([group_codes(mix(x), groups) for x in (before, before * odd + kind, mix(before * odd) + own)])
+    """For each token, a code of the pair that it forms with the word before it."""
+    before = tokens.hashes[word_before(tokens)]
+    return group_codes(mix(mix(before * np.uint64(0x9E3779B97F4A7C15)) + tokens.hashes[tokens.word]), groups)
 
 
 def _rows(kind: int, value: np.ndarray, size: int) -> np.ndarray:
@@ -195,18 +198,15 @@ class Model:
     def score(self, tokens: Tokens, counts: np.ndarray, pairs: np.ndarray, tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         """Natural log probability of each token.
 
-        ``counts`` has each distinct word's count in the learning documents, and ``pairs`` those of each token's pair features.
+        ``counts`` has each distinct word's count in the learning documents, and ``pairs`` that of each token's pair.
         """
         outputs, symbols = self.vocabulary.lookup(tokens)
         kind, slot = np.divmod(outputs, SLOTS)
         share = np.log((counts + 1) / (self.other_tokens + self.other_words + 1)[kind])
         one, two = contexts(symbols, tokens)
         by_class, by_word = tables
-        class_share = np.exp(by_class[one * SYMBOLS + two, kind[tokens.word]])
-        word_share = np.exp(by_word[one * CLASSES + kind[tokens.word], slot[tokens.word]] + np.where(slot == 0, share, 0)[tokens.word])
-        before, with_class, with_word = pairs
-        by_class = (with_class + CLASS_PRIOR * class_share) / (before + CLASS_PRIOR)
-        return np.log(by_class) + np.log((with_word + WORD_PRIOR * word_share) / (with_class + WORD_PRIOR))
+        prior = np.exp(by_class[one * SYMBOLS + two, kind[tokens.word]] + by_word[one * CLASSES + kind[tokens.word], slot[tokens.word]] + np.where(slot == 0, share, 0)[tokens.word])
+        return np.log((pairs + PRIOR * prior) / (counts[word_before(tokens)] + PRIOR))
 
 
 def _learns(rows: pa.RecordBatch, tokens: Tokens) -> np.ndarray:
@@ -233,8 +233,17 @@ def _ask(table: DataFrame, groups: int) -> DataFrame:
     return table.mapInArrow(run, "group long, block long, words binary, classes binary, counts binary")
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """Mostly small counts in few bytes."""
+    return pa.compress(counts.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 4 * n, "zstd"), np.uint32)
+
+
 def _count_pairs(table: DataFrame, groups: int) -> DataFrame:
-    """For each block and group, how often the block's distinct pair features occur in all learning documents."""
+    """For each block and group, how often the block's distinct pairs of words occur in all learning documents."""
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,17 +251,19 @@ def _count_pairs(table: DataFrame, groups: int) -> DataFrame:
                 rows = unpack_rows(packed.as_py())
                 tokens = tokenize(rows)
                 codes, which = np.unique(pair_features(tokens, groups), return_inverse=True)
-                n = np.bincount(which.ravel(), np.tile(_learns(rows, tokens), 3), len(codes)).astype(np.uint32)
+                n = np.bincount(which, _learns(rows, tokens), len(codes)).astype(np.uint32)
                 parts = list(group_parts(codes))
-                pack = lambda x, parts=parts: pa.array([x[part].tobytes() for _, part in parts], pa.binary())
                 columns = [pa.array([g for g, _ in parts], pa.int64()), pa.array([number] * len(parts), pa.int64())]
-                yield pa.RecordBatch.from_arrays([*columns, pack(codes.astype(np.uint32)), pack(n)], ["group", "block", "codes", "counts"])
+                sent = codes.astype(np.uint32)
+                columns += [pa.array([sent[part].tobytes() for _, part in parts], pa.binary()), pa.array([_pack(n[part]) for _, part in parts], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["group", "block", "codes", "counts"])
 
     def answer(asked: pa.Table) -> pa.Table:
         own = [np.frombuffer(x, np.uint32) for x in asked["codes"].to_pylist()]
         found, which = np.unique(np.concatenate(own), return_inverse=True)
-        total = np.bincount(which, np.concatenate([np.frombuffer(x, np.uint32) for x in asked["counts"].to_pylist()]), len(found)).astype(np.float32)
-        counts = [x.tobytes() for x in np.split(total[which], np.cumsum([len(x) for x in own])[:-1])]
+        told = [_unpack(x, len(codes)) for x, codes in zip(asked["counts"].to_pylist(), own, strict=True)]
+        total = np.minimum(np.bincount(which, np.concatenate(told), len(found)), 2**32 - 1).astype(np.uint32)
+        counts = [_pack(x) for x in np.split(total[which], np.cumsum([len(x) for x in own])[:-1])]
         return pa.table({"group": asked["group"], "block": asked["block"], "counts": pa.array(counts, pa.binary())})
 
     asked = table.mapInArrow(ask, "group long, block long, codes binary, counts binary")
@@ -363,11 +374,11 @@ def _score(block: pa.Table, answers: pa.Table, model: Model, tables: tuple, n_to
     tokens = tokenize(rows)
     order = np.argsort(tokens.hashes % np.uint64(groups), kind="stable")
     told = sorted(zip(answers["pairs"].to_pylist(), answers["group"].to_pylist(), answers["counts"].to_pylist(), strict=True))
-    listed = lambda pairs, kind: np.frombuffer(b"".join(x for about, _, x in told if about == pairs), kind)
     counts = np.empty(len(order), np.int64)
-    counts[order] = listed(False, np.int64)
-    features = pair_features(tokens, groups)
-    pairs = listed(True, np.float32)[np.unique(features, return_inverse=True)[1].reshape(features.shape)]
+    counts[order] = np.frombuffer(b"".join(x for about, _, x in told if not about), np.int64)
+    codes, which = np.unique(pair_features(tokens, groups), return_inverse=True)
+    sizes = [part.stop - part.start for _, part in group_parts(codes)]
+    pairs = np.concatenate([_unpack(x, n) for n, x in zip(sizes, (x for about, _, x in told if about), strict=True)])[which]
     add = lambda values: np.add.reduceat(values[tokens.word], tokens.first[:-1])
     base = add(np.log10((counts + 1) / (n_tokens + n_words + 1)))
     score = np.add.reduceat(model.score(tokens, counts, pairs, tables), tokens.first[:-1]) / np.log(10)
