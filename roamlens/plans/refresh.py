@@ -11,15 +11,17 @@ threshold, min-max bounds, indices) is a cheap projection at user grain. So the
 4. replaces their rows in the state, and derives the feature table from the state by applying the
    cohort threshold and the min-max scalings again.
 
-Unaffected users are never re-read at session grain. The affected-user keys are a semi-join
-filter; Spark broadcasts them when they are small, which is the usual case for a refresh.
+A :class:`FeatureStore` keeps sessions and state in buckets by user, so that a refresh reads and writes only the
+buckets of affected users.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlens.config import ACTIVITY_CUTOFF, AS_OF, MIN_RECENT_SESSIONS
@@ -67,3 +69,72 @@ def refresh_state(
     recomputed = user_state(scoped, as_of, since)
     kept = state.join(affected, "user_id", "left_anti")
     return kept.unionByName(recomputed.select(*state.columns)), all_sessions
+
+
+BUCKETS = 64
+LIST_SCHEMA = "bucket int, run string, version long"
+
+
+@dataclass(frozen=True)
+class FeatureStore:
+    """Sessions and user state under ``path``, in ``buckets`` by user id.
+
+    Every refresh writes the buckets it changes to folders of its own, and then a list that says which refresh
+    (``run``) wrote each bucket last. The list comes last and marks the refresh as done: if one fails, the earlier
+    version stays in place, and it can simply run again. Only one refresh may run at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    buckets: int = BUCKETS
+
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, buckets: int = BUCKETS) -> FeatureStore:
+        """A store without sessions in a new folder."""
+        spark.createDataFrame([], LIST_SCHEMA).write.parquet(f"{path}/lists")
+        return cls(spark, path, buckets)
+
+    def current(self) -> tuple[dict[int, str], int]:
+        """The refresh that last wrote each bucket, and the latest version."""
+        lists = self.spark.read.schema(LIST_SCHEMA).parquet(f"{self.path}/lists")
+        rows = lists.groupBy("bucket").agg(F.max_by("run", "version").alias("run"), F.max("version").alias("version")).collect()
+        return {row.bucket: row.run for row in rows}, max((row.version for row in rows), default=0)
+
+    def _read(self, table: str, runs: dict[int, str]) -> DataFrame:
+        """The rows of some buckets; Spark lists and reads only their folders."""
+        wanted = F.lit(False)
+        for run in sorted(set(runs.values())):
+            wanted |= (F.col("run") == run) & F.col("bucket").isin([b for b, r in runs.items() if r == run])
+        return self.spark.read.parquet(f"{self.path}/{table}").where(wanted).drop("run", "bucket")
+
+    def _write(self, rows: DataFrame, table: str, run: str) -> None:
+        """Add the rows in folders by bucket; a bucket's rows are spread over several tasks, whoever they belong to."""
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
+        spread = rows.withColumn("run", F.lit(run)).withColumn("bucket", bucket).repartition("bucket", F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(8)))
+        spread.write.mode("append").partitionBy("run", "bucket").parquet(f"{self.path}/{table}")
+
+    def refresh(self, arriving: TravelTables, as_of: dt.date | str = AS_OF, since: str = ACTIVITY_CUTOFF) -> list[int]:
+        """Add the sessions of ``arriving`` and recompute their users; returns the buckets that this read and wrote.
+
+        Repeated rows and sessions that are already known change nothing. ``users``, ``flights`` and ``hotels`` are the
+        current tables, and must hold the trips of the arriving sessions.
+        """
+        runs, version = self.current()
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
+        touched = sorted(row.bucket for row in arriving.sessions.select(bucket.alias("bucket")).distinct().collect())
+        if not touched:
+            return []
+        run, known = f"run-{uuid.uuid4().hex}", {b: runs[b] for b in touched if b in runs}
+        columns = arriving.sessions.columns
+        old = self._read("sessions", known).select(columns) if known else arriving.sessions.limit(0)
+        before = TravelTables(arriving.users, old, arriving.flights, arriving.hotels)
+        state = self._read("state", known) if known else user_state(before, as_of, since)
+        state, sessions = refresh_state(state, before, arriving.sessions, as_of, since)
+        self._write(sessions, "sessions", run)
+        self._write(state, "state", run)
+        self.spark.createDataFrame([(b, run, version + 1) for b in touched], LIST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/lists")
+        return touched
+
+    def features(self, more_than: int = MIN_RECENT_SESSIONS) -> DataFrame:
+        """The 38-column feature table after the latest refresh."""
+        return features_from_state(self._read("state", self.current()[0]), more_than)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
+from roamlens.config import fresh_output_dir
 from roamlens.plans import refresh
 from roamlens.plans.features import user_features
 from roamlens.sources.tables import TravelTables, load_tables
@@ -27,3 +30,26 @@ def test_refresh_without_arrivals_changes_nothing(spark, sf0001):
     state = refresh.user_state(tables)
     new_state, _ = refresh.refresh_state(state, tables, tables.sessions.limit(0))
     assert_same_rows(refresh.features_from_state(new_state), refresh.features_from_state(state).toPandas())
+
+
+def test_store_reads_and_writes_only_affected_buckets(spark, sf0001):
+    tables = load_tables(spark, sf0001)
+    part = lambda condition: TravelTables(tables.users, tables.sessions.where(condition), tables.flights, tables.hotels)
+    store = refresh.FeatureStore.create(spark, fresh_output_dir(spark, "feature-store"), buckets=16)
+    some = [r.user_id for r in tables.users.orderBy("user_id").limit(3).collect()]
+    late = (F.col("session_start") >= F.lit("2023-04-01").cast("timestamp_ntz")) & F.col("user_id").isin(some)
+    assert len(store.refresh(part(~late))) == 16
+    first, _ = store.current()
+
+    touched = store.refresh(part(late))
+    assert 0 < len(touched) <= 3
+    second, version = store.current()
+    assert version == 2 and {b for b in first if first[b] != second[b]} == set(touched)
+    assert store.refresh(part(F.lit(False))) == []
+    plan = store._read("sessions", {b: second[b] for b in touched})._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"DataFilters: \[\].*PartitionFilters: \[[^]]*bucket", plan)  # other buckets' folders are not read
+
+    want = user_features(tables).toPandas()
+    assert_same_rows(store.features(), want)
+    store.refresh(part(late))  # known sessions arrive once more
+    assert_same_rows(store.features(), want)
