@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlens.llm import centroids, contamination, copies, entropy, lines, negatives, packing, passages, privacy, quality, rules, similar, urls
+from roamlens.llm import centroids, contamination, copies, entropy, lines, packing, passages, privacy, quality, rules, similar, urls
 
 #: Documents that score below this are of low quality.
 GOOD_FROM = 0.3
@@ -111,13 +111,3 @@ def clustered_vectors(spark: SparkSession, source: str) -> DataFrame:
     found = centroids.cluster_vectors(read(spark, source, "embeddings"), k=16, rounds=3)
     digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
-
-
-def hard_negatives(spark: SparkSession, source: str) -> DataFrame:
-    """For every 50th vector and its five best positives, three almost as similar vectors of other labels.
-
-    Every seventh vector takes the next label first, so that labels don't follow from the vectors alone.
-    """
-    vectors = read(spark, source, "embeddings")
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)

@@ -9,7 +9,6 @@ import pytest
 
 from roamlens.llm import jobs
 from tests.llm.test_centroids import brute_force as clusters
-from tests.llm.test_negatives import brute_force as negatives
 from tests.llm.test_privacy import expected as personal_spans
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -90,8 +89,3 @@ def test_clustered_vectors(spark, source):
     want = clusters(complete, k=16, rounds=3, scale=64, length=64)
     digest = lambda centroid: hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest()
     assert found == {i: (*values, digest(centroid)) for i, (*values, centroid) in want.items()}
-
-
-def test_hard_negatives(spark, source):
-    relabelled = [(i, label if label is None or i % 7 else (label + 1) % 10, v, None) for i, label, v in rows(source, "embeddings", "vec_id", "label", "embedding")]
-    assert sorted(map(tuple, jobs.hard_negatives(spark, source).collect())) == negatives(relabelled, every=50)
