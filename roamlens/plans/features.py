@@ -105,15 +105,23 @@ def unscaled_features(
     ).withColumn("total_usd_spent", F.col("total_hotel_usd_spent") + F.col("total_flight_usd_spent"))
 
 
-def scaling_bounds(unscaled: DataFrame) -> DataFrame:
-    """One row: min and max of ``ads_hotel`` over users with a priced stay, and of ``ads_per_km``
-    over users with at least one route."""
+def with_hotel_index(unscaled: DataFrame) -> DataFrame:
+    """Add ``scaled_hotel_ads`` and ``hotel_hunter_index``; the bounds come from users with a priced stay, others get 0."""
+    bounds = global_values(unscaled.agg(F.min("ads_hotel").alias("lo"), F.max("ads_hotel").alias("hi")))
+    factors = [F.coalesce(F.col(c), F.lit(0.0)) for c in ("scaled_hotel_ads", "hotel_discount_proportion", "average_hotel_discount")]
+    return unscaled.withColumn("scaled_hotel_ads", m.min_max_scaled("ads_hotel", bounds["lo"], bounds["hi"])).withColumn(
+        "hotel_hunter_index", factors[0] * factors[1] * factors[2]
+    )
+
+
+def with_flight_index(unscaled: DataFrame) -> DataFrame:
+    """Add ``scaled_ads_per_km`` and ``flight_hunter_index``; the bounds come from users with a route, others get 0."""
     has_route = F.col("routes") > 0
-    return unscaled.agg(
-        F.min("ads_hotel").alias("ads_hotel_lo"),
-        F.max("ads_hotel").alias("ads_hotel_hi"),
-        F.min(F.when(has_route, F.col("ads_per_km"))).alias("ads_per_km_lo"),
-        F.max(F.when(has_route, F.col("ads_per_km"))).alias("ads_per_km_hi"),
+    per_km = F.when(has_route, F.col("ads_per_km"))
+    bounds = global_values(unscaled.agg(F.min(per_km).alias("lo"), F.max(per_km).alias("hi")))
+    scaled = F.when(has_route, m.min_max_scaled("ads_per_km", bounds["lo"], bounds["hi"])).otherwise(F.lit(0.0))
+    return unscaled.withColumn("scaled_ads_per_km", scaled).withColumn(
+        "flight_hunter_index", F.col("scaled_ads_per_km") * F.col("flight_discount_proportion") * F.col("average_flight_discount")
     )
 
 
@@ -123,24 +131,7 @@ def with_scaled_indices(unscaled: DataFrame) -> DataFrame:
     Scaling happens before NULLs become 0, so users without a stay or a route do not move the
     bounds; they get 0 afterwards.
     """
-    bounds = global_values(scaling_bounds(unscaled))
-    has_route = F.col("routes") > 0
-    scaled_hotel = m.min_max_scaled("ads_hotel", bounds["ads_hotel_lo"], bounds["ads_hotel_hi"])
-    scaled_km = F.when(has_route, m.min_max_scaled("ads_per_km", bounds["ads_per_km_lo"], bounds["ads_per_km_hi"])).otherwise(F.lit(0.0))
-    return (
-        unscaled.withColumn("scaled_hotel_ads", scaled_hotel)
-        .withColumn("scaled_ads_per_km", scaled_km)
-        .withColumn(
-            "hotel_hunter_index",
-            F.coalesce(F.col("scaled_hotel_ads"), F.lit(0.0))
-            * F.coalesce(F.col("hotel_discount_proportion"), F.lit(0.0))
-            * F.coalesce(F.col("average_hotel_discount"), F.lit(0.0)),
-        )
-        .withColumn(
-            "flight_hunter_index",
-            F.col("scaled_ads_per_km") * F.col("flight_discount_proportion") * F.col("average_flight_discount"),
-        )
-    )
+    return with_flight_index(with_hotel_index(unscaled))
 
 
 def user_features(

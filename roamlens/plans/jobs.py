@@ -180,19 +180,27 @@ def scaled_ads_per_km(spark: SparkSession, source: str) -> DataFrame:
     return per_km.withColumn("scaled_ads_per_km", m.min_max_scaled("ads_per_km", bounds["lo"], bounds["hi"]))
 
 
+def _hotel_index(spark: SparkSession, source: str) -> DataFrame:
+    rows = _metrics(spark, source, "hotels").select("user_id", m.hotel_spend_columns()[0], *m.discount_proportion_columns(), *m.average_discount_columns())
+    return features.with_hotel_index(materialize(rows, "hotel-measures"))
+
+
 def scaled_hotel_ads(spark: SparkSession, source: str) -> DataFrame:
     """Min-max scaled mean hotel spend; 0 without a priced stay."""
-    return _features(spark, source).select("user_id", "scaled_hotel_ads")
+    return _hotel_index(spark, source).select("user_id", "scaled_hotel_ads")
 
 
 def hotel_hunter_index(spark: SparkSession, source: str) -> DataFrame:
     """Scaled hotel spend times hotel discount share times mean hotel discount."""
-    return _features(spark, source).select("user_id", "hotel_hunter_index")
+    return _hotel_index(spark, source).select("user_id", "hotel_hunter_index")
 
 
 def flight_hunter_index(spark: SparkSession, source: str) -> DataFrame:
     """Scaled discount per km times flight discount share times mean flight discount."""
-    return _features(spark, source).select("user_id", "flight_hunter_index")
+    routes = F.coalesce("routes", F.lit(0)).alias("routes")
+    measures = [m.discount_per_km_columns()[2], routes, *m.discount_proportion_columns(), *m.average_discount_columns()]
+    rows = _metrics(spark, source, "flights", routes=True).select("user_id", *measures)
+    return features.with_flight_index(materialize(rows, "flight-measures")).select("user_id", "flight_hunter_index")
 
 
 def discount_overview(spark: SparkSession, source: str) -> DataFrame:

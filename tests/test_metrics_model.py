@@ -155,6 +155,11 @@ def test_route_metrics(spark, sf0001, small, name):
     check(getattr(jobs, name)(spark, sf0001).collect(), {k: r for k, r in small.items() if r["routes"]})
 
 
+@pytest.mark.parametrize("name", ["scaled_hotel_ads", "hotel_hunter_index", "flight_hunter_index"])
+def test_bargain_indices(spark, sf0001, small, name):
+    check(getattr(jobs, name)(spark, sf0001).collect(), small)
+
+
 def test_scaled_features_have_mean_zero_and_unit_deviation(spark, sf0001):
     scaled = jobs.standardize_features(spark, sf0001).toPandas()
     for name in CLUSTER_FEATURES:
