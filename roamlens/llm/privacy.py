@@ -13,6 +13,8 @@ texts are looked at once, with their number as weight.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ KINDS = (*FORMS, TERM)
 _WORD, _BETWEEN = r"[\p{L}\p{M}\p{N}]++", r"[^\p{L}\p{M}\p{N}]++"
 #: Terms in more than this share of all rows are few enough to be sent to every task.
 _COMMON = 0.01
+#: A term is revealing by mere chance in at most one of so many corpora.
+_CHANCE = 100
 
 
 def _luhn(digits: Column) -> Column:
@@ -124,7 +128,8 @@ def revealing_terms(texts: DataFrame, entities: DataFrame, docs: DataFrame, thre
 
     The disclosure of e by term t is PMI(t; e) / I(e) = log(P(e | t) / P(e)) / -log P(e), where P(e | t) is the
     share of the rows with t that hold e, and P(e) the share of all rows that hold e. Pairs seen in fewer than
-    ``min_texts`` different texts tell nothing and are left out.
+    ``min_texts`` different texts tell nothing and are left out. So are pairs that chance explains: with as many
+    words as the corpus has, less than one in ``_CHANCE`` corpora may hold such a pair if words and entities are independent.
     """
     n_docs = docs.count()
     words = materialize(docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").agg(F.count("*").alias("places")), "term-counts")
@@ -138,7 +143,12 @@ def revealing_terms(texts: DataFrame, entities: DataFrame, docs: DataFrame, thre
     pairs = near.groupBy("subject", "holders", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts")).filter(F.col("texts") >= min_texts)
     information = -F.log(F.col("holders") / n_docs)
     disclosure = 1 + F.log(F.col("together") / F.col("places")) / information
-    revealing = pairs.join(words, "term").filter((information > 0) & (disclosure >= threshold)).select("subject", "term")
+    # The Chernoff bound on a term's share of rows with the entity; equal texts count once.
+    share, expected = F.least(F.col("together") / F.col("places"), F.lit(1.0)), F.col("holders") / n_docs
+    apart = share * F.log(share / expected) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - expected))).otherwise(0.0)
+    evidence = F.col("places") * F.col("texts") / F.col("together") * apart
+    sure = evidence >= math.log(_CHANCE * max(words.count(), 1))
+    revealing = pairs.join(words, "term").filter((information > 0) & (disclosure >= threshold) & sure).select("subject", "term")
     return near.join(revealing, ["subject", "term"], "left_semi").select("text_key", "term").distinct()
 
 

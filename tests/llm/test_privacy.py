@@ -69,5 +69,15 @@ def test_terms_are_hidden_at_all_their_places(spark):
     assert found[25].sanitised == rows[11][1]
 
 
+def test_words_that_say_nothing_about_entities_stay(spark):
+    """Made-up texts of common and rare words; every eighth also holds an address, whatever its words are."""
+    pick = random.Random(6)
+    words = [f"w{i}" for i in range(3_000)]
+    rows = [(i, " ".join(pick.choices(words, k=20)) + (f" 10.0.{i % 250}.{i // 250}" if i % 8 == 0 else ""), None, None) for i in range(1_000)]
+    found = sanitise(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(s.kind == "ip" for r in found for s in r.spans) == 125
+    assert sum(s.kind == "term" for r in found for s in r.spans) == 0
+
+
 def test_no_rows(spark):
     assert sanitise(spark.createDataFrame([], SCHEMA)).collect() == []
