@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roamlens.config import AS_OF, CLUSTER_FEATURES, SCALED_FEATURES, TABLES, fresh_output_dir, materialize
 from roamlens.functions.columns import AGE_BANDS, OLDEST_BAND, age_group, age_years, global_values
-from roamlens.operators import clustering, correlation, fares, funnel, hierarchy, profiling, reports, scaling, trips
+from roamlens.operators import clustering, correlation, density, fares, funnel, hierarchy, profiling, reports, scaling, trips
 from roamlens.operators import sessions as ops
 from roamlens.operators import user_metrics as m
 from roamlens.plans import changes, churn, demand, extract, features, ingest, segmentation
@@ -372,6 +372,12 @@ def segment_tree(spark: SparkSession, source: str) -> DataFrame:
     return hierarchy.segment_tree(scaled, SCALED_FEATURES)
 
 
+def density_segments(spark: SparkSession, source: str) -> DataFrame:
+    """Dense groups of active users with at least five neighbours within a distance of 2, and the users in none."""
+    scaled = materialize(segmentation.standardized_vectors(load_tables(spark, source)), "scaled_vectors")
+    return density.density_clusters(scaled, SCALED_FEATURES, radius=2.0, min_rows=5)
+
+
 def segment_changes(spark: SparkSession, source: str) -> DataFrame:
     """Each active user's segment, and the one they were in before May 2023."""
     return changes.changes_since(load_tables(spark, source))
