@@ -53,19 +53,20 @@ def _block_pairs(cells: DataFrame, n: int) -> DataFrame:
     return pairs.select(name("cell", "i").alias("left"), name("other", "j").alias("right"), F.inline(sides)).withColumn("own", name("cell", "block"))
 
 
-def _sides(pair: pd.DataFrame, columns: Sequence[str]) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray]:
+def _sides(pair: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray]:
     """The points of both blocks in the order of their ids (one block twice if it meets itself), and their squared distances."""
     pair = pair.sort_values("point")
     left, right = pair[pair["own"] == pair["left"]], pair[pair["own"] == pair["right"]]
     apart = np.zeros((len(left), len(right)))
-    for name in columns:
-        apart += (left[name].to_numpy()[:, None] - right[name].to_numpy()) ** 2
+    if apart.size:
+        for a, b in zip(np.stack(left["place"]).T, np.stack(right["place"]).T, strict=True):
+            apart += (a[:, None] - b) ** 2
     return left, right, apart
 
 
-def _count(pair: pd.DataFrame, columns: Sequence[str], radius: float) -> pd.DataFrame:
+def _count(pair: pd.DataFrame, radius: float) -> pd.DataFrame:
     """How many rows of the other block are neighbours of each point."""
-    left, right, apart = _sides(pair, columns)
+    left, right, apart = _sides(pair)
     near = apart <= radius**2
     found = pd.DataFrame({"point": left["point"], "near": near @ right["weight"].to_numpy()})
     if pair["left"].iloc[0] == pair["right"].iloc[0]:
@@ -73,9 +74,9 @@ def _count(pair: pd.DataFrame, columns: Sequence[str], radius: float) -> pd.Data
     return pd.concat([found, pd.DataFrame({"point": right["point"], "near": left["weight"].to_numpy() @ near})])
 
 
-def _link(pair: pd.DataFrame, columns: Sequence[str], radius: float) -> pd.DataFrame:
+def _link(pair: pd.DataFrame, radius: float) -> pd.DataFrame:
     """For each core point one that it hangs together with, for each other point its nearest core neighbour."""
-    left, right, apart = _sides(pair, columns)
+    left, right, apart = _sides(pair)
     apart[apart > radius**2] = np.inf
     core_left, core_right = left["core"].to_numpy(), right["core"].to_numpy()
     ids = np.concatenate([left["point"][core_left], right["point"][core_right]])
@@ -104,16 +105,17 @@ def density_clusters(df: DataFrame, columns: Sequence[str], radius: float, min_r
     along = [sum(F.col(c) * float(w) for c, w in zip(columns, direction, strict=True)) for direction in _directions(points, columns)]
     placed = points.withColumn("cell", F.array(*(F.floor(x / (radius * (1 + 1e-6))) for x in along)))
     cells = materialize(placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_POINTS).alias("blocks")), "density-cells")
-    placed = placed.join(cells, "cell").withColumn("block", F.pmod(F.xxhash64("point"), "blocks")).drop("blocks")
+    placed = placed.join(cells, "cell").withColumn("block", F.pmod(F.xxhash64("point"), "blocks"))
+    placed = placed.select("cell", "block", "point", "weight", F.array(*(F.col(c).cast("double") for c in columns)).alias("place"))
     pairs = materialize(_block_pairs(cells, len(along)), "density-pairs")
 
     def in_pairs(rows: DataFrame) -> DataFrame:
         return rows.join(pairs, ["cell", "block"]).drop("cell", "block").groupBy("left", "right")
 
-    near = in_pairs(placed).applyInPandas(lambda pair: _count(pair, columns, radius), "point long, near long")
+    near = in_pairs(placed).applyInPandas(lambda pair: _count(pair, radius), "point long, near long")
     core = near.groupBy("point").agg((F.sum("near") >= min_rows).alias("core"))
     core = materialize(core, "density-core")
-    links = in_pairs(placed.join(core, "point")).applyInPandas(lambda pair: _link(pair, columns, radius), "point long, core boolean, apart double, to long")
+    links = in_pairs(placed.join(core, "point")).applyInPandas(lambda pair: _link(pair, radius), "point long, core boolean, apart double, to long")
     links = materialize(links, "density-links")
 
     clusters = connected_components(links.filter("core").select(F.col("point").alias("a"), F.col("to").alias("b")))

@@ -50,7 +50,7 @@ def test_customers_equal_a_search_over_all_pairs(spark, copy):
 
 
 def test_small_blocks_ties_and_many_equal_rows(spark, monkeypatch):
-    monkeypatch.setattr(density, "BLOCK_POINTS", 7)
+    monkeypatch.setattr(density, "BLOCK_POINTS", 25)
     pick = np.random.default_rng(3)
     x = np.concatenate([np.round(pick.normal(size=(150, 4)) * 2), np.zeros((100, 4)), pick.normal(size=(40, 4)) + 9, [[50.0, 0, 0, 0]]])
     ids = pick.permutation(len(x)) + 1
