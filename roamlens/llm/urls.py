@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roamlens.config import materialize
+
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -64,4 +66,11 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame
     order = F.struct(-F.length(text), F.col("rule_verdict") != BLOCK, text.alias("text"))
     best = hits.groupBy("host", "path").agg(F.min(F.struct(order.alias("order"), text.alias("rule"), F.col("rule_verdict").alias("verdict"))).alias("best"))
     best = best.select("host", "path", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("verdict"))
-    return pages.drop("rule", "verdict").join(best, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+    # Written first, the table of verdicts is either broadcast, if small, or joined in a way that splits frequent URLs.
+    best = materialize(best, "url-verdicts")
+    pages = pages.drop("rule", "verdict")
+    # Pages that no rule can fit share few keys (most have no host at all), so they stay out of the join.
+    fits = "host != '' and path like '/%'"
+    judged = pages.filter(fits).join(best, ["host", "path"], "left")
+    judged = judged.unionByName(pages.filter(f"not ({fits})").withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(None).cast("string")}))
+    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
