@@ -2,7 +2,8 @@
 
 A line's key is the line without white space at its ends and with A-Z in lower case. ``LineRuns``
 keeps, in a folder, what is known of every long key: in how many documents it was found and the
-largest of their ids. Each batch of documents adds one run, sorted by key. When a level holds
+largest of their ids. Each batch of documents is anti-joined with the runs, so that lines known to be
+frequent are left out, and adds its other lines as one run, sorted by key. When a level holds
 ``fanout`` runs they are merged into one run of the next level, so that n batches leave about
 log(n) levels and every row is rewritten about log(n) times. Frequent lines are then removed from
 any documents by joining them with the runs.
@@ -47,11 +48,12 @@ class LineRuns:
     """What is known of all lines seen so far, as sorted runs in levels.
 
     Runs are written to a new folder below the session's shared folder. ``add`` takes documents
-    whose ids were not added before.
+    whose ids were not added before. Beyond ``enough`` documents a line need not be counted further
+    (by default all are counted).
     """
 
-    def __init__(self, spark: SparkSession, min_chars: int = 40, fanout: int = 4):
-        self.spark, self.min_chars, self.fanout = spark, min_chars, fanout
+    def __init__(self, spark: SparkSession, min_chars: int = 40, fanout: int = 4, enough: int | None = None):
+        self.spark, self.min_chars, self.fanout, self.enough = spark, min_chars, fanout, enough
         self.folder = fresh_output_dir(spark, "line-runs")
         self.levels: list[list[str]] = []
         self.written = 0
@@ -71,12 +73,19 @@ class LineRuns:
             self._write(self._merged(full), level + 1)
 
     def add(self, docs: DataFrame) -> None:
-        """Add a run with the lines of a batch of documents; merge the levels that became full."""
+        """Add a run with the lines of a batch of documents; merge the levels that became full.
+
+        A line that the runs know from enough documents, one of them with a larger id than all in the batch
+        that hold the line, would change nothing and is left out.
+        """
         run = line_keys(docs, self.min_chars).groupBy("key").agg(F.count("*").alias("docs"), F.max("doc_id").alias("last_doc"))
+        if self.enough and self.levels:
+            known = self.frequent(self.enough).withColumnRenamed("last_doc", "known_doc")
+            run = run.join(known, (run["key"] == known["key"]) & (run["last_doc"] < known["known_doc"]), "left_anti")
         self._write(run, 0)
 
     def frequent(self, min_docs: int) -> DataFrame:
-        """Keys found in at least ``min_docs`` documents, with the largest id that holds them."""
+        """Keys found in at least ``min_docs`` documents (no more than ``enough``), with the largest id that holds them."""
         runs = [path for level in self.levels for path in level]
         if not runs:
             return self.spark.createDataFrame([], "key binary, last_doc long")
@@ -108,20 +117,31 @@ def _without_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return docs.mapInArrow(rewrite, f"{kinds}, text string, n_lines long, n_dropped long")
 
 
+def _from_last(docs: DataFrame, batches: int) -> list[DataFrame]:
+    """``docs`` in about equal ranges of ``doc_id``, the largest ids first."""
+    cuts = docs.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01)
+    cuts = sorted({int(cut) for cut in cuts}, reverse=True)
+    if not cuts:
+        return [docs]
+    between = [docs.filter((F.col("doc_id") > low) & (F.col("doc_id") <= high)) for high, low in zip(cuts[:-1], cuts[1:], strict=True)]
+    return [docs.filter(F.col("doc_id") > cuts[0]), *between, docs.filter(F.col("doc_id") <= cuts[-1])]
+
+
 def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4) -> DataFrame:
     """Remove long lines that many documents share, except from the largest ``doc_id`` that holds them.
 
     ``docs`` needs ``doc_id`` (bigint, unique, not null) and ``text``. Texts are split at ``\\n`` only; a
     missing or empty text is one empty line. Keys of at least ``min_chars`` characters found in at least
     ``min_docs`` documents lose all their lines elsewhere; the other lines stay as they are, joined by ``\\n``.
-    The documents are added to the runs in ``batches`` slices of their ids.
+    Rows that repeat a ``doc_id`` count as documents of their own. The documents are added to the runs in
+    ``batches`` ranges of their ids, the largest first, so that a line once known as frequent is never written again.
 
     Returns ``docs`` with the new ``text`` (unchanged, also when missing, if nothing was removed) and
     ``n_lines`` (before) and ``n_dropped``, which replace columns of those names.
     """
-    runs = LineRuns(docs.sparkSession, min_chars)
-    for k in range(batches):
-        runs.add(docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k))
+    runs = LineRuns(docs.sparkSession, min_chars, enough=min_docs)
+    for batch in _from_last(docs, batches):
+        runs.add(batch)
     frequent = materialize(runs.frequent(min_docs), "frequent-lines")
     hits = line_keys(docs, min_chars).join(frequent, "key").filter("doc_id < last_doc")
     drops = hits.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("key").alias("drop"))

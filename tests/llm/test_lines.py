@@ -51,5 +51,15 @@ def test_levels_merge_and_keep_every_count(spark):
     assert runs.frequent(6).count() == 0
 
 
+def test_frequent_lines_are_not_written_again(spark):
+    runs = LineRuns(spark, min_chars=1, fanout=9, enough=2)
+    for ids in ((8, 9), (6, 7), (10, 11)):
+        runs.add(spark.createDataFrame([(i, f"a\nb{i % 2}\n{i}", None) for i in ids], SCHEMA))
+    keys = [spark.read.parquet(path).count() for path in runs.levels[0]]
+    # The second batch lacks "a". The third has it again, since it holds a larger id; "b0" and "b1" are then known twice.
+    assert keys == [5, 4, 5]
+    assert sorted(r.last_doc for r in runs.frequent(2).collect()) == [10, 11, 11]
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
