@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.config import materialize
-from roamlens.llm.components import connected_components
 from roamlens.llm.text import blocks, mix, windows, words
+from roamlens.operators.graphs import connected_components, first_linked
 
 #: Documents and n-grams of one verification block; larger groups get more blocks.
 BLOCK_DOCS, BLOCK_GRAMS = 3000, 2_000_000
@@ -132,23 +132,6 @@ def _shared_counts(owner: np.ndarray, gram: np.ndarray, n_left: int, n: int) ->
     return shared
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """For each left and then each right document, the first document it hangs together with."""
-    n_left, n_right = linked.shape
-    root = np.arange(n_left + n_right)
-    seen_left, seen_right = np.zeros(n_left, bool), np.zeros(n_right, bool)
-    for start in range(n_left):
-        edge = np.array([start]) if not seen_left[start] else np.zeros(0, int)
-        while len(edge):
-            seen_left[edge] = True
-            root[edge] = start
-            right = np.flatnonzero(linked[edge].any(axis=0) & ~seen_right)
-            seen_right[right] = True
-            root[n_left + right] = start
-            edge = np.flatnonzero(linked[:, right].any(axis=1) & ~seen_left)
-    return root
-
-
 def verify_cell(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """All pairs between two blocks of one candidate group, or inside one block.
 
@@ -172,10 +155,10 @@ def verify_cell(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
         np.fill_diagonal(linked, False)
         links = linked.sum(axis=1)
         np.fill_diagonal(linked, True)
-        roots = ids[_roots(linked)[:n_left]]
+        roots = ids[first_linked(linked)[:n_left]]
     else:
         links = np.concatenate([linked.sum(axis=1), linked.sum(axis=0)])
-        roots = ids[_roots(linked)]
+        roots = ids[first_linked(linked)]
     return pd.DataFrame({"doc_id": ids, "links": links.astype(np.int64), "root": roots})
 
 
