@@ -66,8 +66,8 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame
     order = F.struct(-F.length(text), F.col("rule_verdict") != BLOCK, text.alias("text"))
     best = hits.groupBy("host", "path").agg(F.min(F.struct(order.alias("order"), text.alias("rule"), F.col("rule_verdict").alias("verdict"))).alias("best"))
     best = best.select("host", "path", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("verdict"))
-    # Written first, the table of verdicts is either broadcast, if small, or joined in a way that splits frequent URLs.
-    best = materialize(best, "url-verdicts")
+    # The table of verdicts grows with the pages, so it is not broadcast. Written first, it lets Spark split frequent URLs.
+    best = materialize(best, "url-verdicts").hint("merge")
     pages = pages.drop("rule", "verdict")
     # Pages that no rule can fit share few keys (most have no host at all), so they stay out of the join.
     fits = "host != '' and path like '/%'"
