@@ -206,3 +206,12 @@ def test_z_score_statistics_run_as_one_merged_subquery(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "mergedValue" in plan and "ReusedSubquery" in plan
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("job", ["stream_active_cohort"])
+def test_streams_read_a_table_of_several_files(spark, sf0001, tmp_path, job):
+    read_table(spark, sf0001, "sessions").repartition(3).write.parquet(str(tmp_path / "sessions.parquet"))
+    stream = getattr(jobs, job)
+    want = stream(spark, sf0001)
+    assert want.count() > 0
+    assert _same(stream(spark, str(tmp_path)), want, want.columns[0])
