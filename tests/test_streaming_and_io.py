@@ -208,7 +208,7 @@ def test_z_score_statistics_run_as_one_merged_subquery(spark):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-@pytest.mark.parametrize("job", ["stream_active_cohort", "stream_sessions_upsert"])
+@pytest.mark.parametrize("job", ["stream_active_cohort", "stream_sessions_upsert", "stream_user_activity"])
 def test_streams_read_a_table_of_several_files(spark, sf0001, tmp_path, job):
     read_table(spark, sf0001, "sessions").repartition(3).write.parquet(str(tmp_path / "sessions.parquet"))
     stream = getattr(jobs, job)
