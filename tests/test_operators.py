@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from roamlens.functions.columns import age_group, age_years, great_circle_km, label_lookup, ratio
-from roamlens.operators import clustering, correlation, profiling, reports, scaling
+from roamlens.operators import clustering, correlation, kmeans, profiling, reports, scaling
 from roamlens.operators.user_metrics import min_max_scaled
 from tests.conftest import mllib_inertia
 
@@ -237,3 +239,16 @@ def test_z_scores_of_columns_with_dotted_names(spark):
     df = spark.createDataFrame([(1, 1.0), (2, 3.0)], "user_id int, `a.b` double")
     out = scaling.standardize(df, ["a.b"], keep=["user_id"]).orderBy("user_id").collect()
     assert [r["a.b_scaled"] for r in out] == [-1.0, 1.0]
+
+
+def test_a_pass_with_many_centroids_needs_little_memory():
+    rows = np.random.default_rng(0).normal(size=(10_000, 3))
+    centroids = rows[:1_500]
+    tracemalloc.start()
+    found = next(kmeans._partial_sums(["a", "b", "c"], [(0, centroids)])(iter([pd.DataFrame(rows, columns=["a", "b", "c"])])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+    nearest = np.concatenate([((part[:, None] - centroids) ** 2).sum(axis=2).argmin(axis=1) for part in np.array_split(rows, 20)])
+    assert found["n"].tolist() == np.bincount(nearest, minlength=1_500).tolist()
+    assert np.allclose(found["s0"], np.bincount(nearest, rows[:, 0], 1_500))
