@@ -2,11 +2,13 @@
 
 1. Equal rows become one point with a weight.
 2. Points are dealt into cells of a grid over the few directions in which the data spread most. Distances
-   never grow when points are projected, so neighbours lie in the same cell or in adjoining ones.
-3. Cells are cut into blocks of bounded size. Each pair of blocks that may hold neighbours is a group of its
-   own, which reports sums and one link a point, never the pairs.
-4. A first pass over the block pairs counts neighbours, a second one links core points and finds the nearest
-   core point of the others. Links are then followed to their ends.
+   never grow when points are projected, so neighbours lie in the same cell or in adjoining ones. Cells are
+   cut into blocks of bounded size.
+3. Most core points are known, and linked, from the neighbours in their own block. Only the other points are
+   compared with the adjoining cells to count their neighbours.
+4. A few core points of each block look for links to other blocks, which joins most blocks to one large part.
+   Any link still missing has an end outside that part. So only the points outside it are compared with all
+   core points around them, for links or for their nearest core point.
 """
 
 from __future__ import annotations
@@ -23,8 +25,12 @@ from pyspark.sql import functions as F
 from roamlens.config import materialize
 from roamlens.operators.graphs import connected_components, first_linked
 
-#: Points of one block, and the directions of the grid.
-BLOCK_POINTS, DIRECTIONS = 2000, 3
+#: Points of one block, points that it is compared with at a time, and the directions of the grid.
+BLOCK_POINTS, ASKING_POINTS, DIRECTIONS = 8000, 20_000, 3
+#: One of so many core points looks for links to other blocks first.
+SCOUTS = 64
+#: Distances that a task holds at a time.
+HELD = 1 << 20
 
 
 def _directions(points: DataFrame, columns: Sequence[str]) -> np.ndarray:
@@ -36,58 +42,86 @@ def _directions(points: DataFrame, columns: Sequence[str]) -> np.ndarray:
     return PCA(k=n, inputCol="vector", outputCol="along").fit(vectors).pc.toArray().T
 
 
-def _block_pairs(cells: DataFrame, n: int) -> DataFrame:
-    """``left`` and ``right`` block of every pair that may hold neighbours, with a row for each ``cell`` and ``block`` in it.
+def _apart(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Squared distance between the rows of two tables, one by one."""
+    return sum((a - b) ** 2 for a, b in zip(left.T, right.T, strict=True))
 
-    ``cells`` has ``cell`` (its place in the grid of ``n`` directions) and ``blocks`` (their number).
+
+def _near(left: pd.DataFrame, right: pd.DataFrame, radius: float) -> np.ndarray:
+    """Which points of two blocks are neighbours.
+
+    Distances come from a product of matrices; those too close to the radius for its rounding are computed directly.
     """
-    # Half of the adjoining cells will do, since each pair is looked at from one side only.
-    steps = [step for step in itertools.product((-1, 0, 1), repeat=n) if step >= (0,) * n]
-    step = F.explode(F.array(*(F.array(*map(F.lit, step)) for step in steps)))
-    pairs = cells.select("cell", "blocks", step.alias("step")).withColumn("other", F.zip_with("cell", "step", lambda a, b: a + b))
-    pairs = pairs.join(cells.select(F.col("cell").alias("other"), F.col("blocks").alias("other_blocks")), "other")
-    numbers = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    pairs = pairs.withColumn("i", numbers("blocks")).withColumn("j", numbers("other_blocks")).filter("cell != other or i <= j")
-    name = lambda cell, block: F.concat_ws(",", F.col(cell).cast("array<string>"), F.col(block).cast("string"))
-    sides = F.array_distinct(F.array(F.struct("cell", F.col("i").alias("block")), F.struct(F.col("other").alias("cell"), F.col("j").alias("block"))))
-    return pairs.select(name("cell", "i").alias("left"), name("other", "j").alias("right"), F.inline(sides)).withColumn("own", name("cell", "block"))
-
-
-def _sides(pair: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray]:
-    """The points of both blocks in the order of their ids (one block twice if it meets itself), and their squared distances."""
-    pair = pair.sort_values("point")
-    left, right = pair[pair["own"] == pair["left"]], pair[pair["own"] == pair["right"]]
-    apart = np.zeros((len(left), len(right)))
-    if apart.size:
-        for a, b in zip(np.stack(left["place"]).T, np.stack(right["place"]).T, strict=True):
-            apart += (a[:, None] - b) ** 2
-    return left, right, apart
-
-
-def _count(pair: pd.DataFrame, radius: float) -> pd.DataFrame:
-    """How many rows of the other block are neighbours of each point."""
-    left, right, apart = _sides(pair)
-    near = apart <= radius**2
-    found = pd.DataFrame({"point": left["point"], "near": near @ right["weight"].to_numpy()})
-    if pair["left"].iloc[0] == pair["right"].iloc[0]:
-        return found
-    return pd.concat([found, pd.DataFrame({"point": right["point"], "near": left["weight"].to_numpy() @ near})])
-
-
-def _link(pair: pd.DataFrame, radius: float) -> pd.DataFrame:
-    """For each core point one that it hangs together with, for each other point its nearest core neighbour."""
-    left, right, apart = _sides(pair)
-    apart[apart > radius**2] = np.inf
-    core_left, core_right = left["core"].to_numpy(), right["core"].to_numpy()
-    ids = np.concatenate([left["point"][core_left], right["point"][core_right]])
-    linked = ids[first_linked(np.isfinite(apart[np.ix_(core_left, core_right)]))]
-    found = [pd.DataFrame({"point": ids, "core": True, "apart": 0.0, "to": linked})]
-    for others, cores, between in ((left[~core_left], right[core_right], apart[np.ix_(~core_left, core_right)]), (right[~core_right], left[core_left], apart[np.ix_(core_left, ~core_right)].T)):
-        if between.size:
-            nearest = between.argmin(axis=1)  # the first of equally near ones has the lowest id
-            rows = pd.DataFrame({"point": others["point"].to_numpy(), "core": False, "apart": between.min(axis=1), "to": cores["point"].to_numpy()[nearest]})
-            found.append(rows[np.isfinite(rows["apart"])])
-    return pd.concat(found)
+    near = np.zeros((len(left), len(right)), bool)
+    if not near.size:
+        return near
+    x, y = np.stack(left["place"]), np.stack(right["place"])
+    a, b = x - y.mean(axis=0), y - y.mean(axis=0)
+    a_length, b_length = (a * a).sum(axis=1), (b * b).sum(axis=1)
+    step = max(1, HELD // len(b))
+    for i in range(0, len(a), step):
+        beyond = a[i : i + step] @ (-2 * b.T)
+        beyond += a_length[i : i + step, None] - radius**2
+        beyond += b_length
+        near[i : i + step] = beyond <= 0
+        rounding = 1e-13 * (a_length[i : i + step].max() + b_length.max() + radius**2)
+        row, column = np.nonzero(np.abs(beyond, out=beyond) <= rounding)
+        near[i + row, column] = _apart(x[i + row], y[column]) <= radius**2
+    return near
+
+
+def _rows_near(near: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """How many rows the neighbours of each point stand for."""
+    several = np.flatnonzero(weight > 1)
+    return np.count_nonzero(near, axis=1) + near[:, several] @ (weight[several] - 1)
+
+
+def _within(block: pd.DataFrame, radius: float, min_rows: int) -> pd.DataFrame:
+    """The points of a block with ``core``, if its own points suffice for that, and ``part``, the least core point linked to each."""
+    block = block.sort_values("point")
+    near = _near(block, block, radius)
+    core = _rows_near(near, block["weight"].to_numpy()) >= min_rows
+    part = block["point"].to_numpy().copy()
+    part[core] = part[core][first_linked(near[np.ix_(core, core)])[: core.sum()]]
+    return block.assign(core=core, part=part)
+
+
+def _meet(asking: DataFrame, points: DataFrame, cells: DataFrame, n: int):
+    """A group for each block of ``points`` and bounded share of the ``asking`` points in its own and the adjoining cells."""
+    shares = max(1, -(-asking.count() // ASKING_POINTS))
+    step = F.explode(F.array(*(F.array(*map(F.lit, step)) for step in itertools.product((-1, 0, 1), repeat=n))))
+    asking = asking.withColumn("step", step).withColumn("cell", F.zip_with("cell", "step", lambda a, b: a + b)).drop("step", "block")
+    asking = asking.join(cells, "cell").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    asking = asking.withColumn("share", F.pmod(F.xxhash64("point"), F.lit(shares)).cast("int")).withColumn("asks", F.lit(True))
+    points = points.withColumn("share", F.explode(F.array(*map(F.lit, range(shares))))).withColumn("asks", F.lit(False))
+    return asking.unionByName(points).groupBy("cell", "block", "share")
+
+
+def _count(group: pd.DataFrame, radius: float) -> pd.DataFrame:
+    """How many rows of the block are neighbours of each asking point."""
+    asking, block = group[group["asks"]], group[~group["asks"]]
+    return pd.DataFrame({"point": asking["point"], "near": _rows_near(_near(asking, block, radius), block["weight"].to_numpy())})
+
+
+def _link(group: pd.DataFrame, radius: float) -> pd.DataFrame:
+    """Parts that hang together through asking core points, and the nearest core point of each other asking point."""
+    asking, block = group[group["asks"]], group[~group["asks"]]
+    near, core = _near(asking, block, radius), asking["core"].to_numpy(bool)
+    parts = np.concatenate([asking["part"][core], block["part"]])
+    links = pd.DataFrame({"core": True, "point": parts, "apart": 0.0, "to": 0, "part": parts[first_linked(near[core])]})
+    row, column = np.nonzero(near & ~core[:, None])
+    others, cores = asking.iloc[row], block.iloc[column]
+    apart = _apart(np.stack(others["place"]), np.stack(cores["place"])) if len(row) else np.zeros(0)
+    nearest = pd.DataFrame({"core": False, "point": others["point"].to_numpy(), "apart": apart, "to": cores["point"].to_numpy(), "part": cores["part"].to_numpy()})
+    nearest = nearest.sort_values(["apart", "to"]).drop_duplicates("point")
+    return pd.concat([links[links["point"] != links["part"]].drop_duplicates(), nearest])
+
+
+def _joined(points: DataFrame, links: DataFrame) -> DataFrame:
+    """``points`` with each ``part`` named after the least part that it hangs together with."""
+    joined = connected_components(links.filter("core").select(F.col("point").alias("a"), F.col("part").alias("b")))
+    joined = joined.withColumnRenamed("node", "part")
+    return points.join(joined, "part", "left").withColumn("part", F.coalesce("component", "part")).drop("component")
 
 
 def density_clusters(df: DataFrame, columns: Sequence[str], radius: float, min_rows: int, key: str = "user_id") -> DataFrame:
@@ -107,19 +141,23 @@ def density_clusters(df: DataFrame, columns: Sequence[str], radius: float, min_r
     cells = materialize(placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_POINTS).alias("blocks")), "density-cells")
     placed = placed.join(cells, "cell").withColumn("block", F.pmod(F.xxhash64("point"), "blocks"))
     placed = placed.select("cell", "block", "point", "weight", F.array(*(F.col(c).cast("double") for c in columns)).alias("place"))
-    pairs = materialize(_block_pairs(cells, len(along)), "density-pairs")
-
-    def in_pairs(rows: DataFrame) -> DataFrame:
-        return rows.join(pairs, ["cell", "block"]).drop("cell", "block").groupBy("left", "right")
-
-    near = in_pairs(placed).applyInPandas(lambda pair: _count(pair, radius), "point long, near long")
-    core = near.groupBy("point").agg((F.sum("near") >= min_rows).alias("core"))
-    core = materialize(core, "density-core")
-    links = in_pairs(placed.join(core, "point")).applyInPandas(lambda pair: _link(pair, radius), "point long, core boolean, apart double, to long")
-    links = materialize(links, "density-links")
-
-    clusters = connected_components(links.filter("core").select(F.col("point").alias("a"), F.col("to").alias("b")))
-    nearest = links.groupBy("point").agg(F.min(F.struct("apart", "to")).alias("nearest")).select("point", F.col("nearest.to").alias("node"))
-    found = core.join(nearest.join(clusters, "node").select("point", F.col("component").alias("cluster")), "point", "left")
+    kind = "cell array<long>, block long, point long, weight long, place array<double>, core boolean, part long"
+    placed = materialize(placed.groupBy("cell", "block").applyInPandas(lambda block: _within(block, radius, min_rows), kind), "density-blocks")
+
+    near = _meet(placed.filter("not core"), placed, cells, len(along)).applyInPandas(lambda group: _count(group, radius), "point long, near long")
+    more = near.groupBy("point").agg((F.sum("near") >= min_rows).alias("more"))
+    placed = placed.join(more, "point", "left").withColumn("core", F.coalesce("more", "core")).drop("more")
+    placed = materialize(placed, "density-core")
+
+    def links(asking: DataFrame) -> DataFrame:
+        kind = "core boolean, point long, apart double, to long, part long"
+        return materialize(_meet(asking, placed.filter("core"), cells, len(along)).applyInPandas(lambda group: _link(group, radius), kind), "density-links")
+
+    placed = materialize(_joined(placed, links(placed.filter(F.col("core") & (F.pmod(F.xxhash64("point"), F.lit(SCOUTS)) == 0)))), "density-parts")
+    largest = placed.filter("core").groupBy("part").count().orderBy(F.desc("count"), "part").first()
+    rest = links(placed.filter(~F.col("core") | (F.col("part") != (largest.part if largest else 0))))
+    nearest = rest.filter("not core").groupBy("point").agg(F.min(F.struct("apart", "to", "part")).alias("nearest"))
+    found = placed.select("point", "core", "part").join(nearest, "point", "left").withColumn("part", F.when(F.col("core"), F.col("part")).otherwise(F.col("nearest.part")))
+    found = _joined(found, rest).select("point", "core", F.col("part").alias("cluster"))
     found = materialize(points.join(found, "point").select(*columns, "core", "cluster"), "density-clusters")
     return df.select(key, *columns).join(found, list(columns)).select(key, "core", "cluster")

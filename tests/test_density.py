@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from roamlens.config import SCALED_FEATURES
@@ -64,3 +65,12 @@ def test_one_row_one_column_and_none(spark):
     assert clusters(df, ["a"], 1.0, 1) == {7: (True, 7)}
     assert clusters(df, ["a"], 1.0, 2) == {7: (False, None)}
     assert clusters(df.limit(0), ["a"], 1.0, 2) == {}
+
+
+def test_points_of_a_dense_block_need_no_other_block():
+    pick = np.random.default_rng(5)
+    place = np.concatenate([pick.normal(size=(500, 3)) / 9, [[3.0, 0, 0]]])
+    block = pd.DataFrame({"point": range(501), "weight": 1, "place": list(place)})
+    found = density._within(block, 2.0, 5)
+    assert found["core"].tolist() == [True] * 500 + [False]
+    assert found["part"].tolist() == [0] * 500 + [500]
