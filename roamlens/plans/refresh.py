@@ -25,13 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlens.config import ACTIVITY_CUTOFF, AS_OF, MIN_RECENT_SESSIONS
+from roamlens.operators.sessions import unique_sessions
 from roamlens.plans.features import FEATURE_COLUMNS, unscaled_features, with_scaled_indices
 from roamlens.sources.tables import TravelTables
 
 
-def user_state(tables: TravelTables, as_of: dt.date | str = AS_OF, since: str = ACTIVITY_CUTOFF) -> DataFrame:
-    """Unscaled metrics and the recent-session count of every known user with sessions."""
-    return unscaled_features(tables, as_of, since, more_than=-1)
+def user_state(tables: TravelTables, as_of: dt.date | str = AS_OF, since: str = ACTIVITY_CUTOFF, unique: bool = False) -> DataFrame:
+    """Unscaled metrics and the recent-session count of every known user with sessions.
+
+    ``unique`` says that ``tables.sessions`` holds every session once.
+    """
+    return unscaled_features(tables, as_of, since, more_than=-1, unique=unique)
 
 
 def features_from_state(state: DataFrame, more_than: int = MIN_RECENT_SESSIONS) -> DataFrame:
@@ -58,17 +62,22 @@ def refresh_state(
     ``tables.flights`` and ``tables.hotels`` must already hold the trips of the arriving sessions.
     """
     fresh = new_session_rows(tables.sessions, arriving).select(*tables.sessions.columns)
-    all_sessions = tables.sessions.unionByName(fresh)
-    affected = fresh.select("user_id").distinct()
-    scoped = TravelTables(
-        tables.users.join(affected, "user_id", "left_semi"),
-        all_sessions.join(affected, "user_id", "left_semi"),
-        tables.flights,
-        tables.hotels,
-    )
-    recomputed = user_state(scoped, as_of, since)
+    merged = TravelTables(tables.users, tables.sessions.unionByName(fresh), tables.flights, tables.hotels)
+    return updated_state(state, merged, fresh.select("user_id").distinct(), as_of, since), merged.sessions
+
+
+def updated_state(
+    state: DataFrame,
+    tables: TravelTables,
+    affected: DataFrame,
+    as_of: dt.date | str = AS_OF,
+    since: str = ACTIVITY_CUTOFF,
+    unique: bool = False,
+) -> DataFrame:
+    """``state`` with the rows of the ``affected`` users worked out from all their sessions in ``tables``."""
+    scoped = TravelTables(tables.users, tables.sessions.join(affected, "user_id", "left_semi"), tables.flights, tables.hotels)
     kept = state.join(affected, "user_id", "left_anti")
-    return kept.unionByName(recomputed.select(*state.columns)), all_sessions
+    return kept.unionByName(user_state(scoped, as_of, since, unique).select(*state.columns))
 
 
 BUCKETS = 64
@@ -79,9 +88,10 @@ LIST_SCHEMA = "bucket int, run string, version long"
 class FeatureStore:
     """Sessions and user state under ``path``, in ``buckets`` by user id.
 
-    Every refresh writes the buckets it changes to folders of its own, and then a list that says which refresh
-    (``run``) wrote each bucket last. The list comes last and marks the refresh as done: if one fails, the earlier
-    version stays in place, and it can simply run again. Only one refresh may run at a time.
+    Every refresh writes to folders of its own: for each bucket that it changes, the new sessions and the whole state.
+    Then it writes a list of these buckets. So a bucket's sessions are those of all refreshes (``run``) listed for it,
+    each written once, and its state is that of the last. The list comes last and marks the refresh as done: if one
+    fails, the earlier version stays in place, and it can simply run again. Only one refresh may run at a time.
     """
 
     spark: SparkSession
@@ -101,12 +111,20 @@ class FeatureStore:
         return {row.bucket: row.run for row in rows}, max((row.version for row in rows), default=0)
 
     def _read(self, table: str, runs: dict[int, str]) -> DataFrame:
-        """The rows of some buckets; Spark lists and reads only their folders."""
+        """The rows that one refresh wrote of each bucket; Spark reads only their folders."""
+        return self._folders(table, list(runs.items()))
+
+    def _folders(self, table: str, written: list[tuple[int, str]]) -> DataFrame:
         wanted = F.lit(False)
-        for run in sorted(set(runs.values())):
-            wanted |= (F.col("run") == run) & F.col("bucket").isin([b for b, r in runs.items() if r == run])
+        for run in sorted({run for _, run in written}):
+            wanted |= (F.col("run") == run) & F.col("bucket").isin([b for b, r in written if r == run])
         return self.spark.read.parquet(f"{self.path}/{table}").where(wanted).drop("run", "bucket")
 
+    def sessions(self, buckets: list[int]) -> DataFrame:
+        """All sessions of some buckets, each once."""
+        lists = self.spark.read.schema(LIST_SCHEMA).parquet(f"{self.path}/lists")
+        return self._folders("sessions", [(row.bucket, row.run) for row in lists.where(F.col("bucket").isin(buckets)).collect()])
+
     def _write(self, rows: DataFrame, table: str, run: str) -> None:
         """Add the rows in folders by bucket; a bucket's rows are spread over several tasks, whoever they belong to."""
         bucket = F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
@@ -125,12 +143,14 @@ class FeatureStore:
         if not touched:
             return []
         run, known = f"run-{uuid.uuid4().hex}", {b: runs[b] for b in touched if b in runs}
-        columns = arriving.sessions.columns
-        old = self._read("sessions", known).select(columns) if known else arriving.sessions.limit(0)
-        before = TravelTables(arriving.users, old, arriving.flights, arriving.hotels)
-        state = self._read("state", known) if known else user_state(before, as_of, since)
-        state, sessions = refresh_state(state, before, arriving.sessions, as_of, since)
-        self._write(sessions, "sessions", run)
+        new = new_session_rows(self.sessions(list(known)), arriving.sessions) if known else unique_sessions(arriving.sessions)
+        self._write(new.select(arriving.sessions.columns), "sessions", run)
+        new = self._read("sessions", dict.fromkeys(touched, run))
+        if known:
+            tables = TravelTables(arriving.users, self.sessions(list(known)).unionByName(new), arriving.flights, arriving.hotels)
+            state = updated_state(self._read("state", known), tables, new.select("user_id").distinct(), as_of, since, unique=True)
+        else:
+            state = user_state(TravelTables(arriving.users, new, arriving.flights, arriving.hotels), as_of, since, unique=True)
         self._write(state, "state", run)
         self.spark.createDataFrame([(b, run, version + 1) for b in touched], LIST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/lists")
         return touched

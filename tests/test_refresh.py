@@ -53,3 +53,16 @@ def test_store_reads_and_writes_only_affected_buckets(spark, sf0001):
     assert_same_rows(store.features(), want)
     store.refresh(part(late))  # known sessions arrive once more
     assert_same_rows(store.features(), want)
+
+
+def test_store_writes_every_session_once(spark, sf0001):
+    tables = load_tables(spark, sf0001)
+    part = lambda condition: TravelTables(tables.users, tables.sessions.where(condition), tables.flights, tables.hotels)
+    store = refresh.FeatureStore.create(spark, fresh_output_dir(spark, "feature-store"), buckets=4)
+    late = F.col("session_start") >= F.lit("2023-04-01").cast("timestamp_ntz")
+    store.refresh(part(~late))
+    store.refresh(part(F.lit(True)))  # the earlier sessions again, and new ones of the same users
+    sessions = tables.sessions.select("session_id").distinct().count()
+    assert spark.read.parquet(f"{store.path}/sessions").count() == sessions
+    assert store.sessions([0, 1, 2, 3]).select("session_id").distinct().count() == sessions
+    assert_same_rows(store.features(), user_features(tables).toPandas())
