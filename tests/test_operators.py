@@ -252,3 +252,28 @@ def test_a_pass_with_many_centroids_needs_little_memory():
     nearest = np.concatenate([((part[:, None] - centroids) ** 2).sum(axis=2).argmin(axis=1) for part in np.array_split(rows, 20)])
     assert found["n"].tolist() == np.bincount(nearest, minlength=1_500).tolist()
     assert np.allclose(found["s0"], np.bincount(nearest, rows[:, 0], 1_500))
+
+
+def test_k_means_takes_fewer_passes_than_steps(spark, monkeypatch):
+    rows = np.random.default_rng(5).random((4_000, 2))
+    df, passes, map_in_pandas = spark.createDataFrame(pd.DataFrame(rows, columns=["a", "b"])).repartition(4).cache(), [], type(spark.range(1)).mapInPandas
+    monkeypatch.setattr(type(df), "mapInPandas", lambda *args: passes.append(1) or map_in_pandas(*args))
+    monkeypatch.setattr(kmeans, "BORDER", 400)
+    expected, steps, moved = rows[:7], 0, True
+    while moved:
+        label = ((rows[:, None] - expected) ** 2).sum(axis=2).argmin(axis=1)
+        means = np.stack([rows[label == i].mean(axis=0) for i in range(7)])
+        steps, moved, expected = steps + 1, not np.allclose(means, expected, rtol=0, atol=1e-12), means
+    model = kmeans.Model((7, 0), rows[:7])
+    kmeans.refine(df, ["a", "b"], [model])
+    assert np.allclose(model.centroids, expected, rtol=0, atol=1e-9)
+    assert model.iterations == steps and 1 < len(passes) <= steps / 2
+
+
+def test_k_means_that_begins_on_a_share_ends_on_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "FEWEST", 50)
+    rows = np.random.default_rng(6).random((4_000, 2))
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["a", "b"]))
+    for model in kmeans.best_fits(df, ["a", "b"], [1, 5]):
+        label = ((rows[:, None] - model.centroids) ** 2).sum(axis=2).argmin(axis=1)
+        assert np.allclose(model.centroids, [rows[label == i].mean(axis=0) for i in range(len(model.centroids))], rtol=0, atol=1e-9)
