op3_personal_data: shuffle only the words that may be terms

Symptom: The job wrote 722 MB of shuffle for 0.51 GB of documents.
Evidence: 160 MB were all words of texts with entities, sent to a join that keeps few of them. Another 131 MB held each word once for every entity it stands with, and 44 MB were word counts, mostly of words in a single row.
Fix: Words are held against the terms of their own text before the shuffle, unless it has over 100 terms. A word travels once with all its entities, and words in fewer rows than a pair needs are left out.
Effect: at 0.6 GB of input CPU 616 -> 672 s, shuffle 0.59 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 3830 -> 3651 s, shuffle 6.02 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 19.59 -> 19.49 GB, longest task 49 -> 44 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 0.6 GB of input CPU 404 -> 394 s, shuffle 0.22 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.60 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 105 -> 206 MB.

@@ -40,6 +40,8 @@ _WORD, _BETWEEN = r"[\p{L}\p{M}\p{N}]++", r"[^\p{L}\p{M}\p{N}]++"
 _COMMON = 0.01
 #: A term is revealing by mere chance in at most one of so many corpora.
 _CHANCE = 100
+#: The words of a text are held against its terms before they are shuffled if it has no more terms than this.
+_FEW = 100
 
 
 def _luhn(digits: Column) -> Column:
@@ -137,10 +139,10 @@ def revealing_terms(texts: DataFrame, entities: DataFrame, docs: DataFrame, thre
     # P(e | t) is at most holders / places, so a common term cannot reveal a rare entity.
     may_reveal = lambda s: F.col("places").isNull() | (F.col("places") / n_docs <= F.pow(s["holders"] / n_docs, F.lit(threshold)))
     near = texts.join(_subjects(entities, min_texts), "text_key").select("text_key", "copies", "subjects", F.explode(_terms("text")).alias("term"))
-    near = near.join(common, "term", "left").select("text_key", "copies", "term", F.inline(F.filter("subjects", may_reveal)))
-    near = materialize(near, "terms-by-text")
+    near = near.join(common, "term", "left").select("text_key", "copies", "term", F.filter("subjects", may_reveal).alias("subjects"))
+    near = materialize(near.filter(F.size("subjects") > 0), "terms-by-text")
 
-    pairs = near.groupBy("subject", "holders", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts")).filter(F.col("texts") >= min_texts)
+    pairs = near.select("copies", "term", F.inline("subjects")).groupBy("subject", "holders", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts")).filter(F.col("texts") >= min_texts)
     information = -F.log(F.col("holders") / n_docs)
     disclosure = 1 + F.log(F.col("together") / F.col("places")) / information
     # The Chernoff bound on a term's share of rows with the entity; equal texts count once.
@@ -148,15 +150,24 @@ def revealing_terms(texts: DataFrame, entities: DataFrame, docs: DataFrame, thre
     apart = share * F.log(share / expected) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - expected))).otherwise(0.0)
     evidence = F.col("places") * F.col("texts") / F.col("together") * apart
     sure = evidence >= math.log(_CHANCE * max(words.count(), 1))
-    revealing = pairs.join(words, "term").filter((information > 0) & (disclosure >= threshold) & sure).select("subject", "term")
-    return near.join(revealing, ["subject", "term"], "left_semi").select("text_key", "term").distinct()
+    # A term in fewer rows than min_texts has no pairs.
+    revealing = pairs.join(words.filter(F.col("places") >= min_texts), "term").filter((information > 0) & (disclosure >= threshold) & sure)
+    # This table grows with the corpus, so it is not broadcast. It is written first, so that the join can split a term with very many texts.
+    revealing = materialize(revealing.groupBy("term").agg(F.collect_set("subject").alias("revealed")), "revealed-subjects").hint("merge")
+    found = near.select("text_key", "term", F.col("subjects.subject").alias("subjects")).join(revealing, "term")
+    return found.filter(F.arrays_overlap("subjects", "revealed")).select("text_key", "term")
 
 
 def find_terms(texts: DataFrame, terms: DataFrame, entities: DataFrame) -> DataFrame:
     """All places of the ``terms`` of each text outside its entities: ``text_key``, ``start`` and ``end``."""
-    row = lambda gaps: F.transform(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)), lambda word, i: F.struct(i.alias("i"), F.length(F.get(gaps, i)).cast("long").alias("gap"), word.alias("word")))
-    words = texts.join(terms.select("text_key").distinct(), "text_key", "left_semi").select("text_key", F.inline(bind(F.split("text", _WORD, -1), row)))
-    places = _with_ends(words, "word", "text_key").withColumn("term", F.lower("word")).join(terms, ["text_key", "term"], "left_semi")
+    may_be_term = lambda word: (F.size("own") > _FEW) | F.array_contains("own", F.lower(word))
+    row = lambda gaps: F.transform(
+        F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)),
+        lambda word, i: F.struct(i.alias("i"), F.length(F.get(gaps, i)).cast("long").alias("gap"), word.alias("word"), may_be_term(word).alias("may_be_term")),
+    )
+    own = terms.groupBy("text_key").agg(F.collect_list("term").alias("own"))
+    words = texts.join(own, "text_key").select("text_key", F.inline(bind(F.split("text", _WORD, -1), row)))
+    places = _with_ends(words, "word", "text_key").filter("may_be_term").withColumn("term", F.lower("word")).join(terms, ["text_key", "term"], "left_semi")
     every = places.select("text_key", "start", "end", F.lit(True).alias("is_term")).unionByName(entities.select("text_key", "start", "end", F.lit(False).alias("is_term")))
     # Both windows look back, the second in reverse order: looking ahead takes quadratic time.
     so_far = lambda order: Window.partitionBy("text_key").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)

@@ -3,6 +3,7 @@
 import random
 import re
 
+from roamlens.llm import privacy
 from roamlens.llm.privacy import sanitise
 
 SCHEMA = "doc_id long, text string, spans string, kind string"
@@ -69,6 +70,30 @@ def test_terms_are_hidden_at_all_their_places(spark):
     assert found[25].sanitised == rows[11][1]
 
 
+def test_other_words_are_dropped_before_the_shuffle(spark, monkeypatch):
+    """Made-up texts. A text with more terms than ``_FEW`` gets the same places."""
+    texts = spark.createDataFrame([("a", "İzmir, no\nİZMIR or 10.0.0.1"), ("b", "no"), ("c", None)], "text_key string, text string")
+    terms = spark.createDataFrame([("a", "i̇zmir"), ("a", "0"), ("b", "no")], "text_key string, term string")
+    entities = spark.createDataFrame([("a", 19, 27)], "text_key string, start long, end long")
+    for few in (0, 100):
+        monkeypatch.setattr(privacy, "_FEW", few)
+        found = privacy.find_terms(texts, terms, entities)
+        assert sorted(map(tuple, found.collect())) == [("a", 0, 5), ("a", 10, 15), ("b", 0, 2)]
+    plan = privacy.find_terms(texts, terms, entities)._jdf.queryExecution().executedPlan().toString()
+    by_term = re.search(r"Exchange hashpartitioning\(text_key#\d+, term#", plan).start()
+    assert by_term < re.search("Filter .*may_be_term", plan).start() < plan.index("Generate")
+
+
+def test_terms_of_repeated_and_missing_texts(spark):
+    """Made-up rows: equal texts are hidden alike, and rows without a text stay as they are."""
+    rows = [(i // 2, f"{'vwxyz'[i // 2]} call Zarquon +1 555 010 4477 or zarquon@b.example", None, None) for i in range(10)]
+    rows += [(None, None, None, None), (7, "", None, None)] + [(10 + i, f"we call people today {i} or b example", None, None) for i in range(400)]
+    found = sanitise(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(found) == len(rows)
+    assert sorted(r.sanitised for r in found if r.text and "Zarquon" in r.text) == [f"{'vwxyz'[i // 2]} call [term] [phone] or [email]" for i in range(10)]
+    assert sorted(("none" if r.text is None else r.sanitised, r.spans) for r in found if not r.text) == [("", []), ("none", [])]
+
+
 def test_words_that_say_nothing_about_entities_stay(spark):
     """Made-up texts of common and rare words; every eighth also holds an address, whatever its words are."""
     pick = random.Random(6)
